@@ -46,12 +46,7 @@ SELECT delivered.*, coalesce(n, 0) AS rows_added,
 FROM delivered LEFT JOIN added USING (run_month)
 """
 
-GOLD_DIM_DATE = """
-SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::TIMESTAMP AS order_date, day(d)::INT AS day,
-       month(d)::INT AS month, year(d)::INT AS year, quarter(d)::INT AS quarter,
-       week(d)::INT AS week_of_year, isodow(d)::INT AS weekday_num, dayname(d) AS weekday_name
-FROM (SELECT DISTINCT order_date AS d FROM order_lines WHERE order_date IS NOT NULL)
-"""
+GOLD_DIM_DATE = f"SELECT * FROM {sql.calendar('order_lines')}"
 
 GOLD_DIM_TIME = f"""
 SELECT time_id, DATE '1970-01-01' + t AS order_time, hour(t)::INT AS hour,

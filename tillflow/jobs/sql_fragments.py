@@ -72,6 +72,16 @@ def typed(raw_lines: str) -> str:
     return f"(SELECT * REPLACE ({numbers}, {parsed_date()} AS order_date) FROM {raw_lines})"
 
 
+def calendar(lines: str) -> str:
+    """A relation of the calendar dimension of typed lines."""
+    return f"""(
+        SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::TIMESTAMP AS order_date,
+               day(d)::INT AS day, month(d)::INT AS month, year(d)::INT AS year,
+               quarter(d)::INT AS quarter, week(d)::INT AS week_of_year,
+               isodow(d)::INT AS weekday_num, dayname(d) AS weekday_name
+        FROM (SELECT DISTINCT order_date AS d FROM {lines} WHERE order_date IS NOT NULL))"""
+
+
 def facts(lines: str) -> str:
     """A relation of the facts of typed lines."""
     return f"""(

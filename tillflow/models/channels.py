@@ -51,8 +51,9 @@ def predict_channels(model: NaiveBayes, orders: DataFrame) -> DataFrame:
 
 
 def infer_channels(lines: DataFrame, model: NaiveBayes, train_before: date) -> DataFrame:
-    """Fit the model to the orders dated before a day and predict all other orders."""
+    """Fit the model to the labelled orders dated before a day and predict all other orders."""
     orders = materialize(order_profiles(lines))
     is_earlier = (F.col("order_date") < train_before).eqNullSafe(True)
-    fit_channels(model, orders.where(is_earlier))
-    return predict_channels(model, orders.where(~is_earlier))
+    is_example = is_earlier & F.col("known_channel").isNotNull()
+    fit_channels(model, orders.where(is_example))
+    return predict_channels(model, orders.where(~is_example))

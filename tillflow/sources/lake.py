@@ -22,6 +22,9 @@ from tillflow.sources.files import NO_AGE_LIMIT
 _COMMIT = "commit-"
 _PARTITION = "part"
 
+# The folder in which Spark's streaming file sink lists its files. Readers see no other files then.
+_SINK_LOG = "_spark_metadata"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -61,6 +64,15 @@ class Table:
         numbers = (int(name.removeprefix(_COMMIT)) for name in names)
         return [number for number in numbers if before is None or number < before]
 
+    def check_resumable(self) -> None:
+        """Refuse to start a new stream on a table that holds data.
+
+        Its batch numbers would start again from 0, and be taken for batches already stored.
+        """
+        holds_data = self.commits() or self._folder.names(_SINK_LOG)
+        if holds_data and not Folder(self.lake.spark, self.checkpoint).names():
+            raise RuntimeError(f"{self.path} holds data, but {self.checkpoint} is missing")
+
     def shaped(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns of the rows, in its order and types."""
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
@@ -95,6 +107,8 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add the rows as the next commit, or as commit ``number`` unless that one exists."""
+        if _SINK_LOG in self._folder.names():
+            raise RuntimeError(f"{self.path} belongs to a stream, which would hide these rows")
         self._commit(rows, number)
 
     def read(self) -> DataFrame:

@@ -72,6 +72,7 @@ def finish(*runs: Run) -> list[RunReport]:
 
 
 def _resumable(writer: DataStreamWriter, table: Table) -> DataStreamWriter:
+    table.check_resumable()
     return writer.option("checkpointLocation", table.checkpoint).trigger(availableNow=True)
 
 
