@@ -61,7 +61,7 @@ def test_weeks_run_from_monday_to_sunday(check):
 def test_time_keys_need_an_exact_time(check):
     valid = {"9:05:07": 905, "09:05:59": 905, "0:00:00": 0, "23:59:59": 2359}
     invalid = ["24:00:00", "12:61:07", "9:5:07", "7:15 PM", "9:05:07.5", "9:05:07\n", "", None]
-    check(clock.time_key(clock.second_of_day("x")), {**valid, **dict.fromkeys(invalid)})
+    check(clock.time_key("x"), {**valid, **dict.fromkeys(invalid)})
 
 
 def test_meal_slots_include_both_bounds(check):

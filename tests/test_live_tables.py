@@ -65,7 +65,8 @@ def test_hourly_revenue(feed, lake, odd_dir):
 
 def test_daily_channel_kpis(feed, lake, odd_dir):
     job = feed(rollups.DailyChannelKpis(lake), LINES, "state/daily_channel_kpis")
-    assert_matches(job.table.read(), run_sql(odd_dir, live_sql.STREAM_DAILY_KPI_UPSERT))
+    expected = run_sql(odd_dir, live_sql.STREAM_DAILY_KPI_UPSERT)
+    assert_matches(job.table.read().drop("line_count"), expected)
 
 
 def test_weekly_best_sellers(feed, lake, odd_dir):

@@ -45,10 +45,14 @@ def test_merging_the_same_rows_again_changes_nothing(spark, odd_dir, history):
 def test_a_merge_leaves_the_partitions_of_other_orders_alone(spark, history, tmp_path):
     correction = {"order_id": "7", "pizza_id": "1", "ingest_time": datetime(2030, 1, 1)}
     data_dir = write(tmp_path, {"bronze_lines": table_of("bronze_lines", correction)})
-    before = set(history.table.read().inputFiles())
+
+    def placement():
+        return set(rows_of(history.table.read().select("order_id", F.input_file_name())))
+
+    before = placement()
     history.merge(read(spark, data_dir, "bronze_lines"))
-    assert len(before) == 3
-    assert len(before - set(history.table.read().inputFiles())) == 1
+    assert len({order for order, _ in before}) > 1
+    assert {order for order, _ in before ^ placement()} == {7}
 
 
 def test_a_failed_merge_leaves_the_table_readable(spark, odd_dir, history):

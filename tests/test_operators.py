@@ -44,6 +44,15 @@ def test_missing_rows_is_a_multiset_difference(spark, chance):
     assert Counter(rows_of(missing)) == Counter(offered) - Counter(held)
 
 
+def test_groups_differ_by_content_copies_or_the_place_of_a_null(spark):
+    same = [("same", 1, 2), ("same", None, 3)]
+    left = [("pairs", 1, 1), ("pairs", 1, 1), ("copies", 1, 1), ("nulls", None, 1), (None, 1, 1)]
+    right = [("pairs", 2, 2), ("pairs", 2, 2), *[("copies", 1, 1)] * 3, ("nulls", 1, None)]
+    tables = (frame(spark, "g string, a int, b int", same + rows) for rows in (left, right))
+    differing = dedup.differing_groups(*tables, "g")
+    assert rows_of(differing) == [("copies",), ("nulls",), ("pairs",), (None,)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", [10**9, 10_000, -1], ids=["whole", "hot_slice", "nothing"])
 def test_lookup_equals_a_plain_join_whatever_is_broadcast(spark, how, limit):

@@ -33,24 +33,20 @@ def second_of_day(text: ColumnOrName) -> Column:
     return F.when(is_time(text), hour * 3600 + minute * 60 + second)
 
 
-def clock_second(timestamp: ColumnOrName) -> Column:
-    """The whole seconds since midnight of a timestamp."""
-    return F.hour(timestamp) * 3600 + F.minute(timestamp) * 60 + F.second(timestamp)
-
+def hour_of_day(text: ColumnOrName) -> Column:
+    """The hour; null unless the text is a valid time."""
+    return F.when(is_time(text), F.substring_index(text, ":", 1).try_cast("int"))
 
-def hour_of(second: ColumnOrName) -> Column:
-    """The hour that holds a second of the day."""
-    return (as_column(second) / 3600).cast("int")
 
+def time_key(text: ColumnOrName) -> Column:
+    """The minute as the number ``HHmm``, so 9:05:07 is 905; null unless the text is a valid time."""
+    digits = F.replace(F.substring_index(text, ":", 2), F.lit(":"))
+    return F.when(is_time(text), digits.try_cast("int"))
 
-def minute_of(second: ColumnOrName) -> Column:
-    """The minute within the hour that holds a second of the day."""
-    return (as_column(second) % 3600 / 60).cast("int")
 
-
-def time_key(second: ColumnOrName) -> Column:
-    """The minute as the number ``HHmm``, so 09:05 is 905."""
-    return hour_of(second) * 100 + minute_of(second)
+def clock_second(timestamp: ColumnOrName) -> Column:
+    """The whole seconds since midnight of a timestamp."""
+    return F.hour(timestamp) * 3600 + F.minute(timestamp) * 60 + F.second(timestamp)
 
 
 def moment(second: ColumnOrName, date: ColumnOrName | None = None) -> Column:

@@ -1,5 +1,8 @@
 """Dates as the tills write them, and calendar attributes."""
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +76,12 @@ def week_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "week")
 
 
+def is_one_of(column: str, days: Collection[datetime.date]) -> Column:
+    """``isin`` for many dates, handed to Spark in one piece instead of one call for each."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})" if days else "false")
+
+
 def period_labels(date: ColumnOrName) -> dict[str, Column]:
     """The period that holds the date at each calendar grain; null for a null date.
 

@@ -27,11 +27,6 @@ def line_count() -> Column:
     return F.count("*").alias("line_count")
 
 
-def order_count() -> Column:
-    """``order_count``: the number of distinct non-null order ids."""
-    return F.count_distinct("order_id").alias("order_count")
-
-
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The quotient as a double; null if the divisor is 0."""
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

@@ -16,7 +16,7 @@ from tillflow.sources.exports import parse_export
 from tillflow.sources.messages import decode, encode
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import layers
-from tillflow.streaming.deliveries import clean_deliveries, monthly_deliveries
+from tillflow.streaming.deliveries import clean_month_by_month
 from tillflow.workspace import materialize
 
 
@@ -81,8 +81,7 @@ def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_resume_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze month by month, restarting in between, and account for each run."""
-    deliveries = monthly_deliveries(read(spark, data_dir, "bronze_lines"))
-    return clean_deliveries(new_lake(spark), deliveries)
+    return clean_month_by_month(new_lake(spark), read(spark, data_dir, "bronze_lines"))
 
 
 def _gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

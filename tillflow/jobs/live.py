@@ -62,7 +62,7 @@ def stream_daily_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per channel, restated whenever late lines arrive."""
     kpis = rollups.DailyChannelKpis(new_lake(spark))
     kpis.run(source(spark, data_dir, "order_lines"))
-    return kpis.table.read()
+    return kpis.table.read().drop("line_count")
 
 
 def stream_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

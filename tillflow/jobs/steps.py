@@ -27,10 +27,6 @@ def _converted(lines: DataFrame, *fields: str) -> DataFrame:
     return lines.select(*fields).withColumns(typed)
 
 
-def _second() -> Column:
-    return clock.second_of_day("order_time")
-
-
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that each raw line is sent as."""
     encoded = messages.encode(read(spark, data_dir, "bronze_lines").select(*LINE_FIELDS))
@@ -161,19 +157,19 @@ def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's time beside the timestamp it is read as."""
     lines = read(spark, data_dir, "order_lines")
-    return _beside(lines, "order_time", parsed=clock.moment(_second()))
+    return _beside(lines, "order_time", parsed=clock.moment(clock.second_of_day("order_time")))
 
 
 def time_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's time beside the key of its minute."""
     lines = read(spark, data_dir, "order_lines")
-    return _beside(lines, "order_time", time_id=clock.time_key(_second()))
+    return _beside(lines, "order_time", time_id=clock.time_key("order_time"))
 
 
 def clock_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's time beside its hour and minute."""
-    lines, second = read(spark, data_dir, "order_lines"), _second()
-    return _beside(lines, "order_time", hour=clock.hour_of(second), minute=clock.minute_of(second))
+    times = time_parse(spark, data_dir)
+    return times.selectExpr("order_time", "hour(parsed) AS hour", "minute(parsed) AS minute")
 
 
 def daypart_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

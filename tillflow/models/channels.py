@@ -19,7 +19,7 @@ def order_profiles(lines: DataFrame) -> DataFrame:
     """Per order: its date, its ``known_channel`` and a ``profile`` that owes nothing to that."""
     profile = F.format_string(
         "hour=%s lines=%s quantity=%s",
-        clock.hour_of(F.min(clock.second_of_day("order_time"))),
+        F.min(clock.hour_of_day("order_time")),
         F.least(F.count("*"), F.lit(_MOST_LINES)),
         F.expr(f"int(least(greatest(round(avg(quantity)), 0), {_MOST_UNITS}))"),
     )

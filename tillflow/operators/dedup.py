@@ -53,6 +53,23 @@ def without_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -
     return rows.join(likely, same, "left_anti")
 
 
+def _signed(added: DataFrame, removed: DataFrame) -> DataFrame:
+    return added.withColumn("_n", F.lit(1)).unionByName(removed.withColumn("_n", F.lit(-1)))
+
+
+def differing_groups(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
+    """The values of ``group`` under which two tables hold different rows or numbers of copies.
+
+    Groups are compared by their row count and a 64-bit checksum, so no row is shuffled.
+    """
+    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in left.columns)
+    hashed = _signed(left, right).withColumn("_hash", F.expr(f"xxhash64({cells})"))
+    # Summed in four slices, which cannot overflow.
+    terms = ["_n", *(f"_n * (shiftright(_hash, {shift}) & 65535)" for shift in (0, 16, 32, 48))]
+    differs = F.expr(" OR ".join(f"sum({term}) <> 0" for term in terms))
+    return hashed.groupBy(group).agg(differs.alias("_differs")).where("_differs").select(group)
+
+
 def missing_rows(offered: DataFrame, held: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """The copies of each offered row beyond those already held.
 
@@ -60,9 +77,9 @@ def missing_rows(offered: DataFrame, held: DataFrame, chunk: int = COPIES_PER_CH
     Here they are produced in chunks that are spread over the cluster.
     """
     names = offered.columns
-    signed = offered.withColumn("_n", F.lit(1)).unionByName(held.withColumn("_n", F.lit(-1)))
-    owed = signed.groupBy(*names).agg(F.sum("_n").alias("_owed")).where("_owed > 0")
-    chunks = owed.withColumn("_from", F.expr(f"explode(sequence(1L, _owed, {chunk}L))"))
+    balance = _signed(offered, held).groupBy(*names).agg(F.sum("_n").alias("_owed"))
+    starts = F.expr(f"explode(sequence(1L, _owed, {chunk}L))")
+    chunks = balance.where("_owed > 0").withColumn("_from", starts)
     copies = F.expr(f"explode(sequence(_from, least(_owed, _from + {chunk - 1})))")
     return chunks.repartition(*names, "_from").withColumn("_copy", copies).select(*names)
 

@@ -1,11 +1,20 @@
-"""Stacking tables and columns."""
+"""Stacking tables and columns, and small tables of given values."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.schemas import Columns, ddl
+
+
+def from_records(spark: SparkSession, records: Sequence[Mapping], columns: Columns) -> DataFrame:
+    """A few JSON-compatible records as rows. Unlike ``createDataFrame``, this runs no Python task."""
+    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""

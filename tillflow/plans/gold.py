@@ -47,19 +47,13 @@ def date_dimension(lines: DataFrame) -> DataFrame:
 
 def time_dimension(lines: DataFrame) -> DataFrame:
     """One row per minute of the day that occurs, represented by its earliest time on 1970-01-01."""
-    seconds = lines.select(clock.second_of_day("order_time").alias("second"))
-    minutes = seconds.groupBy(clock.time_key("second").alias("time_id"))
-    hour = clock.hour_of("second")
+    earliest = clock.moment(F.min(clock.second_of_day("order_time")))
     return (
-        minutes.agg(F.min("second").alias("second"))
-        .dropna(subset="second")
-        .select(
-            "time_id",
-            clock.moment("second").alias("order_time"),
-            hour.alias("hour"),
-            clock.minute_of("second").alias("minute"),
-            clock.meal_slot(hour).alias("timeslot"),
-        )
+        lines.groupBy(clock.time_key("order_time").alias("time_id"))
+        .agg(earliest.alias("order_time"))
+        .dropna(subset="order_time")
+        .withColumns({"hour": F.hour("order_time"), "minute": F.minute("order_time")})
+        .withColumn("timeslot", clock.meal_slot("hour"))
     )
 
 
@@ -84,7 +78,7 @@ def fact(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     keys = {
         "order_date": dates.midnight(date),
         "date_id": dates.date_key(date),
-        "time_id": clock.time_key(clock.second_of_day("order_time")),
+        "time_id": clock.time_key("order_time"),
         "pizza_sk": surrogate_key("pizza_name_id"),
     }
     return lines.where(complete).withColumns(keys).select(*FACT, *carry)
@@ -103,14 +97,13 @@ def with_time_key(lines: DataFrame, dim_time: DataFrame, exact_second: bool = Fa
     With ``exact_second`` a line must equal the very time stored for its minute. That loses most
     lines, and serves only to reconcile with loads that were made that way.
     """
-    second = clock.second_of_day("order_time")
     # At most 1,440 rows.
     minutes = F.broadcast(dim_time.select("time_id", F.col("order_time").alias("_time")))
     if exact_second:
-        matched = lines.withColumn("_time", clock.moment(second)).join(minutes, "_time")
+        key, value = "_time", clock.moment(clock.second_of_day("order_time"))
     else:
-        matched = lines.withColumn("time_id", clock.time_key(second)).join(minutes, "time_id")
-    return matched.drop("_time")
+        key, value = "time_id", clock.time_key("order_time")
+    return lines.withColumn(key, value).join(minutes, key).drop("_time")
 
 
 def with_product_key(lines: DataFrame, dim_pizza: DataFrame) -> DataFrame:

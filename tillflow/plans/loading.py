@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import measures
 from tillflow.operators.constraints import conform, fits
-from tillflow.operators.dedup import missing_rows
+from tillflow.operators.dedup import differing_groups, missing_rows
 from tillflow.operators.joins import lookup
 from tillflow.operators.reshape import stack_tables
 from tillflow.plans.gold import Star
@@ -93,6 +93,16 @@ def screen(star: Star, lake: Lake, tables: list[TableSpec] = STAR_TABLES) -> Sta
     return Star(*loadable, _set_aside(facts, fact_table, lake))
 
 
+def _missing_facts(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """The facts not yet held. Only the days that differ are compared row by row."""
+    # Screened facts use no days but those of the calendar dimension.
+    days = {day for (day,) in differing_groups(offered, held, "date_id").collect()}
+    changed = F.col("date_id").isin(sorted(days - {None}))
+    if None in days:
+        changed |= F.col("date_id").isNull()
+    return missing_rows(offered.where(changed), held.where(changed))
+
+
 def append_missing(star: Star, warehouse: Warehouse, tables: list[TableSpec] = STAR_TABLES) -> None:
     """Append what the warehouse lacks of a screened star, dimensions before the fact.
 
@@ -105,7 +115,7 @@ def append_missing(star: Star, warehouse: Warehouse, tables: list[TableSpec] = S
         if table.primary_key:
             rows = rows.join(held, table.primary_key, "left_anti")
         elif not held.isEmpty():
-            rows = missing_rows(rows, held)
+            rows = _missing_facts(rows, held)
         warehouse.append(table, rows)
 
     *dimension_tables, fact_table = tables

@@ -9,38 +9,38 @@ from tillflow.functions import clock, measures
 def order_headers(lines: DataFrame) -> DataFrame:
     """One row per order: when and through which channel it came, its size and its value.
 
-    Lines are first totalled per order and channel and per order and product, in one pass. A huge
-    order is thus spread over many tasks and never gathered.
+    Lines are first reduced per order and channel, and per order and product. A huge order is thus
+    spread over many tasks and never gathered. Both halves end up partitioned by order, so joining
+    them takes no further shuffle.
     """
+    lines = lines.where("order_id IS NOT NULL")
     placed_at = clock.moment(clock.second_of_day("order_time"), "order_date")
-    parts = (
-        lines.where(F.col("order_id").isNotNull())
-        .withColumn("placed_at", placed_at)
-        .groupingSets(
-            [("order_id", "channel"), ("order_id", "pizza_name_id")],
-            "order_id",
-            "channel",
-            "pizza_name_id",
-        )
-        .agg(
-            (F.grouping("channel") == 0).alias("per_channel"),
-            F.min("placed_at").alias("ordered_at"),
-            F.max("ingest_time").alias("completed_at"),
-            measures.line_count(),
-            measures.units(),
-            measures.revenue(),
-        )
+    per_channel = lines.groupBy("order_id", "channel").agg(
+        F.min(placed_at).alias("ordered_at"),
+        F.max("ingest_time").alias("completed_at"),
+        measures.line_count(),
+        measures.units(),
+        measures.revenue(),
     )
-    per_channel = F.col("per_channel")
-    return parts.groupBy("order_id").agg(
+    totals = per_channel.groupBy("order_id").agg(
         F.min("ordered_at").alias("ordered_at"),
         measures.leader("channel", "line_count").alias("channel"),
-        F.sum(F.when(per_channel, F.col("line_count"))).alias("line_count"),
-        F.count("pizza_name_id").alias("product_count"),
-        measures.units(F.when(per_channel, F.col("units"))),
-        measures.revenue(F.when(per_channel, F.col("revenue"))),
+        F.sum("line_count").alias("line_count"),
+        measures.units("units"),
+        measures.revenue("revenue"),
         F.max("completed_at").alias("completed_at"),
     )
+    variety = lines.groupBy("order_id").agg(F.count_distinct("pizza_name_id").alias("product_count"))
+    return totals.join(variety, "order_id").select(
+        "order_id",
+        "ordered_at",
+        "channel",
+        "line_count",
+        "product_count",
+        "units",
+        "revenue",
+        "completed_at",
+    )
 
 
 def priced_sales(lines: DataFrame) -> DataFrame:

@@ -50,10 +50,18 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _copies_of_repeated_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose line key occurs more than once. Only the keys of the others are shuffled."""
+    counts = silver.with_order(lines).groupBy(*LINE_KEY).count()
+    repeated = materialize(counts.where("count > 1").select(F.struct(*LINE_KEY).alias("line")))
+    keyed = lines.withColumn("line", F.struct(*LINE_KEY))
+    return lookup(keyed, repeated, "line", "left_semi").drop("line")
+
+
 def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     """The lines that were sent more than once, and the fields in which their copies differ."""
     versions = (
-        silver.with_order(bronze)
+        _copies_of_repeated_lines(bronze)
         .groupBy(*LINE_FIELDS)
         .agg(
             F.count("*").alias("copies"),
@@ -86,11 +94,7 @@ def message_fates(messages: DataFrame) -> DataFrame:
     """
     position = ["msg_partition", "msg_offset"]
     decoded = materialize(decode(messages, keep=[*position, "msg_time"]))
-    keyed = decoded.withColumn("line", F.struct(*LINE_KEY))
-
-    counts = silver.with_order(decoded).groupBy(*LINE_KEY).count()
-    repeated = materialize(counts.where("count > 1").select(F.struct(*LINE_KEY).alias("line")))
-    copies = lookup(keyed, repeated, "line", "left_semi").drop("line", "is_object")
+    copies = _copies_of_repeated_lines(decoded)
     winners = first_per_key(copies, LINE_KEY, ["msg_time", *LINE_FIELDS, *position])
     kept = winners.select(F.struct(*LINE_KEY).alias("line"), F.struct(*position).alias("kept"))
 
@@ -101,6 +105,7 @@ def message_fates(messages: DataFrame) -> DataFrame:
         .when(is_duplicate, "duplicate")
         .otherwise(_fate_of_kept_line())
     )
+    keyed = decoded.withColumn("line", F.struct(*LINE_KEY))
     return lookup(keyed, materialize(kept), "line", "left").select(
         *position,
         fate.alias("fate"),

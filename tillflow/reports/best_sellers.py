@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import measures
 from tillflow.functions.dates import month_start
 from tillflow.operators.ranking import running_total, top, top_per_group
+from tillflow.reports.totals import sales_totals
 from tillflow.schemas import MONEY
 from tillflow.workspace import materialize
 
@@ -15,12 +16,8 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
     most_first = [F.desc("units"), "pizza_name_id"]
     sold = lines.where("pizza_name_id IS NOT NULL")
     best = sold.groupBy("pizza_name_id").agg(measures.units()).orderBy(*most_first).limit(k)
-    figures = (
-        sold.join(F.broadcast(best), "pizza_name_id", "left_semi")
-        .groupBy("pizza_name_id")
-        .agg(measures.units(), measures.revenue(), measures.order_count())
-    )
-    return top(figures, k, most_first)
+    totals = sales_totals(sold.join(F.broadcast(best), "pizza_name_id", "semi"), "pizza_name_id")
+    return top(totals.select("pizza_name_id", "units", "revenue", "order_count"), k, most_first)
 
 
 def top_categories(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -60,13 +57,13 @@ def monthly_leaders(lines: DataFrame, k: int = 3) -> DataFrame:
         F.struct(-F.col("revenue"), "pizza_name_id").alias("standing"),
     )
     rivals = month_before.select(*group, F.col("standing").alias("rival"))
-    prev_place = F.nullif(F.count_if(F.expr("rival <= standing")), F.lit(0))
-    return (
-        leaders.join(month_before, [*group, "pizza_name_id"], "left")
-        .join(rivals, group, "left")
-        .groupBy(*group, "place", "pizza_name_id", "revenue")
-        .agg(prev_place.cast("int").alias("prev_place"))
+    earlier_places = (
+        rivals.join(leaders.join(month_before, [*group, "pizza_name_id"]), group)
+        .where("rival <= standing")
+        .groupBy(*group, "place")
+        .agg(F.count("*").cast("int").alias("prev_place"))
     )
+    return leaders.join(earlier_places, [*group, "place"], "left")
 
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import clock, dates, measures
 from tillflow.functions.products import ingredient_set
+from tillflow.reports.totals import sales_totals
 
 
 def _with_hour(lines: DataFrame) -> DataFrame:
-    hour = clock.hour_of(clock.second_of_day("order_time"))
+    hour = clock.hour_of_day("order_time")
     return lines.where(clock.is_time("order_time")).withColumn("order_hour", hour)
 
 
 def peak_hours(lines: DataFrame) -> DataFrame:
     """The up to 24 hours of the day, ranked by their distinct orders."""
-    hours = _with_hour(lines).groupBy("order_hour").agg(measures.order_count(), measures.revenue())
+    hours = sales_totals(_with_hour(lines), "order_hour").drop("line_count", "units")
     return hours.withColumn("hour_rank", F.rank().over(Window.orderBy(F.desc("order_count"))))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import clock, dates, measures
 from tillflow.functions.products import base_code
 from tillflow.operators.reshape import stack_columns
+from tillflow.reports.totals import block_totals, merged_blocks, order_blocks, sales_totals
 
 
 def _revenue_share(lines: DataFrame) -> Column:
@@ -20,8 +21,7 @@ def by_time(lines: DataFrame) -> DataFrame:
 
     The lines are totalled per date and hour first, and only those totals fan out to the grains.
     """
-    hour = clock.hour_of(clock.second_of_day("order_time")).alias("hour")
-    cells = lines.groupBy("order_date", hour).agg(
+    cells = lines.groupBy("order_date", clock.hour_of_day("order_time").alias("hour")).agg(
         measures.line_count(), measures.units(), measures.revenue()
     )
     periods = dates.period_labels("order_date")
@@ -57,19 +57,13 @@ def by_product(lines: DataFrame) -> DataFrame:
 
 def by_channel(lines: DataFrame) -> DataFrame:
     """Orders, units, revenue and share of all revenue per channel."""
-    return (
-        lines.groupBy("channel")
-        .agg(measures.order_count(), measures.units(), measures.revenue())
-        .withColumn("revenue_share", _revenue_share(lines))
-    )
+    totals = sales_totals(lines, "channel").drop("line_count")
+    return totals.withColumn("revenue_share", _revenue_share(lines))
 
 
 def headline(lines: DataFrame) -> DataFrame:
     """One row with the totals and the per-order averages of all lines that name an order."""
-    totals = lines.where("order_id IS NOT NULL").agg(
-        measures.order_count(), measures.line_count(), measures.units(), measures.revenue()
-    )
-    return totals.select(
+    return sales_totals(lines.where("order_id IS NOT NULL")).select(
         "*",
         measures.ratio("revenue", "order_count").alias("avg_order_value"),
         measures.ratio("units", "order_count").alias("avg_order_units"),
@@ -97,28 +91,28 @@ def sliced(
 
 def by_month(lines: DataFrame) -> DataFrame:
     """Orders, units, revenue and average order value per month."""
-    return (
-        lines.groupBy(dates.month_start("order_date").alias("order_month"))
-        .agg(measures.order_count(), measures.units(), measures.revenue())
-        .withColumn("avg_order_value", measures.ratio("revenue", "order_count"))
-    )
+    dated = lines.withColumn("order_month", dates.month_start("order_date"))
+    totals = sales_totals(dated, "order_month").drop("line_count")
+    return totals.withColumn("avg_order_value", measures.ratio("revenue", "order_count"))
 
 
 def slicer_cube(lines: DataFrame) -> DataFrame:
     """The measures for every combination of the month, category and channel slicers.
 
     ``rolled_up`` adds 4, 2 and 1 for a month, category and channel that is totalled over, which
-    tells a total from a real null.
+    tells a total from a real null. A block of orders, at most one row per cell, is brought together
+    before it fans out to the eight subsets, so the eightfold rows are never shuffled.
     """
-    slicers = ["order_month", "pizza_category", "channel"]
-    cube = (
-        lines.withColumn("order_month", dates.month_start("order_date"))
-        .cube(*slicers)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            measures.order_count(),
-            measures.units(),
-            measures.revenue(),
-        )
+    slicers = {"order_month": 4, "pizza_category": 2, "channel": 1}
+    totalled = {name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in slicers.items()}
+    return (
+        order_blocks(lines.withColumn("order_month", dates.month_start("order_date")), *slicers)
+        .repartition("order_block")
+        .withColumn("rolled_up", F.expr("explode(sequence(0, 7))"))
+        .withColumns(totalled)
+        .groupBy("rolled_up", *slicers, "order_block")
+        .agg(*merged_blocks())
+        .groupBy("rolled_up", *slicers)
+        .agg(*block_totals())
+        .drop("line_count")
     )
-    return cube.select("rolled_up", *slicers, "order_count", "units", "revenue")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import measures
 from tillflow.operators.joins import lookup
 from tillflow.plans.gold import Star
+from tillflow.reports.totals import sales_totals
 
 
 def weekday_daypart(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -14,12 +15,11 @@ def weekday_daypart(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -
     The dimensions must have unique keys. They are then bounded by the calendar and by the 1,440
     minutes of a day, and are broadcast.
     """
-    return (
-        fact.join(F.broadcast(dim_date.select("date_id", "weekday_name")), "date_id")
-        .join(F.broadcast(dim_time.select("time_id", "timeslot")), "time_id")
-        .groupBy("weekday_name", "timeslot")
-        .agg(measures.line_count(), measures.order_count(), measures.revenue())
-    )
+    weekdays = F.broadcast(dim_date.select("date_id", "weekday_name"))
+    slots = F.broadcast(dim_time.select("time_id", "timeslot"))
+    cell = ["weekday_name", "timeslot"]
+    totals = sales_totals(fact.join(weekdays, "date_id").join(slots, "time_id"), *cell)
+    return totals.select(*cell, "line_count", "order_count", "revenue")
 
 
 def quarter_slot_size(star: Star) -> DataFrame:

@@ -9,43 +9,31 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import clock, measures
 from tillflow.functions.dates import month_start
+from tillflow.reports.totals import sales_totals
 from tillflow.schemas import MONEY
 
 
 def daily_kpis(lines: DataFrame) -> DataFrame:
     """Per day: orders, units, revenue, average order value, best seller and peak hour."""
     dated = lines.where("order_date IS NOT NULL")
-    sales = (
+    best_sellers = (
         dated.groupBy("order_date", "pizza_name_id")
-        .agg(measures.units(), measures.revenue())
+        .agg(measures.units())
         .groupBy("order_date")
-        .agg(
-            measures.units("units"),
-            measures.revenue("revenue"),
-            measures.leader("pizza_name_id", "units").alias("top_product"),
-        )
+        .agg(measures.leader("pizza_name_id", "units").alias("top_product"))
     )
-    # One bit per hour in which an order has a line, so one shuffle of orders gives both counts.
-    hour = clock.hour_of(clock.second_of_day("order_time"))
-    per_hour = ", ".join(f"count_if(getbit(hours, {at}) = 1)" for at in range(24))
-    orders = (
-        dated.where("order_id IS NOT NULL")
-        .withColumn("hour", hour)
-        .groupBy("order_date", "order_id")
-        .agg(F.expr("bit_or(shiftleft(1, hour)) AS hours"))
+    ordered = dated.where("order_id IS NOT NULL").withColumn("hour", clock.hour_of_day("order_time"))
+    peaks = (
+        sales_totals(ordered, "order_date", "hour")
         .groupBy("order_date")
-        .agg(F.count("*").alias("orders"), F.expr(f"array({per_hour}) AS per_hour"))
+        .agg(measures.leader("hour", "order_count").alias("peak_hour"))
     )
-    most = F.array_max("per_hour")
-    peak_hour = F.when(most > 0, F.array_position("per_hour", most) - 1).cast("int")
-    return sales.join(orders, "order_date", "left").select(
-        "order_date",
-        F.coalesce("orders", F.lit(0)).alias("order_count"),
-        "units",
-        "revenue",
-        measures.ratio("revenue", "orders").alias("avg_order_value"),
-        "top_product",
-        peak_hour.alias("peak_hour"),
+    return (
+        sales_totals(dated, "order_date")
+        .drop("line_count")
+        .withColumn("avg_order_value", measures.ratio("revenue", "order_count"))
+        .join(best_sellers, "order_date")
+        .join(peaks, "order_date", "left")
     )
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.filesystem import Folder
 from tillflow.schemas import Columns, ddl
@@ -21,6 +22,7 @@ from tillflow.sources.files import NO_AGE_LIMIT
 
 _COMMIT = "commit-"
 _PARTITION = "part"
+_WRITERS_PER_PARTITION = 8
 
 # The folder in which Spark's streaming file sink lists its files. Readers see no other files then.
 _SINK_LOG = "_spark_metadata"
@@ -149,10 +151,12 @@ class PartitionedTable(Table):
     def replace_partitions(self, rows: DataFrame, partition: Column) -> None:
         """Store the rows as the complete contents of their partitions, all in one commit.
 
-        Rebalancing spreads a large partition over many tasks and gathers a small one in one file.
+        Each partition is written by a few tasks, so that it is neither one task's work nor a small
+        file from every task. Rebalancing splits the share of a task further if it is too large.
         """
-        placed = rows.withColumn(_PARTITION, partition.cast("string"))
-        self._commit(placed.hint("rebalance", _PARTITION), None, _PARTITION)
+        salt = F.pmod(F.hash(*self.columns), F.lit(_WRITERS_PER_PARTITION))
+        placed = rows.withColumns({_PARTITION: partition.cast("string"), "_salt": salt})
+        self._commit(placed.hint("rebalance", _PARTITION, "_salt"), None, _PARTITION)
 
     def _versions(self) -> list[tuple[str, str]]:
         return [

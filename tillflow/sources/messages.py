@@ -41,6 +41,17 @@ def _parse_object(
     return messages.select(*keep, elements.alias("elements")).select(*keep, parsed.alias("parsed"))
 
 
+def _quote_fractions(text: Column, fields: Sequence[str]) -> Column:
+    """Turn the fields' fractional numbers into strings.
+
+    Spark would pass them through a double, so that ``5000000001.0`` came out as ``5.000000001E9``.
+    The pattern looks back for the name last, which is twice as fast as searching for it.
+    """
+    name = "|".join(map(re.escape, fields))
+    pattern = rf':(?=\s*+({_FRACTIONAL_NUMBER}))(?<="(?:{name})"\s{{0,16}}:)\s*+\1'
+    return F.regexp_replace(text, pattern, ':"$1"')
+
+
 def decode(
     messages: DataFrame, fields: Sequence[str] = LINE_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -49,10 +60,7 @@ def decode(
     Strings are unescaped and other values keep their JSON text. Members that are absent or null
     give null, as do all members of a payload that is not one complete JSON object.
     """
-    # Spark would pass a fractional number through a double: 5000000001.0 becomes 5.000000001E9.
-    name = "|".join(map(re.escape, fields))
-    pattern = rf'("(?:{name})"\s*+:\s*+)({_FRACTIONAL_NUMBER})'
-    text = F.regexp_replace(payload_text(), pattern, '$1"$2"')
+    text = _quote_fractions(payload_text(), fields)
     members = ddl(dict.fromkeys([*fields, _END], "string"))
     parsed = _parse_object(messages, text, f"struct<{members}>", keep)
     is_object = F.col("parsed").isNotNull().alias("is_object")

@@ -1,55 +1,57 @@
-"""Cleaning a long bronze history in deliveries, with an account of each run."""
+"""Cleaning a long bronze history month by month, with an account of each run."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillflow.functions.dates import midnight, month_start
-from tillflow.plans import silver
+from tillflow.filesystem import Folder
+from tillflow.functions.dates import month_start
+from tillflow.operators.reshape import from_records
+from tillflow.sources.files import FileTable
 from tillflow.sources.lake import Lake
-from tillflow.streaming.layers import bronze_table, cleaning_hop
+from tillflow.streaming.layers import cleaning_hop
 from tillflow.streaming.runner import Hop, drain
+from tillflow.workspace import new_folder
 
-_ACCOUNT = (
-    "run_month date, rows_read bigint, rows_dropped bigint, rows_added bigint, "
-    "rows_suppressed bigint, rows_total bigint"
-)
+_COUNTS = ("rows_read", "rows_dropped", "rows_added", "rows_suppressed", "rows_total")
+_ACCOUNT = {"run_month": "date", **dict.fromkeys(_COUNTS, "bigint")}
 
 
-def monthly_deliveries(bronze: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each calendar month of ``ingest_time`` with its rows, oldest first."""
-    months = bronze.select(month_start("ingest_time")).distinct().collect()
-    for (month,) in sorted(months):
-        start, end = midnight(F.lit(month)), midnight(F.add_months(F.lit(month), 1))
-        yield month, bronze.where((F.col("ingest_time") >= start) & (F.col("ingest_time") < end))
+def _deliver_by_month(bronze: DataFrame, inbox: Folder) -> Iterator[str]:
+    """Split the rows by ingest month in one pass, then release one month per step, oldest first."""
+    by_month = bronze.withColumn("month", month_start("ingest_time")).write.partitionBy("month")
+    by_month.parquet(f"{inbox.path}/waiting")
+    for name in inbox.names("waiting"):
+        _, is_month, month = name.partition("month=")
+        if is_month:
+            inbox.rename(f"waiting/{name}", f"delivered-{month}")
+            yield month
 
 
-def _clean_and_count(hop: Hop) -> tuple[int, int]:
+def _run_and_count(hop: Hop) -> tuple[int, int]:
     """Run the cleaning job; returns how many rows it read and how many of them had no order."""
     tallies = []
 
     def counting(batch: DataFrame) -> DataFrame:
-        # Spark's own progress figures count a row again whenever a task or a plan reads it again.
+        # Spark's own progress figures count a row again whenever a task is retried.
         tallies.append(batch.selectExpr("count(*)", "count_if(order_id IS NULL)").first())
-        return silver.clean(batch)
+        return hop.build(batch)
 
     drain(replace(hop, build=counting))
     return sum(read for read, _ in tallies), sum(dropped for _, dropped in tallies)
 
 
-def clean_deliveries(lake: Lake, deliveries: Iterable[tuple[date, DataFrame]]) -> DataFrame:
-    """Append each delivery to bronze and run the cleaning job on it; one result row per run."""
-    bronze = bronze_table(lake)
-    hop = cleaning_hop(lake, bronze)
+def clean_month_by_month(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Fill the cleaned table in one run per ingest month; one result row per run."""
+    inbox = Folder(lake.spark, new_folder(lake.spark, "deliveries"))
+    hop = cleaning_hop(lake, FileTable(lake.spark, f"{inbox.path}/delivered-*"))
     account = []
     total = hop.table.read().count()
-    for month, rows in deliveries:
-        bronze.append(rows)
-        read, dropped = _clean_and_count(hop)
+    for month in _deliver_by_month(bronze, inbox):
+        read, dropped = _run_and_count(hop)
         added = hop.table.read().count() - total
         total += added
-        account.append((month, read, dropped, added, read - dropped - added, total))
-    return lake.spark.createDataFrame(account, _ACCOUNT)
+        figures = (month, read, dropped, added, read - dropped - added, total)
+        account.append(dict(zip(_ACCOUNT, figures)))
+    return from_records(lake.spark, account, _ACCOUNT)

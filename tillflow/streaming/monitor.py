@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tillflow.schemas import ddl
+from tillflow.operators.reshape import from_records
 from tillflow.sources.lake import AppendTable, Lake
 from tillflow.streaming.runner import Hop, RunReport, raise_on_failure
 from tillflow.workspace import side_by_side
@@ -62,8 +62,7 @@ class Monitor:
 
         outcomes = side_by_side(spark, run, hops)
         if outcomes:
-            entries = spark.createDataFrame([entry for _, entry in outcomes], ddl(RUN_LOG))
-            self.table.append(entries.repartition(1))
+            self.table.append(from_records(spark, [entry for _, entry in outcomes], RUN_LOG))
         reports = [report for report, _ in outcomes]
         raise_on_failure(reports)
         return reports
@@ -80,7 +79,7 @@ class Monitor:
             "layer": hop.table.layer,
             "table_name": hop.table.name,
             "run_no": last.run_no + 1,
-            "finished_at": datetime.now(timezone.utc).replace(tzinfo=None),
+            "finished_at": datetime.now(timezone.utc).replace(tzinfo=None).isoformat(),
             "seconds": report.seconds,
             "rows_read": read,
             "rows_per_second": read / report.seconds if report.seconds else None,

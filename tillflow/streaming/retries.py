@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.dedup import first_per_key, without_known_keys
+from tillflow.operators.dedup import first_per_key
 from tillflow.plans.silver import with_order
 from tillflow.schemas import LINE_KEY, RAW_LINE, pick
 from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Lake, SnapshotTable
 from tillflow.sources.messages import decode
-from tillflow.streaming.runner import finish, start_batches
+from tillflow.streaming.runner import append_new_keys, finish, start_batches
 
 _SIGHTING = {**pick(RAW_LINE, *LINE_KEY), "msg_time": "timestamp_ntz"}
 
@@ -36,7 +36,7 @@ class RetryFilter:
     def _filter(self, batch: DataFrame, number: int) -> None:
         known = self.remembered.read(before=number)
         firsts = first_per_key(batch, LINE_KEY, ["msg_time"])
-        self.passed.append(without_known_keys(firsts, known, LINE_KEY), number)
+        append_new_keys(self.passed, firsts, LINE_KEY, number, known)
 
         keys = known.unionByName(self.passed.read_commits([number]).select(*_SIGHTING))
         horizon = keys.agg(F.max("msg_time") - F.lit(self._memory)).scalar()

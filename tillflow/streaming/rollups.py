@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import clock, measures
-from tillflow.functions.dates import as_date, week_start
+from tillflow.functions.dates import as_date, is_one_of, week_start
 from tillflow.operators.ranking import top_per_group
+from tillflow.reports.totals import block_totals, merged_blocks, order_blocks
 from tillflow.schemas import MONEY, Columns
 from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Lake, SnapshotTable
@@ -47,13 +48,13 @@ class HourlyRevenue:
 
     def run(self, lines: Source) -> None:
         """Add the lines that are new since the last run."""
+        hour = clock.hour_of_day("order_time")
         deadline = F.col("window_start") + F.lit(timedelta(hours=1) + self._grace)
         timed = (
             lines.stream()
             .where(F.col("order_date").isNotNull() & clock.is_time("order_time"))
-            .withColumn("second", clock.second_of_day("order_time"))
-            .withColumn("ordered_at", clock.moment("second", "order_date"))
-            .withColumn("window_start", clock.moment(clock.hour_of("second") * 3600, "order_date"))
+            .withColumn("ordered_at", clock.moment(clock.second_of_day("order_time"), "order_date"))
+            .withColumn("window_start", clock.moment(hour * 3600, "order_date"))
         )
         late, amount = F.col("ingest_time") > deadline, F.col("total_price")
         hours = timed.groupBy("window_start").agg(
@@ -106,8 +107,9 @@ class RestatedRollup(ABC):
     def _update(self, batch: DataFrame, number: int) -> None:
         # Sorted files let later batches skip the periods that they do not touch.
         self._partials.append(self.reduce(batch).sortWithinPartitions(self._period), number)
-        periods = self._partials.read_commits([number]).select(self._period).distinct()
-        touched = F.col(self._period).isin([period for (period,) in periods.collect()])
+        # These are dates, so the calendar bounds their number.
+        periods = self._partials.read_commits([number]).select(self._period).distinct().collect()
+        touched = is_one_of(self._period, [period for (period,) in periods])
         restated = self.restate(self._partials.read().where(touched))
         untouched = self.table.read(before=number).where(~touched)
         self.table.replace(self.table.shaped(restated).union(untouched).hint("rebalance"), number)
@@ -117,12 +119,17 @@ class DailyChannelKpis(RestatedRollup):
     """Orders, units and revenue per day and channel. An order counts once across runs."""
 
     def __init__(self, lake: Lake):
-        sums = {"units": "bigint", "revenue": MONEY, "last_ingest": "timestamp_ntz"}
+        sums = {
+            "line_count": "bigint",
+            "units": "bigint",
+            "revenue": MONEY,
+            "last_ingest": "timestamp_ntz",
+        }
         super().__init__(
             lake,
             "daily_channel_kpis",
             period="order_date",
-            partial={"channel": "string", "order_id": "bigint", **sums},
+            partial={"channel": "string", "order_block": "bigint", "order_bits": "bigint", **sums},
             result={"channel": "string", "order_count": "bigint", **sums},
         )
 
@@ -131,16 +138,15 @@ class DailyChannelKpis(RestatedRollup):
         return stream.where("order_date IS NOT NULL").select(*columns)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("order_date", "channel", "order_id").agg(
-            measures.units(), measures.revenue(), F.max("ingest_time").alias("last_ingest")
-        )
+        return order_blocks(batch, "order_date", "channel", last_ingest=F.max("ingest_time"))
 
     def restate(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy("order_date", "channel").agg(
-            measures.order_count(),
-            measures.units("units"),
-            measures.revenue("revenue"),
-            F.max("last_ingest").alias("last_ingest"),
+        last_ingest = F.max("last_ingest").alias("last_ingest")
+        return (
+            partials.groupBy("order_date", "channel", "order_block")
+            .agg(*merged_blocks(), last_ingest)
+            .groupBy("order_date", "channel")
+            .agg(*block_totals(), last_ingest)
         )
 
 
@@ -205,6 +211,6 @@ class SlidingOrderRate(RestatedRollup):
         unusable = F.when(F.col("order_id").isNull(), F.col("count"))
         return partials.groupBy("window_date", "window_start").agg(
             F.sum("count").alias("message_count"),
-            measures.order_count(),
+            F.count_distinct("order_id").alias("order_count"),
             measures.total(unusable).alias("unusable_count"),
         )

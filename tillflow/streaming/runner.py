@@ -94,18 +94,27 @@ def start_batches(
     return Run(table, _resumable(writer, table).start())
 
 
-def append_new_keys(table: AppendTable, rows: DataFrame, keys: Sequence[str], number: int) -> None:
+def append_new_keys(
+    table: AppendTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    number: int,
+    known: DataFrame | None = None,
+) -> None:
     """Commit those of the rows, one per key, whose key no earlier commit holds.
 
     The table is its own memory. That takes no state store, never expires, and lets the caller pick
     the row of a key by rule and before the shuffle, which a streaming ``dropDuplicates`` does not.
+    ``known`` narrows the memory to some of the earlier keys.
     """
     earlier = table.commits(before=number)
     if not earlier:
         table.append(rows, number)
         return
+    if known is None:
+        known = table.read_commits(earlier)
     with cached(rows):
-        table.append(without_known_keys(rows, table.read_commits(earlier), keys), number)
+        table.append(without_known_keys(rows, known, keys), number)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import floor_time
@@ -12,7 +12,7 @@ from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Lake, SnapshotTable
 from tillflow.sources.messages import decode
 from tillflow.streaming.runner import finish, start_batches
-from tillflow.workspace import cached
+from tillflow.workspace import materialize
 
 TICKET = {
     "order_id": "string",
@@ -32,28 +32,29 @@ _PIECE = {
 }
 
 
-def _assign_tickets(pieces: DataFrame, quiet: timedelta) -> DataFrame:
-    """Merge the pieces and give each its ticket's ``opened_at`` and ``last_message_at``.
+def _span() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
-    No gap within a slot can end a ticket. The window therefore sorts one row per order and slot,
+
+def _slot_tickets(pieces: DataFrame, quiet: timedelta) -> DataFrame:
+    """For each order and slot: when its ticket opened, its last message, and whether it is open.
+
+    No gap within a slot can end a ticket. The windows therefore sort one row per order and slot,
     however many messages the order has.
     """
-    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    slot = floor_time("first_at", quiet).alias("slot")
-    pieces = pieces.groupBy("order_id", slot, "pizza_id").agg(
-        *span, F.sum("messages").alias("messages")
-    )
     by_slot = Window.partitionBy("order_id").orderBy("slot")
+    by_ticket = Window.partitionBy("order_id", "opened_at")
     continues = F.col("first_at") <= F.lag("last_at").over(by_slot) + F.lit(quiet)
-    ticket = Window.partitionBy("order_id", "opened_at")
-    slots = (
+    horizon = pieces.agg(F.max("last_at") - F.lit(quiet)).scalar()
+    return (
         pieces.groupBy("order_id", "slot")
-        .agg(*span)
+        .agg(*_span())
         .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
         .withColumn("opened_at", F.max("opens_at").over(by_slot))
-        .select("order_id", "slot", "opened_at", F.max("last_at").over(ticket).alias("last_message_at"))
+        .withColumn("last_message_at", F.max("last_at").over(by_ticket))
+        .withColumn("is_open", F.col("last_message_at") >= horizon)
+        .select("order_id", "slot", "opened_at", "last_message_at", "is_open")
     )
-    return pieces.join(slots, ["order_id", "slot"])
 
 
 class KitchenTickets:
@@ -84,12 +85,17 @@ class KitchenTickets:
 
     def _assemble(self, batch: DataFrame, number: int) -> None:
         carried = self.open_lines.read(before=number)
-        with cached(_assign_tickets(batch.unionByName(carried), self._quiet)) as assigned:
-            horizon = assigned.agg(F.max("last_at") - F.lit(self._quiet)).scalar()
-            is_open = F.col("last_message_at") >= horizon
-            tickets = assigned.groupBy("order_id", "opened_at", "last_message_at").agg(
-                F.sum("messages").alias("message_count"),
-                F.count_distinct("pizza_id").alias("line_count"),
-            )
-            self.open_lines.replace(assigned.where(is_open), number)
-            self.table.append(tickets.withColumn("is_open", is_open), number)
+        slot = floor_time("first_at", self._quiet).alias("slot")
+        pieces = materialize(
+            batch.unionByName(carried)
+            .groupBy("order_id", slot, "pizza_id")
+            .agg(*_span(), F.sum("messages").alias("messages"))
+        )
+        slots = materialize(_slot_tickets(pieces, self._quiet))
+        assigned = pieces.join(slots, ["order_id", "slot"])
+        tickets = assigned.groupBy("order_id", "opened_at", "last_message_at", "is_open").agg(
+            F.sum("messages").alias("message_count"),
+            F.count_distinct("pizza_id").alias("line_count"),
+        )
+        self.open_lines.replace(assigned.where("is_open"), number)
+        self.table.append(tickets, number)
