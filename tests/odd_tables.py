@@ -5,6 +5,7 @@ Values are drawn from short lists of edge cases, so ties, repeats and nulls are
 
 import csv
 import io
+import itertools
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -119,6 +120,7 @@ BROKEN_CSV_LINES = [
     "1,7,garden_m,1,10/3/2024,9:05:07,1,1,M,Veggie,Tomato,Garden,spare",
     '1,7,garden_m,1,10/3/2024,9:05:07,1,1,M,Veggie,Tomato,"Garden',
     '1,7,garden_m,1,10/3/2024,9:05:07,1,1,M,Veggie,"Tomato,Garden',
+    '1,7,garden_m,1,10/3/2024,9:05:07,1,1,M,Veggie,Tomato,"Big" One',
 ]
 
 
@@ -154,7 +156,7 @@ def _topic_messages():
     start = datetime(2024, 3, 9, 23, 45)
     delays = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(seconds=100)]
     times = [start + timedelta(minutes=5 * chance.randrange(36)) for _ in payloads]
-    positions = [(offset, partition) for offset in range(2**18 - 90, 2**18 + 90) for partition in range(3)]
+    positions = list(itertools.product(range(2**18 - 90, 2**18 + 90), range(3)))
     offsets, partitions = zip(*chance.sample(positions, len(payloads)))
     return pa.table(
         {

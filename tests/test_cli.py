@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support import assert_matches, rows_of, run_sql
+from tests.support import assert_matches, rows_of, run_sql, settings, sql_of
 from tillflow.cli import main
-from tillflow.jobs import dashboard_sql
+from tillflow.jobs.inputs import JOB_LAKE_SETTING
 from tillflow.jobs.registry import JOBS
 from tillflow.plans.loading import loaded_star
 from tillflow.schemas import LINE_FIELDS
@@ -14,7 +14,7 @@ from tillflow.streaming.monitor import Monitor
 
 def export(path, *orders):
     lines = [
-        f'1,{order},garden_m,2,{order}/3/2021,11:20:{second:02},12.50,25,M,Veggie,"Fig, Leek",Garden'
+        f'1,{order},garden_m,2,{order}/3/2021,11:20:{second:02},12.50,25,M,Veggie,"Fig, Leek",Fig'
         for second, order in enumerate(orders)
     ]
     path.write_text("\n".join([",".join(LINE_FIELDS), *lines, "END OF DAY"]))
@@ -35,10 +35,18 @@ def test_stages_run_one_by_one_or_all_at_once(lake, tmp_path):
     assert Monitor(lake).table.read().count() == 9
 
 
-def test_a_job_writes_its_result(spark, small_dir, tmp_path):
-    output = str(tmp_path / "result")
-    main(["job", "top_products", small_dir, "--output", output])
-    assert_matches(spark.read.parquet(output), run_sql(small_dir, dashboard_sql.TOP_PRODUCTS))
+def test_a_job_prints_its_result(spark, small_dir, capsys):
+    main(["job", "order_metrics", small_dir])
+    assert "avg_order_value" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["daily_kpis", "stream_best_sellers"])
+def test_a_job_that_keeps_its_lake_gives_the_same_result_again(spark, small_dir, tmp_path, name):
+    with settings(spark, {JOB_LAKE_SETTING: ""}):
+        for output in (f"{tmp_path}/first", f"{tmp_path}/second"):
+            main(["job", name, small_dir, "--lake", str(tmp_path), "--output", output])
+            assert_matches(spark.read.parquet(output), run_sql(small_dir, sql_of(JOBS[name])))
+    assert (tmp_path / "jobs" / name).is_dir()
 
 
 def test_all_jobs_are_listed_with_their_purpose(capsys):

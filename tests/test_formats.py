@@ -88,17 +88,18 @@ def test_bronze_rows_carry_the_processing_time(spark):
 
 
 def test_kafka_is_read_from_the_start_and_past_lost_offsets(spark):
-    options = KafkaTopic(spark, "broker:9092", options={"maxOffsetsPerTrigger": "9"}).reader_options()
-    assert options == {
+    topic = KafkaTopic(spark, "broker:9092", options={"maxOffsetsPerTrigger": "9"})
+    assert topic.reader_options() == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "pizza_sales",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "9",
     }
 
 
 def test_kafka_records_take_the_shape_of_stored_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
     messages = from_kafka_records(frame(spark, schema, []))
     assert messages.toArrow().schema == TABLES["topic_messages"].schema

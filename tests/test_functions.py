@@ -65,8 +65,8 @@ def test_time_keys_need_an_exact_time(check):
 
 
 def test_meal_slots_include_both_bounds(check):
-    expected = {5: "Breakfast", 10: "Breakfast", 11: "Lunch", 15: "Lunch", 16: "Dinner", 21: "Dinner"}
-    check(clock.meal_slot("x"), {**expected, **dict.fromkeys([4, 22], "Late‑night")}, "int")
+    bounds = {"Breakfast": (5, 10), "Lunch": (11, 15), "Dinner": (16, 21), "Late‑night": (22, 4)}
+    check(clock.meal_slot("x"), {hour: slot for slot in bounds for hour in bounds[slot]}, "int")
     check(clock.meal_slot("x", [("Day", 6, 17)], "Night"), {6: "Day", 18: "Night"}, "int")
 
 

@@ -45,7 +45,8 @@ def test_silver_in_increments_equals_one_run(lake, inbox, odd_dir):
 
     assert [report.rows_read for report in rerun] == [0, 0, 0, 0]
     stored = {name: layers.silver_table(lake, name).read() for name in layers.SILVER_TABLES}
-    assert_matches(stored[layers.CLEANED].select(*CLEANED), run_sql(odd_dir, layers_sql.SILVER_CLEANED))
+    cleaned = stored[layers.CLEANED].select(*CLEANED)
+    assert_matches(cleaned, run_sql(odd_dir, layers_sql.SILVER_CLEANED))
     assert_matches(stored[layers.ORDER_ITEMS], run_sql(odd_dir, layers_sql.SILVER_ORDER_ITEMS))
     assert_matches(stored[layers.CATALOG], run_sql(odd_dir, layers_sql.SILVER_CATALOG))
     assert_matches(stored[layers.TIMESTAMPS], run_sql(odd_dir, layers_sql.SILVER_TIMESTAMP))
@@ -152,5 +153,6 @@ def test_state_store_dedup_forgets_keys_only_when_asked(lake, inbox, within, pas
     table = AppendTable(lake, "test", "orders", {"order_id": "string"})
     for order_id, year in [("1", 2025), ("2", 2026), ("1", 2027)]:
         inbox.deliver(table_of("bronze_lines", *[raw_line(order_id, year)] * 2))
-        finish(start_append(drop_stream_repeats(inbox.source.stream(), ["order_id"], within), table))
+        firsts = drop_stream_repeats(inbox.source.stream(), ["order_id"], within)
+        finish(start_append(firsts, table))
     assert "".join(order_id for (order_id,) in rows_of(table.read())) == passed

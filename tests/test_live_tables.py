@@ -177,7 +177,8 @@ def test_heavy_hitters_stay_within_their_error_with_a_fixed_summary(feed, lake):
     for number in range(3000):
         values += [f"special {number // 3}", "steady" if number % 2 else None]
         values += ["early"] * (number < 700) + ["late"] * (number > 2500)
-    job = feed(HeavyHitters(lake, "code", counters=19), pa.table({"code": values}), "state/frequent_code")
+    job = HeavyHitters(lake, "code", counters=19)
+    feed(job, pa.table({"code": values}), "state/frequent_code")
 
     truth = Counter(filter(None, values))
     summary = dict(rows_of(job.summary.read()))

@@ -40,7 +40,8 @@ def lines_of(spark, tmp_path):
 def test_forecast_error_against_a_flat_mean(spark, data_dir, most):
     daily = f"""
         SELECT lower(trim(pizza_category)), order_date - DATE '{DECEMBER}', {UNITS}
-        FROM order_lines WHERE order_date IS NOT NULL AND pizza_category IS NOT NULL GROUP BY 1, 2"""
+        FROM order_lines WHERE order_date IS NOT NULL AND pizza_category IS NOT NULL
+        GROUP BY 1, 2"""
     units = {(category, day): sold for category, day, sold in rows_of(run_sql(data_dir, daily))}
     known = sorted({category for category, day in units if day < 0})
     flat = {it: sum(units.get((it, day), 0) for day in range(-28, 0)) / 28 for it in known}

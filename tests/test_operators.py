@@ -8,12 +8,11 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, rows_of, settings
 from tillflow.operators import constraints, dedup, itemsets, ranking
 from tillflow.operators.components import component_roots
 from tillflow.operators.gaps import sequence_gaps
 from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
-from tillflow.workspace import materialize
 
 
 @pytest.fixture
@@ -28,7 +27,7 @@ def test_first_per_key_puts_nulls_last_and_treats_null_keys_as_equal(spark):
 
 
 @pytest.mark.parametrize("words", [1, dedup.FILTER_WORDS])
-def test_known_keys_are_removed_exactly_even_if_the_filter_is_full(spark, chance, monkeypatch, words):
+def test_only_known_keys_are_removed_even_by_a_full_filter(spark, chance, monkeypatch, words):
     monkeypatch.setattr(dedup, "FILTER_WORDS", words)
     keys = [(a, b) for a in [*"abcdefgh", "", None] for b in [*"abcdefgh", "", None]]
     incoming, known = chance.sample(keys, 70), chance.sample(keys, 50)
@@ -40,7 +39,8 @@ def test_known_keys_are_removed_exactly_even_if_the_filter_is_full(spark, chance
 def test_missing_rows_is_a_multiset_difference(spark, chance):
     offered = [(chance.choice([1, 1, 1, 2, 3, None]),) for _ in range(200)]
     held = [(1,)] * 7 + [(2,)] * 200 + [(None,), (4,)]
-    missing = dedup.missing_rows(frame(spark, "x int", offered), frame(spark, "x int", held), chunk=4)
+    tables = (frame(spark, "x int", rows) for rows in (offered, held))
+    missing = dedup.missing_rows(*tables, chunk=4)
     assert Counter(rows_of(missing)) == Counter(offered) - Counter(held)
 
 
@@ -114,9 +114,9 @@ def test_components_follow_long_chains_cycles_and_hubs(spark, chance):
     assert rows_of(roots) == sorted(expected)
 
 
-def members_of(spark, baskets):
+def stored(spark, baskets):
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
-    return materialize(frame(spark, "basket long, item string", rows))
+    return itemsets.Baskets.of(frame(spark, "number long, item string", rows), "number", "item")
 
 
 @pytest.mark.parametrize(("min_baskets", "tile"), [(1, 4), (3, 4), (5, 2), (3, 1000)])
@@ -126,17 +126,14 @@ def test_pair_counts_are_exact_for_baskets_of_any_size(spark, chance, min_basket
     baskets = [sorted(chance.sample(menu, size)) for size in sizes]
     counted = Counter(pair for basket in baskets for pair in combinations(basket, 2))
 
-    members = members_of(spark, baskets)
-    pairs = itemsets.frequent_pairs(members, itemsets.item_counts(members), min_baskets, tile)
+    pairs = itemsets.frequent_pairs(stored(spark, baskets), min_baskets, tile)
     assert rows_of(pairs) == sorted((*pair, n) for pair, n in counted.items() if n >= min_baskets)
 
 
 def test_giant_baskets_are_probed_instead_of_expanded(spark):
     # Expanding the two baskets that hold all 200,000 items would take 40 billion pairs.
-    members = materialize(
-        spark.range(200_000).selectExpr("explode(array(-1, -2, id div 2)) AS basket", "id AS item")
-    )
-    pairs = itemsets.frequent_pairs(members, materialize(itemsets.item_counts(members)), 3)
+    rows = spark.range(200_000).selectExpr("explode(array(-1, -2, id div 2)) AS basket", "id")
+    pairs = itemsets.frequent_pairs(itemsets.Baskets.of(rows, "basket", "id"), min_baskets=3)
     assert rows_of(pairs.groupBy(F.expr("item_b - item_a"), "baskets").count()) == [(1, 3, 100_000)]
 
 
@@ -146,7 +143,7 @@ def test_item_sets_of_every_size_are_found(spark, chance):
     counted = Counter(
         items for basket in baskets for size in range(2, 13) for items in combinations(basket, size)
     )
-    found = itemsets.frequent_itemsets(members_of(spark, baskets), min_baskets=4)
+    found = itemsets.frequent_itemsets(stored(spark, baskets), min_baskets=4)
     assert rows_of(found) == sorted((list(items), n) for items, n in counted.items() if n >= 4)
 
 

@@ -23,12 +23,15 @@ def lines(spark, small_dir):
 
 
 def test_slicers_reach_the_scan(spark, small_dir):
-    (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of(dashboard.sliced_metrics(spark, small_dir)))
+    plan = plan_of(dashboard.sliced_metrics(spark, small_dir))
+    (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
     for condition in ("GreaterThanOrEqual(order_date", "In(pizza_category", "In(channel"):
         assert condition in pushed
 
 
-@pytest.mark.parametrize("job", [dashboard.revenue_by_time, dashboard.top_products, dashboard.peak_hours])
+@pytest.mark.parametrize(
+    "job", [dashboard.revenue_by_time, dashboard.top_products, dashboard.peak_hours]
+)
 def test_reports_do_not_read_the_long_texts(spark, small_dir, job):
     assert "pizza_ingredients" not in plan_of(job(spark, small_dir))
 

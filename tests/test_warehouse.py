@@ -102,7 +102,8 @@ def test_creating_tables_again_keeps_their_rows(spark, database):
 
 def test_postgresql_gets_its_own_text_type_and_no_secret_is_shown(spark):
     # The address and the password are made up for this test.
-    database = JdbcWarehouse(spark, "jdbc:postgresql://db/sales", properties={"password": "made-up"})
+    secret = {"password": "made-up"}
+    database = JdbcWarehouse(spark, "jdbc:postgresql://db/sales", properties=secret)
     assert database.create_statement(PARENT) == (
         'CREATE TABLE pizza_sales.parent ("id" INT PRIMARY KEY, "name" TEXT NOT NULL)'
     )

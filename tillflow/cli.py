@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tillflow.jobs.inputs import JOB_LAKE_SETTING
 from tillflow.jobs.registry import JOBS
 from tillflow.plans.bronze import publish_export
 from tillflow.plans.loading import STAR_TABLES
@@ -42,13 +43,17 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run a ready-made job over a data folder")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir")
+    job.add_argument("--lake", help="folder under which jobs keep their tables from run to run")
     job.add_argument("--output", help="new folder for the result; default: print its first rows")
     return parser
 
 
 def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.lake, args.format)
-    topic = KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(lake, args.topic)
+    if args.kafka:
+        topic = KafkaTopic(spark, args.kafka, args.topic)
+    else:
+        topic = FolderTopic(lake, args.topic)
     run = Monitor(lake).drain if args.monitor else drain
     reports = []
     match args.command:
@@ -69,6 +74,8 @@ def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.lake:
+        spark.conf.set(JOB_LAKE_SETTING, f"{args.lake}/jobs/{args.name}")
     result = JOBS[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)

@@ -23,6 +23,10 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._fs.mkdirs(self._self)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders that it created."""
+        self._fs.deleteOnExit(self._self)
+
     def names(self, inside: str = ".") -> list[str]:
         """The sorted entries of this folder or of one inside it; none if it does not exist."""
         folder = self._child(inside)

@@ -39,7 +39,7 @@ def hour_of_day(text: ColumnOrName) -> Column:
 
 
 def time_key(text: ColumnOrName) -> Column:
-    """The minute as the number ``HHmm``, so 9:05:07 is 905; null unless the text is a valid time."""
+    """The minute as the number ``HHmm``, so 9:05:07 is 905; null for an invalid time."""
     digits = F.replace(F.substring_index(text, ":", 2), F.lit(":"))
     return F.when(is_time(text), digits.try_cast("int"))
 

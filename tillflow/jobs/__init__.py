@@ -1,6 +1,9 @@
 """Ready-to-run jobs over a data folder that holds one ``<name>.parquet`` per input table.
 
 Every job takes ``(spark, data_dir)`` and returns its result. Jobs that store tables do so in a new
-lake in the shared folder. Beside each module, ``<module>_sql`` states the same results in DuckDB
-SQL, and the tests compare the two.
+lake in the shared folder. To let a job resume or replace its tables from run to run, give it a lake
+of its own in ``spark.tillflow.jobLake``.
+
+Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, and the tests compare
+the two.
 """

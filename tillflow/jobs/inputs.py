@@ -1,5 +1,7 @@
 """The input tables and the working lake of a job."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans.gold import Star
@@ -7,6 +9,10 @@ from tillflow.sources.files import FileTable
 from tillflow.sources.lake import Lake, SnapshotTable
 from tillflow.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
+JOB_LAKE_SETTING = "spark.tillflow.jobLake"
+
 # The tables of an older gold snapshot, in the order of a Star.
 STORED_STAR = ("stored_dim_date", "stored_dim_time", "stored_dim_pizza", "stored_fact")
 
@@ -26,13 +32,15 @@ def stored_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(*(read(spark, data_dir, name) for name in STORED_STAR))
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    """An empty lake in the shared folder."""
-    return Lake(spark, new_folder(spark, "lakes"))
+def job_lake(spark: SparkSession) -> Lake:
+    """The lake named by ``spark.tillflow.jobLake``, or else a new one in the shared folder."""
+    root = spark.conf.get(JOB_LAKE_SETTING, None) or new_folder(spark, "lakes")
+    log.info("storing tables under %s", root)
+    return Lake(spark, root)
 
 
 def stored(rows: DataFrame, layer: str, name: str) -> DataFrame:
-    """Write the rows as a table of a new lake and read them back."""
-    table = SnapshotTable(new_lake(rows.sparkSession), layer, name, dict(rows.dtypes))
+    """Make the rows the current version of a table in the job's lake, and read them back."""
+    table = SnapshotTable(job_lake(rows.sparkSession), layer, name, dict(rows.dtypes))
     table.replace(rows)
     return table.read()

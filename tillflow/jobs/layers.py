@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions import measures
 from tillflow.functions.dates import midnight, month_start
-from tillflow.jobs.inputs import new_lake, read, source
+from tillflow.jobs.inputs import job_lake, read, source
 from tillflow.operators.reshape import stack_tables
 from tillflow.plans import backfill, bronze, gold, silver
 from tillflow.reports.star import weekday_daypart
@@ -22,7 +22,7 @@ from tillflow.workspace import materialize
 
 def csv_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each well-formed export line as a JSON message and read the messages back."""
-    lake = new_lake(spark)
+    lake = job_lake(spark)
     topic = FolderTopic(lake)
     bronze.publish_export(read(spark, data_dir, "export_lines"), topic, lake)
     return decode(topic.read()).drop("is_object")
@@ -30,13 +30,13 @@ def csv_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into bronze; returns the stored fields without their processing time."""
-    lake = new_lake(spark)
+    lake = job_lake(spark)
     layers.run_bronze(lake, source(spark, data_dir, "topic_messages"))
     return layers.bronze_table(lake).read().drop("ingest_time")
 
 
 def _silver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lake = new_lake(spark)
+    lake = job_lake(spark)
     layers.run_silver(lake, name, bronze=source(spark, data_dir, "bronze_lines"))
     return layers.silver_table(lake, name).read()
 
@@ -63,7 +63,7 @@ def silver_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver layer twice; per table, its rows and those that the second run added."""
-    lake, lines = new_lake(spark), source(spark, data_dir, "bronze_lines")
+    lake, lines = job_lake(spark), source(spark, data_dir, "bronze_lines")
 
     def run_and_count() -> DataFrame:
         layers.run_silver(lake, bronze=lines)
@@ -81,11 +81,11 @@ def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_resume_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze month by month, restarting in between, and account for each run."""
-    return clean_month_by_month(new_lake(spark), read(spark, data_dir, "bronze_lines"))
+    return clean_month_by_month(job_lake(spark), read(spark, data_dir, "bronze_lines"))
 
 
 def _gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lake = new_lake(spark)
+    lake = job_lake(spark)
     layers.run_gold(lake, name, lines=source(spark, data_dir, "order_lines"))
     return layers.gold_table(lake, name).read()
 
@@ -122,7 +122,7 @@ def fact_month_backfill(
     lines = read(spark, data_dir, "order_lines")
     is_early = F.col("ingest_time") < midnight(F.lit(stored_before))
     month = month_start("order_date").alias("order_month")
-    table = backfill.monthly_fact_table(new_lake(spark))
+    table = backfill.monthly_fact_table(job_lake(spark))
 
     backfill.store_months(table, lines.where(is_early))
     before = table.read().groupBy(month).count()

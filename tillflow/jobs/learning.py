@@ -4,13 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.jobs.inputs import new_lake, read, stored
+from tillflow.jobs.inputs import job_lake, read, stored
 from tillflow.models import addons, categories, channels, demand, segments
 from tillflow.models.naive_bayes import NaiveBayes
 from tillflow.workspace import materialize
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 12, 4)) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 12, 4)
+) -> DataFrame:
     """Four weeks of predicted and actual daily units per category."""
     return demand.forecast(read(spark, data_dir, "order_lines"), start)
 
@@ -24,7 +26,7 @@ def order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save four kinds of order; returns each order with its kind."""
     shapes = materialize(segments.order_shapes(read(spark, data_dir, "order_lines")))
     model = segments.fit_segments(shapes)
-    model.save(new_lake(spark))
+    model.save(job_lake(spark))
     return model.assign(shapes)
 
 
@@ -32,7 +34,7 @@ def channel_inference(
     spark: SparkSession, data_dir: str, train_before: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Learn and save the channel model; returns its answers for the orders it did not see."""
-    model = NaiveBayes(new_lake(spark), "order_channel")
+    model = NaiveBayes(job_lake(spark), "order_channel")
     return channels.infer_channels(read(spark, data_dir, "order_lines"), model, train_before)
 
 
@@ -40,7 +42,7 @@ def category_from_ingredients(
     spark: SparkSession, data_dir: str, launched_from: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Learn and save the category model; returns its answers for the newer products."""
-    model = NaiveBayes(new_lake(spark), "product_category")
+    model = NaiveBayes(job_lake(spark), "product_category")
     return categories.suggest_categories(read(spark, data_dir, "order_lines"), model, launched_from)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.jobs.inputs import STORED_STAR, new_lake, source
+from tillflow.jobs.inputs import STORED_STAR, job_lake, source
 from tillflow.schemas import LINE_KEY
 from tillflow.streaming import layers, rollups
 from tillflow.streaming.catalog import CurrentCatalog
@@ -17,35 +17,35 @@ from tillflow.streaming.tickets import KitchenTickets
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic by the message schema; returns the quarantined messages and why."""
-    gate = MessageGate(new_lake(spark))
+    gate = MessageGate(job_lake(spark))
     gate.run(source(spark, data_dir, "topic_messages"))
     return gate.quarantine.read().select("msg_partition", "msg_offset", "reason", "missing_fields")
 
 
 def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress retries for an hour; returns how many messages of each line passed."""
-    retries = RetryFilter(new_lake(spark))
+    retries = RetryFilter(job_lake(spark))
     retries.run(source(spark, data_dir, "topic_messages"))
     return retries.passed.read().groupBy(*LINE_KEY).agg(F.count("*").alias("passed"))
 
 
 def stream_sliding_order_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and orders in half-hour windows that start every ten minutes."""
-    rate = rollups.SlidingOrderRate(new_lake(spark))
+    rate = rollups.SlidingOrderRate(job_lake(spark))
     rate.run(source(spark, data_dir, "topic_messages"))
     return rate.table.read().drop("window_date")
 
 
 def stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kitchen tickets that close after five quiet minutes, and those still open."""
-    tickets = KitchenTickets(new_lake(spark))
+    tickets = KitchenTickets(job_lake(spark))
     tickets.run(source(spark, data_dir, "topic_messages"))
     return tickets.read().drop("is_open")
 
 
 def stream_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lake's nine streams; returns each one's throughput, backlog, state and alert."""
-    lake = new_lake(spark)
+    lake = job_lake(spark)
     monitor = Monitor(lake)
     layers.run_lake(lake, source(spark, data_dir, "topic_messages"), run=monitor.drain)
     return monitor.table.read()
@@ -53,48 +53,48 @@ def stream_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per hour of order time, with lines more than two hours late counted apart."""
-    hourly = rollups.HourlyRevenue(new_lake(spark))
+    hourly = rollups.HourlyRevenue(job_lake(spark))
     hourly.run(source(spark, data_dir, "order_lines"))
     return hourly.table.read()
 
 
 def stream_daily_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per channel, restated whenever late lines arrive."""
-    kpis = rollups.DailyChannelKpis(new_lake(spark))
+    kpis = rollups.DailyChannelKpis(job_lake(spark))
     kpis.run(source(spark, data_dir, "order_lines"))
     return kpis.table.read().drop("line_count")
 
 
 def stream_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each week."""
-    leaders = rollups.WeeklyBestSellers(new_lake(spark))
+    leaders = rollups.WeeklyBestSellers(job_lake(spark))
     leaders.run(source(spark, data_dir, "order_lines"))
     return leaders.table.read()
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on at least 1% of the lines, tracked with a thousand counters."""
-    frequent = HeavyHitters(new_lake(spark), "pizza_name_id")
+    frequent = HeavyHitters(job_lake(spark), "pizza_name_id")
     frequent.run(source(spark, data_dir, "order_lines"))
     return frequent.above(0.01).toDF("pizza_name_id", "approx_lines")
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price, name and category of each product."""
-    catalog = CurrentCatalog(new_lake(spark))
+    catalog = CurrentCatalog(job_lake(spark))
     catalog.run(source(spark, data_dir, "order_lines"))
     return catalog.table.read().drop("ingest_time")
 
 
 def stream_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of a stream whose keys are looked up in dimensions that grow with it."""
-    star = LookupStar(new_lake(spark))
+    star = LookupStar(job_lake(spark))
     star.run(source(spark, data_dir, "order_lines"))
     return star.fact.read()
 
 
 def stream_late_dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts joined to their dimensions, with all four tables read as streams."""
-    join = LateDimensionJoin(new_lake(spark))
+    join = LateDimensionJoin(job_lake(spark))
     join.run(*(source(spark, data_dir, name) for name in STORED_STAR))
     return join.table.read()

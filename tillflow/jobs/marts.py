@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.jobs.inputs import new_lake, read, stored
+from tillflow.jobs.inputs import job_lake, read, stored
 from tillflow.plans import marts
 from tillflow.plans.line_history import LineHistory
 from tillflow.reports import baskets, families
@@ -21,7 +21,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed history by line key and merge the bronze lines into it."""
-    history = LineHistory(new_lake(spark))
+    history = LineHistory(job_lake(spark))
     history.store(read(spark, data_dir, "order_lines"))
     history.merge(read(spark, data_dir, "bronze_lines"))
     return history.table.read()

@@ -94,7 +94,8 @@ def date_format_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_timestamp_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of silver's ISO dates beside the midnight that gold stores, and that midnight's date."""
     start = dates.midnight(dates.as_date("iso"))
-    return _beside(date_format_iso(spark, data_dir), "iso", midnight=start, day=dates.as_date(start))
+    iso_dates = date_format_iso(spark, data_dir)
+    return _beside(iso_dates, "iso", midnight=start, day=dates.as_date(start))
 
 
 def column_projection(spark: SparkSession, data_dir: str) -> DataFrame:

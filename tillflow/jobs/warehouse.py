@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import measures
-from tillflow.jobs.inputs import STORED_STAR, new_lake, read, source, stored_star
+from tillflow.jobs.inputs import STORED_STAR, job_lake, read, source, stored_star
 from tillflow.operators import constraints
 from tillflow.operators.reshape import stack_tables
 from tillflow.plans import loading
@@ -53,13 +53,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_fact_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact in the warehouse's columns and types. Rows that do not fit are set aside."""
     fitting, misfits = constraints.conform(read(spark, data_dir, "stored_fact"), FACT)
-    SnapshotTable(new_lake(spark), "rejected", _FACT.name, dict(misfits.dtypes)).replace(misfits)
+    SnapshotTable(job_lake(spark), "rejected", _FACT.name, dict(misfits.dtypes)).replace(misfits)
     return fitting
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen and load the stored star; per table, the rows read, rejected and loaded."""
-    star, lake = stored_star(spark, data_dir), new_lake(spark)
+    star, lake = stored_star(spark, data_dir), job_lake(spark)
     tables = loading.tables_shaped_like(star)
     warehouse = open_warehouse(lake, tables)
     loading.load(star, warehouse, lake, tables)
@@ -75,7 +75,7 @@ def warehouse_incremental_load(
     spark: SparkSession, data_dir: str, first_load_before: int = 20220701
 ) -> DataFrame:
     """Load the stored star up to a ``date_id``, then all of it twice; what each load added."""
-    snapshot, lake = stored_star(spark, data_dir), new_lake(spark)
+    snapshot, lake = stored_star(spark, data_dir), job_lake(spark)
     tables = loading.tables_shaped_like(snapshot)
     warehouse = open_warehouse(lake, tables)
     whole = loading.screen(snapshot, lake, tables)
@@ -103,7 +103,7 @@ def warehouse_incremental_load(
 
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold layer and load it; per table, the rows in gold and in the warehouse."""
-    lake = new_lake(spark)
+    lake = job_lake(spark)
     warehouse = open_warehouse(lake, loading.STAR_TABLES)
     layers.run_gold(lake, lines=source(spark, data_dir, "order_lines"))
     layers.load_warehouse(lake, warehouse)
@@ -117,7 +117,7 @@ def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through every layer into the warehouse; returns the loaded fact."""
-    lake = new_lake(spark)
+    lake = job_lake(spark)
     warehouse = open_warehouse(lake, loading.STAR_TABLES)
     layers.run_all(lake, source(spark, data_dir, "topic_messages"), warehouse)
     return warehouse.read(_FACT)

@@ -4,6 +4,7 @@ from tillflow.jobs import sql_fragments as sql
 from tillflow.schemas import REQUIRED_FIELDS
 
 _KEYS = {"dim_date": "date_id", "dim_time": "time_id", "dim_pizza": "pizza_sk"}
+_REQUIRED = {"bronze_lines": REQUIRED_FIELDS, "stored_dim_pizza": ["pizza_name_id"]}
 
 CHECK_PRIMARY_KEYS = " UNION ALL ".join(
     f"""
@@ -23,7 +24,7 @@ CHECK_NOT_NULL = " UNION ALL ".join(
            null_rows = 0 AS passed
     FROM {table}
     """
-    for table, columns in [("bronze_lines", REQUIRED_FIELDS), ("stored_dim_pizza", ["pizza_name_id"])]
+    for table, columns in _REQUIRED.items()
     for column in columns
 )
 

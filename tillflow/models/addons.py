@@ -5,43 +5,41 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators import itemsets
+from tillflow.operators.itemsets import Baskets, frequent_pairs
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import top_per_group
-from tillflow.reports.baskets import basket_members
+from tillflow.reports.totals import of_orders_in
 from tillflow.workspace import materialize
 
 
 def suggestions(
     lines: DataFrame, train_before: date, k: int = 5, min_orders: int = 3, prior_orders: int = 50
 ) -> DataFrame:
-    """``k`` other products for each product in the baskets dated before a day.
+    """``k`` other products for each product in the orders that began before a day.
 
     Products are ranked by the baskets they share with it, plus those they would share among
     ``prior_orders`` average baskets. A product with much history thus gets its real companions and
     a new one gets the best sellers. Fewer than ``min_orders`` shared baskets are taken as chance.
     """
-    early = lines.where(F.col("order_date") < train_before).selectExpr("order_id AS basket")
-    baskets = materialize(early.dropna().distinct())
-    members = materialize(lookup(basket_members(lines), baskets, "basket", "left_semi"))
-    counts = materialize(itemsets.item_counts(members))
+    training = of_orders_in(lines, lines.where(F.col("order_date") < train_before))
+    baskets = Baskets.of(training, "order_id", "pizza_name_id")
 
-    companions = itemsets.frequent_pairs(members, counts, min_orders).selectExpr(
+    companions = frequent_pairs(baskets, min_orders).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (pizza_name_id, item)", "baskets AS shared"
     )
     # One more than k, since a best seller cannot be suggested for itself.
-    best = counts.orderBy(F.desc("baskets"), "item").limit(k + 1).agg(F.collect_list("item"))
-    fallback = counts.withColumn("best", best.scalar()).selectExpr(
+    best = baskets.items.orderBy(F.desc("baskets"), "item").limit(k + 1).agg(F.collect_list("item"))
+    fallback = baskets.items.withColumn("best", best.scalar()).selectExpr(
         "item AS pizza_name_id", "explode(best) AS item", "0L AS shared"
     )
-    candidates = (
+    candidates = materialize(
         companions.union(fallback)
         .where("item <> pizza_name_id")
         .groupBy("pizza_name_id", "item")
         .agg(F.max("shared").alias("shared"))
     )
-    score = F.col("shared") + F.col("baskets") * (prior_orders / max(baskets.count(), 1))
+    score = F.col("shared") + F.col("baskets") * (prior_orders / max(baskets.count, 1))
     ranked = top_per_group(
-        lookup(candidates, counts, "item"), k, ["pizza_name_id"], [score.desc(), "item"]
+        lookup(candidates, baskets.items, "item"), k, ["pizza_name_id"], [score.desc(), "item"]
     )
     return ranked.selectExpr("pizza_name_id", "place", "item AS suggested_product")

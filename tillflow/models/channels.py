@@ -36,8 +36,8 @@ def order_profiles(lines: DataFrame) -> DataFrame:
 
 def fit_channels(model: NaiveBayes, orders: DataFrame) -> None:
     """Learn from those of the order profiles whose channel is known."""
-    labelled = orders.where("known_channel IS NOT NULL")
-    model.fit(labelled.select(F.col("known_channel").alias("label"), tokens(F.split("profile", " "))))
+    labelled = orders.where("known_channel IS NOT NULL").withColumnRenamed("known_channel", "label")
+    model.fit(labelled.select("label", tokens(F.split("profile", " "))))
 
 
 def predict_channels(model: NaiveBayes, orders: DataFrame) -> DataFrame:

@@ -85,8 +85,12 @@ def forecast(lines: DataFrame, start: date, days: int = 28) -> DataFrame:
     )
 
 
+def _without_noise(value: Column) -> Column:
+    return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)
+
+
 def price_elasticity(lines: DataFrame, min_weeks: int = 8) -> DataFrame:
-    """Per product, the least-squares line of log weekly units on the log of the week's best price."""
+    """Per product, the least-squares line of log weekly units on log lowest weekly price."""
     weekly = (
         priced_sales(lines)
         .where("quantity > 0")
@@ -94,12 +98,12 @@ def price_elasticity(lines: DataFrame, min_weeks: int = 8) -> DataFrame:
         .agg(measures.units(), F.min("unit_price").alias("price"))
     )
     demand, price = F.ln("units"), F.ln("price")
-    line = {"elasticity": F.regr_slope(demand, price), "intercept": F.regr_intercept(demand, price)}
     return (
         weekly.groupBy("pizza_name_id")
         .agg(
             F.count("*").alias("week_count"),
-            *(F.when(F.abs(it) < _NEGLIGIBLE, 0.0).otherwise(it).alias(name) for name, it in line.items()),
+            _without_noise(F.regr_slope(demand, price)).alias("elasticity"),
+            _without_noise(F.regr_intercept(demand, price)).alias("intercept"),
             (F.min("price") < F.max("price")).alias("price_varies"),
         )
         .where(F.col("price_varies") & (F.col("week_count") >= min_weeks))

@@ -14,6 +14,8 @@ from tillflow.sources.lake import Lake, SnapshotTable
 # Every example holds this token once, which makes its weight the prior of the label.
 _PRIOR = ""
 
+# One row per token and label that were seen together. A label's score is the sum of its weights,
+# less its cost for each token that the model knows at all; first_of_token counts those once.
 _MODEL = {
     "token": "string",
     "label": "string",
@@ -47,11 +49,12 @@ class NaiveBayes:
         labels = counts.groupBy("label").agg(
             measures.total(F.when(is_word, F.col("count"))).alias("words")
         )
+        labels_of_token = Window.partitionBy("token").orderBy("label")
         model = counts.join(labels, "label").withColumns(
             {
                 "weight": _log(F.col("count") + is_word.cast("int")),
                 "cost_per_token": _log(F.col("words") + vocabulary),
-                "first_of_token": F.row_number().over(Window.partitionBy("token").orderBy("label")) == 1,
+                "first_of_token": F.row_number().over(labels_of_token) == 1,
             }
         )
         self.table.replace(model)
@@ -66,6 +69,6 @@ class NaiveBayes:
                 F.count_if(F.col("first_of_token") & (F.col("token") != _PRIOR)).alias("known"),
             )
         )
-        known_words = F.sum("known").over(Window.partitionBy(key))
-        scored = evidence.withColumn("score", F.col("weight") - known_words * F.col("cost_per_token"))
+        cost = F.sum("known").over(Window.partitionBy(key)) * F.col("cost_per_token")
+        scored = evidence.withColumn("score", F.col("weight") - cost)
         return scored.groupBy(key).agg(measures.leader("label", "score").alias("prediction"))

@@ -21,7 +21,7 @@ _STARTS = 8
 _MAX_PASSES = 50
 _SETTLED = 0.01
 
-# Sums of doubles vary in their last bits with the order of the rows. Dropping these keeps reruns equal.
+# The last bits of a sum of doubles vary with the row order. Dropping them keeps reruns equal.
 _DIGITS = 9
 
 _MODEL = {"centre": "array<double>", "spread": "array<double>", "means": "array<array<double>>"}
@@ -112,10 +112,8 @@ def fit_segments(shapes: DataFrame, k: int = 4) -> Segments:
     )
     model = Segments(*shapes.selectExpr(*moments).first(), means=[[0.0] * len(FEATURES)] * k)
 
-    cell = (
-        f"least(greatest(round({it} * {_CELLS_PER_DEVIATION}), -{_OUTERMOST_CELL}), {_OUTERMOST_CELL})"
-        for it in model.scaled()
-    )
+    steps = (f"rint({it} * {_CELLS_PER_DEVIATION})" for it in model.scaled())
+    cell = (f"int(least(greatest({it}, -{_OUTERMOST_CELL}), {_OUTERMOST_CELL}))" for it in steps)
     histogram = np.array(sorted(shapes.groupBy(*map(F.expr, cell)).count().collect()))
     if not histogram.size:
         return model

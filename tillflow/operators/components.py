@@ -46,7 +46,7 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Roots themselves get no row.
     """
-    edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
+    edges = links.select(F.greatest(left, right), F.least(left, right)).toDF("node", "neighbour")
     edges = materialize(edges.where("node <> neighbour").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

@@ -1,9 +1,8 @@
 """Deduplication within a table, against stored keys and across a stream. Null keys are equal."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key filter has at most this many 64-bit words, which bounds its broadcast. It lets about 2% of
@@ -28,11 +27,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return winners.select(*keys, "_first.*").select(*rows.columns)
 
 
-def _filter_position(keys: Sequence[str]) -> tuple[Column, Column]:
-    """The word of a blocked Bloom filter that a key belongs to, and the key's four bits in it."""
+def _filter_position(keys: Sequence[str]) -> tuple[str, str]:
+    """SQL for a key's ``_word`` in a blocked Bloom filter, and for its four ``_bits`` there."""
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     bits = (f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 38, 44, 50))
-    return F.expr(f"pmod({digest}, {FILTER_WORDS})"), F.expr(" | ".join(bits))
+    return f"pmod({digest}, {FILTER_WORDS}) AS _word", f"{' | '.join(bits)} AS _bits"
 
 
 def without_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,16 +40,15 @@ def without_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -
     The known keys are thinned by a Bloom filter of the incoming ones while they are scanned, so
     only likely matches enter the exact anti-join. ``rows`` is read twice.
     """
-    word, bits = _filter_position(keys)
-    incoming = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+    position = _filter_position(keys)
+    incoming = rows.selectExpr(*position).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
     likely = (
-        known.select(*keys, word.alias("_word"), bits.alias("_bits"))
+        known.selectExpr(*position, *(f"`{key}` AS `_known_{key}`" for key in keys))
         .join(F.broadcast(incoming), "_word")
         .where("_set & _bits = _bits")
-        .select(*(F.col(key).alias(f"_known_{key}") for key in keys))
     )
-    same = reduce(Column.__and__, (F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys))
-    return rows.join(likely, same, "left_anti")
+    same = " AND ".join(f"`{key}` <=> `_known_{key}`" for key in keys)
+    return rows.join(likely, F.expr(same), "left_anti")
 
 
 def _signed(added: DataFrame, removed: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Exact counts of the items that share baskets, for baskets of any size.
+"""Exact counts of the items that share baskets, for baskets of any size."""
 
-Every function takes ``members``: a stored table of distinct (``basket``, ``item``) rows.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +10,33 @@ from tillflow.operators.ranking import top_per_group
 from tillflow.operators.reshape import union_all
 from tillflow.workspace import materialize
 
-# No task expands more than this many items against as many others at a time.
+# No task expands more than about this many items against as many others at a time.
 TILE = 128
 
+_PAIR = ("item_a", "item_b")
 
-def item_counts(members: DataFrame) -> DataFrame:
-    """Each ``item`` with the number of ``baskets`` that hold it."""
-    return members.groupBy("item").agg(F.count("*").alias("baskets"))
 
+@dataclass(frozen=True)
+class Baskets:
+    """Stored (``basket``, ``item``) rows, the ``baskets`` of each item, and overall figures."""
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    members: DataFrame
+    items: DataFrame
+    count: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, basket: str, item: str) -> "Baskets":
+        """The baskets that two columns describe. Nulls and repeats are ignored."""
+        pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+        members = materialize(pairs.where("basket IS NOT NULL AND item IS NOT NULL").distinct())
+        items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")))
+        sizes = members.groupBy("basket").count()
+        return cls(members, items, *sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first())
 
 
-def _add_counts(*counts: DataFrame) -> DataFrame:
-    return union_all(counts).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
 
 
 def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
@@ -44,6 +55,7 @@ def _pairs_in_tiles(members: DataFrame, tile: int) -> DataFrame:
     )
     rows = tiles.selectExpr("basket", "own AS x", "other AS y", "items AS items_a")
     columns = tiles.selectExpr("basket", "other AS x", "own AS y", "items AS items_b")
+    # Shuffling both sides is what spreads the meetings of one basket over the cluster.
     return (
         rows.join(columns.hint("merge"), ["basket", "x", "y"])
         .selectExpr("explode(items_a) AS item_a", "items_b")
@@ -52,58 +64,57 @@ def _pairs_in_tiles(members: DataFrame, tile: int) -> DataFrame:
     )
 
 
-def _count_probed(candidates: DataFrame, probed: DataFrame, side: str, held: DataFrame) -> DataFrame:
+def _probe(candidates: DataFrame, probed: DataFrame, side: str, held: DataFrame) -> DataFrame:
     """Per candidate pair, the probed baskets of one item in which ``held`` has the other item."""
-    other = "item_b" if side == "item_a" else "item_a"
+    (other,) = set(_PAIR) - {side}
     probes = lookup(candidates, probed.selectExpr("basket", f"item AS {side}"), side)
     partners = held.selectExpr("basket", f"item AS {other}")
-    return _count_pairs(probes.join(partners, ["basket", other], "left_semi"))
+    return probes.join(partners, ["basket", other], "left_semi").selectExpr(*_PAIR, "1L AS baskets")
 
 
-def _count_with_large_baskets(
-    members: DataFrame, large: DataFrame, min_baskets: int, tile: int
-) -> DataFrame:
+def _count_with_large_baskets(members: DataFrame, min_baskets: int, tile: int) -> DataFrame:
     """Pair counts that are exact for every pair found in ``min_baskets`` baskets or more.
 
     Such a pair also occurs outside the ``min_baskets - 1`` largest baskets of either item (the
     prefix filter of Chaudhuri et al., 2006). Those baskets are therefore not expanded, only probed
     for the pairs that turn up elsewhere, and an order that holds the whole menu costs little.
     """
-    sized = materialize(lookup(members, large, "basket", "left"))
-    in_large = sized.where("size IS NOT NULL")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > tile))
+    in_small = lookup(members, large, "basket", "left_anti")
+    in_large = materialize(lookup(members, large, "basket"))
     largest_first = [F.desc("size"), "basket"]
     probed = materialize(top_per_group(in_large, min_baskets - 1, ["item"], largest_first))
     expanded = in_large.join(probed, ["basket", "item"], "left_anti")
-    small_pairs = _pairs_in_small_baskets(sized.where("size IS NULL"))
-    candidates = materialize(_count_pairs(small_pairs.union(_pairs_in_tiles(expanded, tile))))
-    return _add_counts(
+
+    pairs = _pairs_in_small_baskets(in_small).union(_pairs_in_tiles(expanded, tile))
+    candidates = materialize(_count_pairs(pairs))
+    counts = [
         candidates,
-        _count_probed(candidates, probed, "item_a", held=in_large),
-        _count_probed(candidates, probed, "item_b", held=expanded),
-    )
+        _probe(candidates, probed, "item_a", held=in_large),
+        _probe(candidates, probed, "item_b", held=expanded),
+    ]
+    return union_all(counts).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
-def frequent_pairs(
-    members: DataFrame, counts: DataFrame, min_baskets: int, tile: int = TILE
-) -> DataFrame:
+def frequent_pairs(baskets: Baskets, min_baskets: int, tile: int = TILE) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_baskets``, with their ``baskets``.
 
-    ``counts`` is the stored result of ``item_counts``. Items that are too rare to be in such a pair
-    are removed first. Baskets of up to ``tile`` items are then expanded where they are, which keeps
-    the work proportional to the rows; larger ones take a separate, equally exact way.
+    Items that are too rare to be in such a pair are removed first. Baskets of up to ``tile`` items
+    are then expanded where they are, which keeps the work proportional to the rows; larger ones
+    take a separate, equally exact way.
     """
-    common = counts.where(F.col("baskets") >= min_baskets).select("item")
-    members = lookup(members, common, "item", "left_semi")
-    large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile)
-    if large.isEmpty():
+    common = baskets.items.where(F.col("baskets") >= min_baskets).select("item")
+    members = lookup(baskets.members, common, "item", "left_semi")
+    if baskets.largest <= tile:
         pairs = _count_pairs(_pairs_in_small_baskets(members))
     else:
-        pairs = _count_with_large_baskets(members, materialize(large), min_baskets, tile)
+        pairs = _count_with_large_baskets(members, min_baskets, tile)
     return pairs.where(F.col("baskets") >= min_baskets)
 
 
 def _extend(frontier: DataFrame, partners: DataFrame) -> DataFrame:
-    """Grow each item set by each of its ``options``, keeping the options that pair with that one."""
+    """Grow each set by each of its ``options``, keeping the options that pair with that one."""
     picked = frontier.withColumn("item", F.explode("options"))
     return lookup(picked, partners, "item", "left").select(
         F.array_append("items", F.col("item")).alias("items"),
@@ -112,7 +123,7 @@ def _extend(frontier: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int, tile: int = TILE) -> DataFrame:
+def frequent_itemsets(baskets: Baskets, min_baskets: int, tile: int = TILE) -> DataFrame:
     """All sets of two or more items in at least ``min_baskets``: sorted ``items`` and ``baskets``.
 
     Sets grow one item per pass, and only by items that form a frequent pair with each member. A
@@ -120,15 +131,14 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, tile: int = TILE) ->
     ``rows / min_baskets``, and equal baskets are counted together. MLlib's FP-growth is not used
     because a basket with a few hundred frequent items overflows the stack of its executors.
     """
-    counts = materialize(item_counts(members))
-    pairs = materialize(frequent_pairs(members, counts, min_baskets, tile))
-    found = [pairs.select(F.array("item_a", "item_b").alias("items"), "baskets")]
+    pairs = materialize(frequent_pairs(baskets, min_baskets, tile))
+    found = [pairs.select(F.array(*_PAIR).alias("items"), "baskets")]
 
     by_first = pairs.groupBy(F.col("item_a").alias("item"))
     partners = materialize(by_first.agg(F.collect_list("item_b").alias("partners")))
     paired = found[0].select(F.explode("items").alias("item")).distinct()
-    baskets = (
-        lookup(members, paired, "item", "left_semi")
+    empty_sets = (
+        lookup(baskets.members, paired, "item", "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("options"))
         .where("size(options) > 2")
@@ -136,14 +146,17 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, tile: int = TILE) ->
         .agg(F.count("*").alias("baskets"))
         .withColumn("items", F.slice("options", 1, 0))
     )
-    singles = _extend(baskets, partners).where("size(options) > 1")
+    singles = _extend(empty_sets, partners).where("size(options) > 1")
     frontier = _extend(singles, partners)
     while True:
         grown = materialize(_extend(frontier, partners))
-        totals = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        totals = grown.groupBy("items").agg(
+            F.sum("baskets").alias("baskets"),
+            F.expr("sum(baskets) FILTER (WHERE size(options) > 0) AS with_options"),
+        )
         level = materialize(totals.where(F.col("baskets") >= min_baskets))
-        found.append(level)
-        open_sets = grown.where("size(options) > 0")
-        frontier = lookup(open_sets, level.select("items"), "items", "left_semi")
-        if frontier.isEmpty():
+        found.append(level.drop("with_options"))
+        promising = level.where(F.col("with_options") >= min_baskets).select("items")
+        if promising.isEmpty():
             return union_all(found)
+        frontier = lookup(grown, promising, "items", "left_semi")

@@ -11,8 +11,9 @@ from tillflow.schemas import Columns, ddl
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping], columns: Columns) -> DataFrame:
-    """A few JSON-compatible records as rows. Unlike ``createDataFrame``, this runs no Python task."""
-    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
+    """A few JSON-compatible records as rows, without the Python tasks of ``createDataFrame``."""
+    text = F.lit(json.dumps(records))
+    rows = F.from_json(text, f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 

@@ -40,7 +40,7 @@ def _row_faults(rows: DataFrame, table: TableSpec) -> list[Column]:
     return [*nulls, F.when(~fits(rows, table.columns), "does_not_fit")]
 
 
-def judge_dimension(rows: DataFrame, table: TableSpec) -> DataFrame:
+def check_dimension(rows: DataFrame, table: TableSpec) -> DataFrame:
     """The distinct rows with their ``copies`` and a ``reject_reason``, null for loadable ones.
 
     If a key has differing rows there is no telling which is right, so all of them are rejected.
@@ -54,26 +54,26 @@ def judge_dimension(rows: DataFrame, table: TableSpec) -> DataFrame:
         F.when(F.col("_versions").isNotNull(), "conflicting_key"),
         *faults,
     )
-    judged = versions.join(conflicts, key, "left")
-    return judged.select(*versions.columns, reason.alias("reject_reason"))
+    checked = versions.join(conflicts, key, "left")
+    return checked.select(*versions.columns, reason.alias("reject_reason"))
 
 
-def judge_facts(rows: DataFrame, table: TableSpec, dimensions: dict[str, DataFrame]) -> DataFrame:
+def check_facts(rows: DataFrame, table: TableSpec, dimensions: dict[str, DataFrame]) -> DataFrame:
     """The facts with a ``reject_reason``, null for loadable ones. A null foreign key passes."""
     faults = _row_faults(rows, table)
-    judged = rows
+    checked = rows
     for key, dimension in table.foreign_keys.items():
         known = dimensions[dimension].select(key, F.lit(True).alias(f"_has_{key}"))
-        judged = lookup(judged, known, key, "left")
+        checked = lookup(checked, known, key, "left")
         faults.append(F.when(F.expr(f"{key} IS NOT NULL AND _has_{key} IS NULL"), f"unknown_{key}"))
-    return judged.select(*rows.columns, F.coalesce(*faults).alias("reject_reason"))
+    return checked.select(*rows.columns, F.coalesce(*faults).alias("reject_reason"))
 
 
-def _set_aside(judged: DataFrame, table: TableSpec, lake: Lake) -> DataFrame:
+def _set_aside(checked: DataFrame, table: TableSpec, lake: Lake) -> DataFrame:
     """Store the rejected rows with their reason and return the others in the table's shape."""
-    rejected = SnapshotTable(lake, "rejected", table.name, dict(judged.dtypes))
-    rejected.replace(judged.where("reject_reason IS NOT NULL"))
-    return conform(judged.where("reject_reason IS NULL"), table.columns).accepted
+    rejected = SnapshotTable(lake, "rejected", table.name, dict(checked.dtypes))
+    rejected.replace(checked.where("reject_reason IS NOT NULL"))
+    return conform(checked.where("reject_reason IS NULL"), table.columns).accepted
 
 
 def screen(star: Star, lake: Lake, tables: list[TableSpec] = STAR_TABLES) -> Star:
@@ -83,13 +83,13 @@ def screen(star: Star, lake: Lake, tables: list[TableSpec] = STAR_TABLES) -> Sta
     """
 
     def screen_dimension(table: TableSpec) -> DataFrame:
-        judged = judge_dimension(getattr(star, table.name), table)
-        return _set_aside(materialize(judged), table, lake)
+        checked = check_dimension(getattr(star, table.name), table)
+        return _set_aside(materialize(checked), table, lake)
 
     *dimension_tables, fact_table = tables
     loadable = side_by_side(lake.spark, screen_dimension, dimension_tables)
     dimensions = {table.name: rows for table, rows in zip(dimension_tables, loadable)}
-    facts = judge_facts(star.fact_order_item, fact_table, dimensions)
+    facts = check_facts(star.fact_order_item, fact_table, dimensions)
     return Star(*loadable, _set_aside(facts, fact_table, lake))
 
 

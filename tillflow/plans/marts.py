@@ -30,7 +30,8 @@ def order_headers(lines: DataFrame) -> DataFrame:
         measures.revenue("revenue"),
         F.max("completed_at").alias("completed_at"),
     )
-    variety = lines.groupBy("order_id").agg(F.count_distinct("pizza_name_id").alias("product_count"))
+    product_count = F.count_distinct("pizza_name_id").alias("product_count")
+    variety = lines.groupBy("order_id").agg(product_count)
     return totals.join(variety, "order_id").select(
         "order_id",
         "ordered_at",

@@ -40,12 +40,13 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
     moved = (
         first_per_key(silver.with_order(lines), LINE_KEY, lines.columns)
         .select(day, amount, _fate_of_kept_line().alias("fate"))
-        .selectExpr("ingest_date", "amount", "stack(2, 'duplicate', -1, fate, 1) AS (outcome, sign)")
+        .selectExpr("ingest_date", "amount", "stack(2, 'duplicate', -1, fate, 1)")
     )
+    signed_amount = F.expr("IF(sign > 0, amount, -amount)")
     return (
         booked.union(moved)
         .groupBy("ingest_date", "outcome")
-        .agg(F.sum("sign").alias("row_count"), measures.revenue(F.expr("IF(sign > 0, amount, -amount)")))
+        .agg(F.sum("sign").alias("row_count"), measures.revenue(signed_amount))
         .where("row_count > 0")
     )
 
@@ -58,6 +59,11 @@ def _copies_of_repeated_lines(lines: DataFrame) -> DataFrame:
     return lookup(keyed, repeated, "line", "left_semi").drop("line")
 
 
+def _varies(name: str) -> Column:
+    """Aggregate: whether a column has more than one value, counting null as one."""
+    return F.expr(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))")
+
+
 def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     """The lines that were sent more than once, and the fields in which their copies differ."""
     versions = (
@@ -69,21 +75,13 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
             F.max("ingest_time").alias("last_ingest"),
         )
     )
-    differing = (
-        F.expr(f"IF(min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
-        for name in LINE_FIELDS
-        if name not in LINE_KEY
-    )
-    return (
-        versions.groupBy(*LINE_KEY)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *differing).alias("differing_fields"),
-            F.min("first_ingest").alias("first_ingest"),
-            F.max("last_ingest").alias("last_ingest"),
-        )
-        .where("copies > 1")
+    differing = (F.when(_varies(name), name) for name in LINE_FIELDS if name not in LINE_KEY)
+    return versions.groupBy(*LINE_KEY).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.concat_ws(",", *differing).alias("differing_fields"),
+        F.min("first_ingest").alias("first_ingest"),
+        F.max("last_ingest").alias("last_ingest"),
     )
 
 

@@ -4,53 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import ratio
-from tillflow.operators import itemsets
+from tillflow.operators.itemsets import Baskets, frequent_itemsets, frequent_pairs
 from tillflow.operators.joins import lookup
 from tillflow.workspace import materialize
 
 
-def basket_members(lines: DataFrame) -> DataFrame:
-    """One row per order, as ``basket``, and product, as ``item``."""
-    complete = lines.where("order_id IS NOT NULL AND pizza_name_id IS NOT NULL")
-    return complete.selectExpr("order_id AS basket", "pizza_name_id AS item").distinct()
-
-
-def _count_baskets(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()
-
-
 def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
-    members = materialize(basket_members(lines))
-    counts = materialize(itemsets.item_counts(members))
-    pairs = itemsets.frequent_pairs(members, counts, min_orders)
+    """The pairs of products that share ``min_orders`` baskets or more, with confidence and lift."""
+    baskets = Baskets.of(lines, "order_id", "pizza_name_id")
+    pairs = materialize(frequent_pairs(baskets, min_orders))
     pairs = pairs.toDF("product_a", "product_b", "pair_orders")
-    for side in "ab":
-        pairs = lookup(pairs, counts.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    confidence_ab = ratio("pair_orders", "orders_a")
-    return pairs.select(
+    for product, orders in (("product_a", "orders_a"), ("product_b", "orders_b")):
+        pairs = lookup(pairs, baskets.items.toDF(product, orders), product)
+    return pairs.selectExpr(
         "product_a",
         "product_b",
         "pair_orders",
         "orders_a",
         "orders_b",
-        confidence_ab.alias("confidence_ab"),
-        ratio("pair_orders", "orders_b").alias("confidence_ba"),
-        ratio(
-            F.col("pair_orders").cast("double") * _count_baskets(members),
-            F.col("orders_a").cast("double") * F.col("orders_b"),
-        ).alias("lift"),
+        "pair_orders / orders_a AS confidence_ab",
+        "pair_orders / orders_b AS confidence_ba",
+        f"double(pair_orders) * {baskets.count} / (double(orders_a) * orders_b) AS lift",
     )
 
 
 def frequent_sets(lines: DataFrame, one_in: int = 1000, min_orders: int = 5) -> DataFrame:
-    """All sets of two or more products that are in one of ``one_in`` baskets, and ``min_orders``."""
-    members = materialize(basket_members(lines))
-    baskets = _count_baskets(members)
-    threshold = max(min_orders, (baskets + one_in - 1) // one_in)
-    return itemsets.frequent_itemsets(members, threshold).select(
+    """All sets of two or more products found in one of ``one_in`` baskets and in ``min_orders``."""
+    baskets = Baskets.of(lines, "order_id", "pizza_name_id")
+    threshold = max(min_orders, (baskets.count + one_in - 1) // one_in)
+    return frequent_itemsets(baskets, threshold).select(
         F.array_join("items", "|").alias("products"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("order_count"),
-        ratio("baskets", F.lit(baskets)).alias("support"),
+        ratio("baskets", F.lit(baskets.count)).alias("support"),
     )

@@ -81,7 +81,9 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     cumulative, total = F.col("running_total").cast(MONEY), F.col("grand_total").cast(MONEY)
     earlier = (cumulative - F.col("revenue")) * 100
     abc_class = (
-        F.when(earlier < total * a_percent, "A").when(earlier < total * b_percent, "B").otherwise("C")
+        F.when(earlier < total * a_percent, "A")
+        .when(earlier < total * b_percent, "B")
+        .otherwise("C")
     )
     return ranked.select(
         "pizza_name_id",

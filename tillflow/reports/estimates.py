@@ -36,7 +36,8 @@ def order_value_quantiles(
     lines: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
     """Percentiles of order value per channel, off by at most ``1 / accuracy`` of the orders."""
-    values = lines.where("order_id IS NOT NULL").groupBy("channel", "order_id").agg(measures.revenue())
+    ordered = lines.where("order_id IS NOT NULL")
+    values = ordered.groupBy("channel", "order_id").agg(measures.revenue())
     fractions = [percent / 100 for percent in percents]
     channels = values.groupBy("channel").agg(
         F.count("*").alias("order_count"),

@@ -104,7 +104,7 @@ def slicer_cube(lines: DataFrame) -> DataFrame:
     before it fans out to the eight subsets, so the eightfold rows are never shuffled.
     """
     slicers = {"order_month": 4, "pizza_category": 2, "channel": 1}
-    totalled = {name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in slicers.items()}
+    totalled = {it: F.expr(f"IF(rolled_up & {bit} = 0, {it}, NULL)") for it, bit in slicers.items()}
     return (
         order_blocks(lines.withColumn("order_month", dates.month_start("order_date")), *slicers)
         .repartition("order_block")

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import measures
+from tillflow.operators.joins import lookup
+from tillflow.workspace import materialize
+
+_BLOCK = "shiftright(order_id, 6) AS order_block"
+_BIT = "shiftleft(1L, int(order_id & 63))"
 
 
 def order_blocks(lines: DataFrame, *groups: str, **more: Column) -> DataFrame:
     """Per group and ``order_block``: ``order_bits``, lines, units, revenue and ``more``."""
-    return lines.groupBy(*groups, F.expr("shiftright(order_id, 6) AS order_block")).agg(
-        F.expr("bit_or(shiftleft(1L, int(order_id & 63))) AS order_bits"),
+    return lines.groupBy(*groups, F.expr(_BLOCK)).agg(
+        F.expr(f"bit_or({_BIT}) AS order_bits"),
         measures.line_count(),
         measures.units(),
         measures.revenue(),
@@ -41,3 +46,10 @@ def block_totals() -> list[Column]:
 def sales_totals(lines: DataFrame, *groups: str) -> DataFrame:
     """Per group: ``order_count``, ``line_count``, ``units`` and ``revenue``."""
     return order_blocks(lines, *groups).groupBy(*groups).agg(*block_totals())
+
+
+def of_orders_in(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All lines of the orders that have a line in ``chosen``: a semi-join against its blocks."""
+    blocks = materialize(order_blocks(chosen).select("order_block", "order_bits"))
+    candidates = lookup(lines.selectExpr("*", _BLOCK), blocks, "order_block")
+    return candidates.where(f"order_bits & {_BIT} <> 0").select(*lines.columns)

@@ -4,7 +4,7 @@ The lines are reduced to one row per day or month first, so the windows here sor
 length does not depend on the number of lines.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import clock, measures
@@ -22,7 +22,8 @@ def daily_kpis(lines: DataFrame) -> DataFrame:
         .groupBy("order_date")
         .agg(measures.leader("pizza_name_id", "units").alias("top_product"))
     )
-    ordered = dated.where("order_id IS NOT NULL").withColumn("hour", clock.hour_of_day("order_time"))
+    hour = clock.hour_of_day("order_time")
+    ordered = dated.where("order_id IS NOT NULL").withColumn("hour", hour)
     peaks = (
         sales_totals(ordered, "order_date", "hour")
         .groupBy("order_date")
@@ -69,7 +70,8 @@ def revenue_anomalies(
     """The days whose revenue is far from the median of the same weekday in the ``weeks`` before."""
     if weeks % 2 == 0:
         raise ValueError("weeks must be odd, so that the median is one day's revenue")
-    earlier = Window.partitionBy(F.weekday("order_date")).orderBy("order_date").rowsBetween(-weeks, -1)
+    same_weekday = Window.partitionBy(F.weekday("order_date")).orderBy("order_date")
+    earlier = same_weekday.rowsBetween(-weeks, -1)
     direction = F.when(F.expr(f"revenue * 100 > baseline * {high_percent}"), "high").when(
         F.expr(f"revenue * 100 < baseline * {low_percent}"), "low"
     )
@@ -83,6 +85,11 @@ def revenue_anomalies(
     )
 
 
+def _growth(earlier: str) -> Column:
+    base = F.col(earlier)
+    return F.when(base > 0, measures.ratio(F.col("revenue") - base, base))
+
+
 def monthly_growth(lines: DataFrame) -> DataFrame:
     """Each category's monthly revenue against the month before and the same month a year before."""
     months = (
@@ -94,10 +101,6 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("pizza_category").orderBy(month_number)
     month_ago, year_ago = (F.max("revenue").over(by_month.rangeBetween(-n, -n)) for n in (1, 12))
     compared = months.withColumns({"prev_month_revenue": month_ago, "prev_year_revenue": year_ago})
-    earlier = {"month_growth": F.col("prev_month_revenue"), "year_growth": F.col("prev_year_revenue")}
     return compared.withColumns(
-        {
-            name: F.when(base > 0, measures.ratio(F.col("revenue") - base, base))
-            for name, base in earlier.items()
-        }
+        {"month_growth": _growth("prev_month_revenue"), "year_growth": _growth("prev_year_revenue")}
     )

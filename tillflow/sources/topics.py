@@ -21,12 +21,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self) -> dict[str, str]:
-        """Read from the earliest offsets and go on past lost ones, unless ``options`` differ."""
+        """Read from the earliest offsets and go on past lost ones, unless ``options`` differ.
+
+        Offset ranges are split so that a topic of few partitions still keeps every core busy.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

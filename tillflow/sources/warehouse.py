@@ -77,7 +77,8 @@ class JdbcWarehouse:
             if not catalog.getSchemas(None, stored(self.schema)).next():
                 statement.execute(f"CREATE SCHEMA {self.schema}")
             for table in tables:
-                if not catalog.getTables(None, stored(self.schema), stored(table.name), None).next():
+                found = catalog.getTables(None, stored(self.schema), stored(table.name), None)
+                if not found.next():
                     statement.execute(self.create_statement(table))
 
     def create_statement(self, table: TableSpec) -> str:

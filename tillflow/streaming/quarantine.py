@@ -13,10 +13,10 @@ from tillflow.streaming.runner import finish, start_batches
 from tillflow.workspace import cached
 
 _ENVELOPE = {"msg_partition": "bigint", "msg_offset": "bigint", "msg_time": "timestamp_ntz"}
-_VERDICT = {"payload": "binary", "reason": "string", "missing_fields": "string"}
+_REFUSAL = {"payload": "binary", "reason": "string", "missing_fields": "string"}
 
 
-def judge_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+def check_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """The decoded messages with a ``reason`` to refuse them, which is null for good ones.
 
     Only refused messages keep their ``payload``.
@@ -41,11 +41,11 @@ class MessageGate:
 
     def __init__(self, lake: Lake):
         self.accepted = AppendTable(lake, "bronze", "accepted_messages", {**_ENVELOPE, **RAW_LINE})
-        self.quarantine = AppendTable(lake, "rejected", "messages", {**_ENVELOPE, **_VERDICT})
+        self.quarantine = AppendTable(lake, "rejected", "messages", {**_ENVELOPE, **_REFUSAL})
 
     def run(self, topic: Source) -> None:
-        """Judge the messages that are new since the last run."""
-        finish(start_batches(judge_messages(topic.stream()), self.accepted, self._route))
+        """Sort the messages that are new since the last run into the two tables."""
+        finish(start_batches(check_messages(topic.stream()), self.accepted, self._route))
 
     def _route(self, batch: DataFrame, number: int) -> None:
         with cached(batch):

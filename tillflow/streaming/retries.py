@@ -24,7 +24,8 @@ class RetryFilter:
     """
 
     def __init__(self, lake: Lake, memory: timedelta = timedelta(minutes=60)):
-        self.passed = AppendTable(lake, "live", "first_messages", {**_SIGHTING, "payload": "binary"})
+        message = {**_SIGHTING, "payload": "binary"}
+        self.passed = AppendTable(lake, "live", "first_messages", message)
         self.remembered = SnapshotTable(lake, "state", "recent_line_keys", _SIGHTING)
         self._memory = memory
 

@@ -158,7 +158,13 @@ class WeeklyBestSellers(RestatedRollup):
 
     def __init__(self, lake: Lake, places: int = 5):
         tally = {"pizza_name_id": "string", "units": "bigint"}
-        super().__init__(lake, "weekly_best_sellers", "week_start", tally, {"place": "int", **tally})
+        super().__init__(
+            lake,
+            "weekly_best_sellers",
+            period="week_start",
+            partial=tally,
+            result={"place": "int", **tally},
+        )
         self._places = places
 
     def select(self, stream: DataFrame) -> DataFrame:

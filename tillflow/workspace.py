@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -47,10 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the real size.
+    The files last as long as the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
+    Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
