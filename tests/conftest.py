@@ -14,12 +14,16 @@ from tillflow.sources.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    derby_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby')}/derby.log"
+    # Thousands of tiny jobs gain more from quick, cached compilation than from optimised code.
+    compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
+        .config("spark.driver.extraJavaOptions", f"{compiler} {derby_log}")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

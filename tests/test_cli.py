@@ -55,6 +55,8 @@ def test_all_jobs_are_listed_with_their_purpose(capsys):
     assert list(listed) == list(JOBS)
 
 
-def test_an_unknown_job_is_refused():
+@pytest.mark.parametrize("command", ["job nothing data", "silver nothing --lake lake"])
+def test_unknown_names_are_refused(command, capsys):
     with pytest.raises(SystemExit):
-        main(["job", "no_such_job", "data"])
+        main(command.split())
+    assert "invalid choice: 'nothing'" in capsys.readouterr().err

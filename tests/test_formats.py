@@ -5,6 +5,7 @@ import io
 import json
 import random
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 
 from tests.odd_tables import BROKEN_CSV_LINES, BROKEN_PAYLOADS, TABLES
@@ -40,6 +41,21 @@ def test_csv_files_are_read_back_exactly(spark, tmp_path):
     assert Counter(rows_of(export.records)) == Counter(records)
 
 
+def test_random_lines_are_read_as_the_standard_library_reads_them(spark):
+    chance, alphabet = random.Random(1), '"",,,a \\\0\r'
+    lines = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(20_000)]
+    expected = Counter()
+    for line in lines:
+        with suppress(csv.Error):
+            # Within a line a carriage return is data, where the standard library sees a line end.
+            cells = next(csv.reader([line.replace("\r", "R")], strict=True))
+            if len(cells) == 3:
+                expected[tuple(cell.replace("R", "\r") or None for cell in cells)] += 1
+
+    export = parse_export(frame(spark, "line_text string", zip(lines)), ["x", "y", "z"])
+    assert Counter(rows_of(export.records)) == expected
+
+
 def test_every_export_line_is_published_set_aside_or_skipped(spark, lake):
     lines, topic = spark.createDataFrame(TABLES["export_lines"]), FolderTopic(lake)
     set_aside = publish_export(lines, topic, lake).read()
@@ -64,6 +80,27 @@ def test_anything_but_one_json_object_gives_nulls(spark):
     assert rows_of(decode(payloads(spark, *broken))) == [(False, *[None] * 12)] * len(broken)
 
 
+def test_damaged_payloads_are_read_as_the_standard_library_reads_them(spark):
+    chance, intact = random.Random(2), '{"a": -10.50, "x": [{"a": 1.5}, "\\"a\\": 1.5"],"b":"1e2"}'
+    texts = []
+    for _ in range(20_000):
+        at = chance.randrange(len(intact) + 1)
+        damage = "".join(chance.choices('{}[]",:.\\ \t\ne12', k=chance.randrange(3)))
+        texts.append(intact[:at] + damage + intact[at + chance.randrange(3) :])
+    expected, names = Counter(), Counter()
+    for text in texts:
+        try:
+            members = json.loads(text, parse_float=str, parse_int=str)
+            expected[True, members.get("a"), members.get("b")] += 1
+            names.update(list(members))
+        except ValueError:
+            expected[False, None, None] += 1
+
+    messages = payloads(spark, *map(str.encode, texts))
+    assert Counter(rows_of(decode(messages, ["a", "b"]))) == expected
+    assert Counter(name for name, _ in rows_of(member_types(messages))) == names
+
+
 def test_json_numbers_keep_their_text(spark):
     numbers = ["-0.50", "0.00001", "12.5", "13.0", "1e2", "5000000001.0", "7", "9" * 30]
     messages = payloads(spark, *(f'{{"order_id" : {it}}}'.encode() for it in numbers))

@@ -1,8 +1,10 @@
 """The layers as restartable streams."""
 
 import os
+import shutil
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import TABLES, table_of
 from tests.support import Inbox, assert_matches, rows_of, run_sql, stop_after_commit
+from tillflow.functions.products import wide_surrogate_key
 from tillflow.jobs import layers_sql, warehouse_sql
 from tillflow.operators.dedup import drop_stream_repeats
 from tillflow.plans import gold, loading, silver
@@ -65,6 +68,24 @@ def test_gold_in_increments_equals_one_run(lake, inbox, odd_dir):
     assert_matches(star.fact_order_item, run_sql(odd_dir, layers_sql.GOLD_FACT_ORDER_ITEM))
 
 
+def test_wide_keys_let_colliding_products_into_the_warehouse(lake, inbox):
+    inbox.deliver(TABLES["order_lines"])
+    layers.run_gold(lake, lines=inbox.source, product_key=wide_surrogate_key)
+    layers.load_warehouse(lake, LakeWarehouse(lake))
+    for built, loaded in zip(layers.gold_star(lake), loading.loaded_star(LakeWarehouse(lake))):
+        assert rows_of(loaded) == rows_of(built)
+
+
+def test_a_file_left_by_a_lost_task_is_not_read(lake, inbox):
+    inbox.deliver(TABLES["topic_messages"])
+    (stored,) = layers.run_bronze(lake, inbox.source)
+    (written,) = Path(stored.table.path).glob("*.parquet")
+    shutil.copy(written, written.with_name("part-of-a-lost-task.parquet"))
+
+    assert stored.table.read().count() == stored.rows_read
+    assert layers.run_silver(lake, layers.CLEANED)[0].rows_read == stored.rows_read
+
+
 def test_a_repeat_changes_nothing_however_late_it_comes(lake, inbox):
     deliveries = [
         [raw_line("1", total_price="5")],
@@ -120,7 +141,7 @@ def test_a_failed_table_is_named_and_stops_the_run(lake, inbox, monkeypatch):
 def test_the_warehouse_is_not_loaded_when_gold_fails(lake, inbox, monkeypatch):
     inbox.deliver(TABLES["topic_messages"])
     fact = gold.fact
-    monkeypatch.setattr(gold, "fact", lambda lines: fact(always_failing(lines)))
+    monkeypatch.setattr(gold, "fact", lambda lines, key: fact(always_failing(lines), key=key))
     with pytest.raises(TableFailed, match="gold/fact_order_item"):
         layers.run_all(lake, inbox.source, LakeWarehouse(lake))
     assert not os.path.exists(f"{lake.root}/warehouse")

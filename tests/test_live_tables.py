@@ -14,6 +14,7 @@ from tillflow.jobs.inputs import STORED_STAR
 from tillflow.streaming import rollups
 from tillflow.streaming.catalog import CurrentCatalog
 from tillflow.streaming.heavy_hitters import HeavyHitters
+from tillflow.streaming.hourly import HourlyRevenue
 from tillflow.streaming.quarantine import MessageGate
 from tillflow.streaming.retries import RetryFilter
 from tillflow.streaming.runner import TableFailed
@@ -57,7 +58,7 @@ def messages(*sent):
 
 
 def test_hourly_revenue(feed, lake, odd_dir):
-    job = feed(rollups.HourlyRevenue(lake), LINES, "live/hourly_revenue")
+    job = feed(HourlyRevenue(lake), LINES, "live/hourly_revenue")
     expected = run_sql(odd_dir, live_sql.STREAM_HOURLY_REVENUE)
     assert_matches(job.table.read(), expected)
     assert job.late_lines.read().count() == sum(expected["late_lines"].to_pylist()) > 0

@@ -82,16 +82,19 @@ def test_the_database_refuses_a_violation_and_keeps_nothing(spark, database, tab
 
 
 def test_rows_that_a_retried_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
-    save = DataFrameWriter.save
-
-    def save_twice(writer, **options):
-        save(writer, **options)
-        save(writer, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
-    with pytest.raises(RuntimeError, match="staged 2 of 1"):
-        database.append(PARENT, frame(spark, "id int, name string", [(1, "a")]))
-    assert database.read(PARENT).count() == 0
+    save, copies = DataFrameWriter.save, iter([2, 2, 2, 2, 1])
+
+    def save_with_retries(writer, **options):
+        for _ in range(next(copies)):
+            save(writer, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_with_retries)
+    rows = frame(spark, "id int, name string", [(1, "a")])
+    with pytest.raises(RuntimeError, match="could not stage"):
+        database.append(PARENT, rows)
+    assert rows_of(database.read(PARENT)) == []
+    database.append(PARENT, rows)
+    assert rows_of(database.read(PARENT)) == [(1, "a")]
 
 
 def test_creating_tables_again_keeps_their_rows(spark, database):

@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     stage("bronze", "append the topic's new messages to bronze")
     for layer, tables in (("silver", layers.SILVER_TABLES), ("gold", layers.GOLD_TABLES)):
         command = stage(layer, f"update the named {layer} tables, or all of them")
-        command.add_argument("tables", nargs="*", help=", ".join(tables))
+        command.add_argument("tables", nargs="*", choices=list(tables))
     stage("warehouse", "load what the warehouse lacks of the gold tables")
     stage("all", "run bronze, silver and gold, then load the warehouse")
 

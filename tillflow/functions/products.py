@@ -1,7 +1,7 @@
 """Product codes, their surrogate keys and free-text labels."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from tillflow.functions import ColumnOrName, as_column
 # The size codes that end a product code, after an underscore.
 SIZE_SUFFIXES = ("s", "m", "l", "xl", "xxl")
 
+# A rule that derives a product's surrogate key from its code.
+ProductKey = Callable[[ColumnOrName], Column]
+
 
 def base_code(code: ColumnOrName, suffixes: Sequence[str] = SIZE_SUFFIXES) -> Column:
     """The recipe: the product code without one trailing size."""

@@ -1,9 +1,15 @@
-"""Data-quality reports on the topic, on bronze and on the typed lines."""
+"""Data-quality reports on the exports, the topic, bronze and the typed lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs.inputs import read
 from tillflow.quality import lineage, lines, raw_values, topic
+from tillflow.sources.exports import parse_export
+
+
+def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that publishing sets aside, with their place and the reason."""
+    return parse_export(read(spark, data_dir, "export_lines")).set_aside
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

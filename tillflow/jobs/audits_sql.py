@@ -3,6 +3,14 @@
 from tillflow.jobs import sql_fragments as sql
 from tillflow.schemas import LINE_FIELDS, NUMBER_TYPES
 
+EXPORT_REJECTS = f"""
+SELECT *, IF(regexp_full_match(line_text || ',', '({sql.CSV_FIELD},)+'),
+             'wrong_field_count', 'broken_quotes') AS reason
+FROM export_lines
+WHERE line_text NOT IN ('', '{",".join(LINE_FIELDS)}')
+  AND NOT regexp_full_match(line_text || ',', '({sql.CSV_FIELD},){{12}}')
+"""
+
 MESSAGE_SCHEMA_DRIFT = f"""
 WITH members AS (
     SELECT msg_time, member.key AS member_name, member.type AS kind

@@ -8,6 +8,7 @@ from tillflow.schemas import LINE_KEY
 from tillflow.streaming import layers, rollups
 from tillflow.streaming.catalog import CurrentCatalog
 from tillflow.streaming.heavy_hitters import HeavyHitters
+from tillflow.streaming.hourly import HourlyRevenue
 from tillflow.streaming.monitor import Monitor
 from tillflow.streaming.quarantine import MessageGate
 from tillflow.streaming.retries import RetryFilter
@@ -53,7 +54,7 @@ def stream_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per hour of order time, with lines more than two hours late counted apart."""
-    hourly = rollups.HourlyRevenue(job_lake(spark))
+    hourly = HourlyRevenue(job_lake(spark))
     hourly.run(source(spark, data_dir, "order_lines"))
     return hourly.table.read()
 

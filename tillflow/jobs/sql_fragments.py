@@ -107,7 +107,7 @@ MESSAGES = f"""(
                   AS object
         FROM (SELECT *, try(decode(payload)) AS text FROM topic_messages)))"""
 
-_CSV_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
+CSV_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 _CELLS = ", ".join(f"cells[{at}] AS {it}" for at, it in enumerate(LINE_FIELDS, start=1))
 
 # The twelve fields of the well-formed export lines.
@@ -115,7 +115,7 @@ EXPORT_RECORDS = f"""(
     SELECT {_CELLS}
     FROM (
         SELECT [nullif(IF(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '')
-                FOR cell IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)] AS cells
+                FOR cell IN regexp_extract_all(line_text || ',', '{CSV_FIELD},', 1)] AS cells
         FROM export_lines
-        WHERE regexp_full_match(line_text || ',', '({_CSV_FIELD},){{12}}')
+        WHERE regexp_full_match(line_text || ',', '({CSV_FIELD},){{12}}')
           AND line_text <> '{",".join(LINE_FIELDS)}'))"""

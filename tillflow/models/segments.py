@@ -92,10 +92,12 @@ def _starting_means(cells: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray
         means = random.choice(cells, k, replace=len(cells) < k, p=counts / counts.sum())
         for _ in range(_MAX_PASSES):
             distances = ((cells[:, None] - means) ** 2).sum(axis=2)
-            nearest = distances.argmin(axis=1)
+            nearest, before = distances.argmin(axis=1), means.copy()
             for segment in np.unique(nearest):
                 own = nearest == segment
                 means[segment] = np.average(cells[own], axis=0, weights=counts[own])
+            if np.array_equal(means, before):
+                break
         outcomes.append((counts @ distances.min(axis=1), means))
     return min(outcomes, key=lambda outcome: outcome[0])[1]
 

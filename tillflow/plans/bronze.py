@@ -14,7 +14,7 @@ from tillflow.sources.topics import Topic
 def publish_export(lines: DataFrame, topic: Topic, lake: Lake) -> AppendTable:
     """Publish each well-formed CSV line as a message; returns the table of lines set aside."""
     export = parse_export(lines)
-    set_aside = AppendTable(lake, "rejected", "export_lines", dict(lines.dtypes))
+    set_aside = AppendTable(lake, "rejected", "export_lines", dict(export.set_aside.dtypes))
     set_aside.append(export.set_aside)
     topic.publish(encode(export.records))
     return set_aside

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import clock, dates
-from tillflow.functions.products import surrogate_key
+from tillflow.functions.products import ProductKey, surrogate_key
 from tillflow.operators.joins import lookup
 from tillflow.plans import silver
 from tillflow.schemas import DIM_DATE, FACT
@@ -57,17 +57,17 @@ def time_dimension(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_dimension(catalog: DataFrame) -> DataFrame:
+def product_dimension(catalog: DataFrame, key: ProductKey = surrogate_key) -> DataFrame:
     """The catalog with each product's surrogate key."""
-    return catalog.withColumn("pizza_sk", surrogate_key("pizza_name_id"))
+    return catalog.withColumn("pizza_sk", key("pizza_name_id"))
 
 
-def first_seen_products(lines: DataFrame) -> DataFrame:
+def first_seen_products(lines: DataFrame, key: ProductKey = surrogate_key) -> DataFrame:
     """The product dimension of typed lines: each product as it was first ingested."""
-    return product_dimension(silver.catalog(lines, seen_order=["ingest_time"]))
+    return product_dimension(silver.catalog(lines, seen_order=["ingest_time"]), key)
 
 
-def fact(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def fact(lines: DataFrame, carry: Sequence[str] = (), key: ProductKey = surrogate_key) -> DataFrame:
     """One row per line with a date, a valid time and a product, plus the ``carry`` columns.
 
     Every dimension key follows from the line itself. The fact therefore needs no join and no
@@ -79,7 +79,7 @@ def fact(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "order_date": dates.midnight(date),
         "date_id": dates.date_key(date),
         "time_id": clock.time_key("order_time"),
-        "pizza_sk": surrogate_key("pizza_name_id"),
+        "pizza_sk": key("pizza_name_id"),
     }
     return lines.where(complete).withColumns(keys).select(*FACT, *carry)
 

@@ -66,7 +66,8 @@ def check_facts(rows: DataFrame, table: TableSpec, dimensions: dict[str, DataFra
         known = dimensions[dimension].select(key, F.lit(True).alias(f"_has_{key}"))
         checked = lookup(checked, known, key, "left")
         faults.append(F.when(F.expr(f"{key} IS NOT NULL AND _has_{key} IS NULL"), f"unknown_{key}"))
-    return checked.select(*rows.columns, F.coalesce(*faults).alias("reject_reason"))
+    reason = F.coalesce(*faults).alias("reject_reason")
+    return checked.select(*rows.columns, F.expr("1L AS copies"), reason)
 
 
 def _set_aside(checked: DataFrame, table: TableSpec, lake: Lake) -> DataFrame:
@@ -147,8 +148,7 @@ def rejected_totals(lake: Lake) -> DataFrame:
     """Per ``table_name``: the ``rejected_rows`` of the latest screening, counting every copy."""
 
     def count(table: TableSpec) -> DataFrame:
-        # Rejected facts are stored one by one, so they read as a null number of copies.
         rejected = SnapshotTable(lake, "rejected", table.name, {"copies": "bigint"}).read()
-        return rejected.agg(measures.total(F.coalesce("copies", F.lit(1))).alias("rejected_rows"))
+        return rejected.agg(measures.total("copies").alias("rejected_rows"))
 
     return stack_tables("table_name", {table.name: count(table) for table in STAR_TABLES})

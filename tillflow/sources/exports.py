@@ -11,8 +11,9 @@ from tillflow.schemas import LINE_FIELDS, ddl
 # A field is quoted, with inner quotes doubled, or else runs to the next comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
-# A quote is escaped by another quote, and a stray carriage return does not end the record.
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
+# A quote is escaped by another quote. The parser's other special characters are set to the one
+# character that a line cannot hold; by default it would act on carriage returns and NULs.
+_CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "comment": "\n", "charToEscapeQuoteEscaping": "\n"}
 
 
 class Export(NamedTuple):
@@ -29,7 +30,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_export(lines: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> Export:
-    """Split ``line_text`` into records, lines that do not fit, and empty or header lines.
+    """Split ``line_text`` into records, misfits with their ``reason``, and empty or header lines.
 
     Record values stay text as written and empty ones are null. The shape of a line is checked
     first, because Spark's CSV parser pads short lines and closes open quotes without complaint.
@@ -38,8 +39,10 @@ def parse_export(lines: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> Expor
     is_filler = text.isNull() | text.isin("", ",".join(fields))
     fits = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z")
     record = F.from_csv(text, ddl(dict.fromkeys(fields, "string")), _CSV_OPTIONS)
+    is_csv = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    reason = F.when(is_csv, "wrong_field_count").otherwise("broken_quotes")
     return Export(
         records=lines.where(~is_filler & fits).select(F.inline(F.array(record))),
-        set_aside=lines.where(~is_filler & ~fits),
+        set_aside=lines.where(~is_filler & ~fits).withColumn("reason", reason),
         skipped=lines.where(is_filler),
     )

@@ -154,7 +154,7 @@ class PartitionedTable(Table):
         Each partition is written by a few tasks, so that it is neither one task's work nor a small
         file from every task. Rebalancing splits the share of a task further if it is too large.
         """
-        salt = F.pmod(F.hash(*self.columns), F.lit(_WRITERS_PER_PARTITION))
+        salt = F.spark_partition_id() % _WRITERS_PER_PARTITION
         placed = rows.withColumns({_PARTITION: partition.cast("string"), "_salt": salt})
         self._commit(placed.hint("rebalance", _PARTITION, "_salt"), None, _PARTITION)
 

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import LINE_FIELDS, ddl
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _END = "_end_of_payload"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _FRACTIONAL_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -30,15 +34,19 @@ def _parse_object(
 ) -> DataFrame:
     """The ``keep`` columns and ``parsed``, which is null unless the text is exactly one object.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
-    first element of an array whose second element, an end marker, must be reached.
+    ``from_json`` ignores whatever follows the first value, and reads on past a broken string. The
+    text is therefore parsed as the first element of an array, and counts only if the second
+    element, an end marker, is reached without any error on the way.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    elements = F.from_json(enclosed, f"array<{object_type}>", _STRICT_JSON)
-    complete = (F.size("elements") == 2) & F.get("elements", 1)[_END].isNotNull()
+    enclosed = F.concat(F.lit('{"elements":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    envelope = F.from_json(enclosed, f"elements array<{object_type}>, error string", _STRICT_JSON)
+    only_object = F.expr(f"""
+        CASE WHEN envelope.error IS NULL AND size(envelope.elements) = 2
+              AND get(envelope.elements, 1)['{_END}'] IS NOT NULL
+        THEN get(envelope.elements, 0) END""")
     # Filters cannot be pushed through a generator, where each would parse the payload once more.
-    parsed = F.explode_outer(F.array(F.when(complete, F.get("elements", 0))))
-    return messages.select(*keep, elements.alias("elements")).select(*keep, parsed.alias("parsed"))
+    parsed = F.explode_outer(F.array(only_object))
+    return messages.select(*keep, envelope.alias("envelope")).select(*keep, parsed.alias("parsed"))
 
 
 def _quote_fractions(text: Column, fields: Sequence[str]) -> Column:

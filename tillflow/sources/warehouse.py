@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.schemas import Columns
 from tillflow.sources.lake import AppendTable, Lake
+from tillflow.workspace import cached
 
 SETTINGS_PREFIX = "spark.tillflow.warehouse."
 DEFAULT_SCHEMA = "pizza_sales"
 
+_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -38,7 +41,7 @@ class Warehouse(Protocol):
 
 @dataclass(frozen=True)
 class LakeWarehouse:
-    """Warehouse tables kept as files, for dashboards that query the lake through SQL."""
+    """Warehouse tables kept in the lake, for a star that is served from files."""
 
     lake: Lake
 
@@ -110,28 +113,29 @@ class JdbcWarehouse:
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add each of the rows exactly once, or fail and add none.
 
-        Spark commits a JDBC write task by task, so a task that is lost after its commit would write
-        its rows twice. The tasks therefore fill a staging table, which one statement moves into
-        place once its row count is confirmed.
+        Spark commits a JDBC write task by task, so a task that is lost after its commit writes its
+        rows twice. The tasks therefore fill a staging table, which one statement moves into place
+        if its row count is right. If not, the rows are staged afresh.
         """
+        with cached(rows.select(*table.columns)) as ordered:
+            expected = ordered.count()
+            if not any(self._stage_and_move(table, ordered, expected) for _ in range(_ATTEMPTS)):
+                raise RuntimeError(f"could not stage exactly {expected} rows for {table.name}")
+
+    def _stage_and_move(self, table: TableSpec, rows: DataFrame, expected: int) -> bool:
         staging = TableSpec(f"staging_{uuid.uuid4().hex}", table.columns)
-        staged = f"{self.schema}.{staging.name}"
-        names = ", ".join(f'"{name}"' for name in table.columns)
+        source, target = f"{self.schema}.{staging.name}", f"{self.schema}.{table.name}"
         self._execute(self.create_statement(staging))
-        rows = rows.select(*table.columns).persist()
         try:
-            expected = rows.count()
-            options = self._options(staged, batchsize=self.batch_size)
+            options = self._options(source, batchsize=self.batch_size)
             rows.write.save(format="jdbc", mode="append", **options)
-            (found,) = self._numbers(f"SELECT COUNT(*) FROM {staged}")
-            if found != expected:
-                raise RuntimeError(f"{table.name}: staged {found} of {expected} rows; load again")
-            self._execute(
-                f"INSERT INTO {self.schema}.{table.name} ({names}) SELECT {names} FROM {staged}"
-            )
+            if self._numbers(f"SELECT COUNT(*) FROM {source}") != [expected]:
+                return False
+            names = ", ".join(f'"{name}"' for name in table.columns)
+            self._execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}")
+            return True
         finally:
-            rows.unpersist()
-            self._execute(f"DROP TABLE {staged}")
+            self._execute(f"DROP TABLE {source}")
 
     def _options(self, table: str, **more: object) -> dict[str, object]:
         own = {"url": self.url, "dbtable": table, "numPartitions": self.connections}

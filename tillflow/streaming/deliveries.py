@@ -45,6 +45,8 @@ def _run_and_count(hop: Hop) -> tuple[int, int]:
 def clean_month_by_month(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Fill the cleaned table in one run per ingest month; one result row per run."""
     inbox = Folder(lake.spark, new_folder(lake.spark, "deliveries"))
+    inbox.create()
+    inbox.remove_on_exit()
     hop = cleaning_hop(lake, FileTable(lake.spark, f"{inbox.path}/delivered-*"))
     account = []
     total = hop.table.read().count()

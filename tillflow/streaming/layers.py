@@ -4,6 +4,7 @@ from functools import partial
 
 from tillflow import schemas
 from tillflow.functions import ColumnOrName
+from tillflow.functions.products import ProductKey, surrogate_key
 from tillflow.plans import gold, loading, silver
 from tillflow.plans.bronze import bronze_rows
 from tillflow.sources import Source
@@ -87,32 +88,40 @@ def run_silver(
     return reports + run(*(hop for hop in derived if hop.table.name in wanted))
 
 
-def _gold_hops(lake: Lake, lines: Source | None) -> list[Hop]:
+def _gold_hops(lake: Lake, lines: Source | None, key: ProductKey) -> list[Hop]:
     dim_date, dim_time, dim_pizza, fact = (gold_table(lake, name) for name in GOLD_TABLES)
-    moments = lines or silver_table(lake, TIMESTAMPS)
     if lines is None:
-        products = Hop(silver_table(lake, CATALOG), dim_pizza, gold.product_dimension)
+        moments, items = silver_table(lake, TIMESTAMPS), silver_table(lake, ORDER_ITEMS)
+        add_keys = partial(gold.product_dimension, key=key)
+        products = Hop(silver_table(lake, CATALOG), dim_pizza, add_keys)
     else:
+        moments = items = lines
+        first_seen = partial(gold.first_seen_products, key=key)
         reads = [*_PRODUCT_COLUMNS, "ingest_time"]
-        products = Hop(lines, dim_pizza, gold.first_seen_products, ["pizza_name_id"], reads)
+        products = Hop(lines, dim_pizza, first_seen, keys=["pizza_name_id"], reads=reads)
     return [
         Hop(moments, dim_date, gold.date_dimension, keys=["date_id"], reads=["order_date"]),
         Hop(moments, dim_time, gold.time_dimension, keys=["time_id"], reads=["order_time"]),
         products,
-        Hop(lines or silver_table(lake, ORDER_ITEMS), fact, gold.fact),
+        Hop(items, fact, partial(gold.fact, key=key)),
     ]
 
 
 def run_gold(
-    lake: Lake, *names: str, lines: Source | None = None, run: Drain = drain
+    lake: Lake,
+    *names: str,
+    lines: Source | None = None,
+    product_key: ProductKey = surrogate_key,
+    run: Drain = drain,
 ) -> list[RunReport]:
     """Bring the named gold tables, or all four, up to date with silver.
 
-    Asking for the fact updates the three dimensions first. ``lines`` replaces the lake's silver
-    tables by one source of typed lines.
+    Asking for the fact updates the three dimensions first. A line that arrives in between gets its
+    fact now and its dimension rows in the next run. ``lines`` replaces the lake's silver tables by
+    one source of typed lines. ``product_key`` must stay the same for the life of the lake.
     """
     wanted = choose(names, list(GOLD_TABLES), "gold")
-    *dimensions, fact = _gold_hops(lake, lines)
+    *dimensions, fact = _gold_hops(lake, lines, product_key)
     if FACT in wanted:
         return run(*dimensions) + run(fact)
     return run(*(hop for hop in dimensions if hop.table.name in wanted))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillflow.operators.dedup import without_known_keys
 from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Table
-from tillflow.workspace import cached
+from tillflow.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -82,16 +82,13 @@ def start_append(stream: DataFrame, table: AppendTable) -> Run:
     return Run(table, _resumable(writer, table).start(table.path))
 
 
-def start_batches(
-    stream: DataFrame, table: Table, handle: BatchHandler, output_mode: str = "append"
-) -> Run:
+def start_batches(stream: DataFrame, table: Table, handle: BatchHandler) -> Run:
     """Give each micro-batch and its number to ``handle``, saving progress under the table's name.
 
     A batch is replayed after a stop, so the handler must use that number for its commits and read
     only commits before it.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return Run(table, _resumable(writer, table).start())
+    return Run(table, _resumable(stream.writeStream.foreachBatch(handle), table).start())
 
 
 def append_new_keys(
@@ -113,8 +110,7 @@ def append_new_keys(
         return
     if known is None:
         known = table.read_commits(earlier)
-    with cached(rows):
-        table.append(without_known_keys(rows, known, keys), number)
+    table.append(without_known_keys(materialize(rows), known, keys), number)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.joins import lookup
 from tillflow.operators.reshape import stack_tables
 from tillflow.plans import gold
-from tillflow.schemas import FACT, pick
+from tillflow.schemas import FACT, ORDER_ITEMS, PRODUCT_ATTRIBUTES, pick
 from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Lake
 from tillflow.streaming.layers import GOLD_TABLES
@@ -28,7 +28,8 @@ class LookupStar:
 
     def run(self, lines: Source) -> None:
         """Add the typed lines that are new since the last run."""
-        finish(start_batches(lines.stream(), self.fact, self._extend))
+        needed = lines.stream().select(*{**ORDER_ITEMS, **PRODUCT_ATTRIBUTES}, "ingest_time")
+        finish(start_batches(needed, self.fact, self._extend))
 
     def _extend(self, batch: DataFrame, number: int) -> None:
         dim_date, dim_time, dim_pizza = self.dimensions
