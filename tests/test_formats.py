@@ -66,7 +66,7 @@ def test_every_export_line_is_published_set_aside_or_skipped(spark, lake):
 
 
 def test_messages_are_read_back_exactly(spark):
-    records = awkward_records(500)
+    records = [*awkward_records(500), ('é"\\' * 100_000, *[None] * 11)]
     messages = encode(frame(spark, ddl(RAW_LINE), records))
 
     sent = [json.loads(payload) for (payload,) in rows_of(messages)]

@@ -15,10 +15,11 @@ from tillflow.streaming import rollups
 from tillflow.streaming.catalog import CurrentCatalog
 from tillflow.streaming.heavy_hitters import HeavyHitters
 from tillflow.streaming.hourly import HourlyRevenue
+from tillflow.streaming.late_join import LateDimensionJoin
 from tillflow.streaming.quarantine import MessageGate
 from tillflow.streaming.retries import RetryFilter
 from tillflow.streaming.runner import TableFailed
-from tillflow.streaming.star_join import LateDimensionJoin, LookupStar
+from tillflow.streaming.star_join import LookupStar
 from tillflow.streaming.tickets import KitchenTickets
 
 LINES, MESSAGES = TABLES["order_lines"], TABLES["topic_messages"]

@@ -44,6 +44,14 @@ def test_missing_rows_is_a_multiset_difference(spark, chance):
     assert Counter(rows_of(missing)) == Counter(offered) - Counter(held)
 
 
+def test_many_copies_of_one_row_are_produced_by_many_tasks(spark):
+    copies = spark.range(100_000).selectExpr("1 AS x")
+    missing = dedup.missing_rows(copies, copies.limit(1), chunk=100)
+    per_task = [count for _, count in rows_of(missing.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 99_999
+    assert len(per_task) == spark.sparkContext.defaultParallelism
+
+
 def test_groups_differ_by_content_copies_or_the_place_of_a_null(spark):
     same = [("same", 1, 2), ("same", None, 3)]
     left = [("pairs", 1, 1), ("pairs", 1, 1), ("copies", 1, 1), ("nulls", None, 1), (None, 1, 1)]

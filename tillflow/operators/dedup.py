@@ -72,14 +72,20 @@ def missing_rows(offered: DataFrame, held: DataFrame, chunk: int = COPIES_PER_CH
     """The copies of each offered row beyond those already held.
 
     The result is that of ``exceptAll``, which builds all copies of one row in one task's memory.
-    Here they are produced in chunks that are spread over the cluster.
+    Here a row with very many copies is cut into chunks that are spread over the cluster.
     """
     names = offered.columns
     balance = _signed(offered, held).groupBy(*names).agg(F.sum("_n").alias("_owed"))
-    starts = F.expr(f"explode(sequence(1L, _owed, {chunk}L))")
-    chunks = balance.where("_owed > 0").withColumn("_from", starts)
-    copies = F.expr(f"explode(sequence(_from, least(_owed, _from + {chunk - 1})))")
-    return chunks.repartition(*names, "_from").withColumn("_copy", copies).select(*names)
+    # The chunks are few bytes, so without a stated number of tasks Spark would merge them into one.
+    tasks = offered.sparkSession.sparkContext.defaultParallelism
+    chunks = (
+        balance.where(f"_owed > {chunk}")
+        .withColumn("_done", F.expr(f"explode(sequence(0L, _owed - 1, {chunk}L))"))
+        .repartition(tasks, *names, "_done")
+        .select(*names, F.expr(f"least(_owed - _done, {chunk}) AS _owed"))
+    )
+    owed = balance.where(f"_owed BETWEEN 1 AND {chunk}").union(chunks)
+    return owed.withColumn("_copy", F.expr("explode(sequence(1L, _owed))")).select(*names)
 
 
 def drop_stream_repeats(

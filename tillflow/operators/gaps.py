@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 18
+BLOCK_BITS = 16
 
 
 def sequence_gaps(

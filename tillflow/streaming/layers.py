@@ -1,5 +1,6 @@
 """The bronze, silver and gold layers as streams, and the whole flow from topic to warehouse."""
 
+from collections.abc import Collection
 from functools import partial
 
 from tillflow import schemas
@@ -10,7 +11,7 @@ from tillflow.plans.bronze import bronze_rows
 from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Lake
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.runner import Drain, Hop, RunReport, choose, drain
+from tillflow.streaming.runner import Drain, Hop, RunReport, drain
 
 CLEANED = "silver_pizza_cleaned"
 ORDER_ITEMS = "silver_order_items"
@@ -51,6 +52,14 @@ def gold_star(lake: Lake) -> gold.Star:
     return gold.Star(**{name: gold_table(lake, name).read() for name in GOLD_TABLES})
 
 
+def _wanted(names: Collection[str], known: Collection[str], layer: str) -> Collection[str]:
+    """The named tables, or all if none is named. Refuses unknown names."""
+    for name in names:
+        if name not in known:
+            raise ValueError(f"unknown {layer} table {name!r}; choose from {', '.join(known)}")
+    return names or known
+
+
 def run_bronze(
     lake: Lake, topic: Source, ingest_time: ColumnOrName | None = None, run: Drain = drain
 ) -> list[RunReport]:
@@ -71,7 +80,7 @@ def run_silver(
     The cleaned table always comes first. The others stream from it, so bronze is deduplicated once
     for all of them. ``bronze`` replaces the lake's own bronze table as the input.
     """
-    wanted = choose(names, list(SILVER_TABLES), "silver")
+    wanted = _wanted(names, SILVER_TABLES, "silver")
     cleaned = silver_table(lake, CLEANED)
     derived = [
         Hop(cleaned, silver_table(lake, ORDER_ITEMS), silver.order_items),
@@ -120,7 +129,7 @@ def run_gold(
     fact now and its dimension rows in the next run. ``lines`` replaces the lake's silver tables by
     one source of typed lines. ``product_key`` must stay the same for the life of the lake.
     """
-    wanted = choose(names, list(GOLD_TABLES), "gold")
+    wanted = _wanted(names, GOLD_TABLES, "gold")
     *dimensions, fact = _gold_hops(lake, lines, product_key)
     if FACT in wanted:
         return run(*dimensions) + run(fact)

@@ -42,6 +42,9 @@ class Monitor:
     * ``failed``: the stream raised an error, which is also passed on to the caller.
     * ``stalled``: nothing new came through in ``stall_after`` runs in a row.
     * ``behind``: the run left more than ``max_backlog`` rows waiting.
+
+    Sources are counted before and after each run. For lake tables that reads only file footers; a
+    Kafka topic is read in full.
     """
 
     def __init__(self, lake: Lake, stall_after: int = 3, max_backlog: int = 1_000_000):

@@ -139,17 +139,10 @@ class Hop:
         append_new_keys(self.table, self.build(batch), self.keys, number)
 
 
+# What the layers call to run their hops: ``drain``, or a monitor's method of that name.
 Drain = Callable[..., list[RunReport]]
 
 
 def drain(*hops: Hop) -> list[RunReport]:
     """Bring independent tables up to date side by side."""
     return finish(*[hop.start() for hop in hops])
-
-
-def choose(names: Sequence[str], known: Sequence[str], layer: str) -> list[str]:
-    """The named tables in their layer's order, or all if none is named. Refuses unknown names."""
-    unknown = [name for name in names if name not in known]
-    if unknown:
-        raise ValueError(f"unknown {layer} table {unknown[0]!r}; choose from {', '.join(known)}")
-    return [name for name in known if not names or name in names]

@@ -1,12 +1,9 @@
-"""Joining a stream of facts to dimensions that are stored, or are themselves still arriving."""
+"""Joining a stream of lines to stored dimensions that grow with it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillflow.operators.joins import lookup
-from tillflow.operators.reshape import stack_tables
 from tillflow.plans import gold
-from tillflow.schemas import FACT, ORDER_ITEMS, PRODUCT_ATTRIBUTES, pick
+from tillflow.schemas import ORDER_ITEMS, PRODUCT_ATTRIBUTES
 from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Lake
 from tillflow.streaming.layers import GOLD_TABLES
@@ -42,68 +39,3 @@ class LookupStar:
             side_by_side(batch.sparkSession, lambda it: append_new_keys(*it, number), additions)
             stored = (table.read() for table in self.dimensions)
             self.fact.append(gold.joined_fact(batch, *stored), number)
-
-
-# The key of each dimension and the attribute that a fact takes from it.
-LABELS = {
-    "dim_date": ("date_id", "weekday_name"),
-    "dim_time": ("time_id", "timeslot"),
-    "dim_pizza": ("pizza_sk", "pizza_name_id"),
-}
-
-_KEYS = {key: "bigint" for key, _ in LABELS.values()}
-_LABEL_COLUMNS = {label: "string" for _, label in LABELS.values()}
-_AMOUNTS = pick(FACT, "quantity", "total_price")
-
-
-class LateDimensionJoin:
-    """An inner join of four streams that may arrive in any order, with no time limit.
-
-    Facts and distinct (key, label) pairs are kept in tables. Each micro-batch emits exactly the
-    combinations in which the fact or one of the pairs is new. Spark's stream-stream join would hold
-    each fact three times, and all facts of a best seller in one state partition.
-    """
-
-    def __init__(self, lake: Lake):
-        columns = {**_KEYS, **_LABEL_COLUMNS, **_AMOUNTS}
-        self.table = AppendTable(lake, "live", "labelled_facts", columns)
-        self._facts = AppendTable(lake, "state", "seen_facts", {**_KEYS, **_AMOUNTS})
-        self._pairs = {
-            name: AppendTable(lake, "state", f"seen_{name}", {key: "bigint", label: "string"})
-            for name, (key, label) in LABELS.items()
-        }
-
-    def run(self, dim_date: Source, dim_time: Source, dim_pizza: Source, facts: Source) -> None:
-        """Join whatever the four sources have gained since the last run."""
-        streams = {
-            name: source.stream().select(key, label).dropna(subset=key)
-            for source, (name, (key, label)) in zip((dim_date, dim_time, dim_pizza), LABELS.items())
-        }
-        streams["fact"] = facts.stream().select(*self._facts.columns).dropna(subset=list(_KEYS))
-        finish(start_batches(stack_tables("origin", streams), self.table, self._join))
-
-    def _remember(self, batch: DataFrame, origin: str, number: int) -> None:
-        rows = batch.where(F.col("origin") == origin)
-        if origin in LABELS:
-            pairs = rows.select(*LABELS[origin]).distinct()
-            append_new_keys(self._pairs[origin], pairs, LABELS[origin], number)
-        else:
-            self._facts.append(rows, number)
-
-    def _join(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            origins = [*LABELS, "fact"]
-            side_by_side(batch.sparkSession, lambda it: self._remember(batch, it, number), origins)
-
-        joined = _old_and_new(self._facts, number, "new_fact")
-        if all(pairs.read_commits([number]).isEmpty() for pairs in self._pairs.values()):
-            joined = joined.where("new_fact")
-        for name, (key, _) in LABELS.items():
-            joined = lookup(joined, _old_and_new(self._pairs[name], number, f"new_{name}"), key)
-        self.table.append(joined.where(" OR ".join(f"new_{it}" for it in origins)), number)
-
-
-def _old_and_new(table: AppendTable, number: int, flag: str) -> DataFrame:
-    """The rows up to commit ``number``, with a flag that marks that commit's own."""
-    old = table.read_commits(table.commits(before=number)).withColumn(flag, F.lit(False))
-    return old.union(table.read_commits([number]).withColumn(flag, F.lit(True)))
