@@ -11,23 +11,29 @@ from tests.support import settings
 from tillflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tillflow.sources.lake import Lake
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+JAVA_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m"
+LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     derby_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby')}/derby.log"
-    # Thousands of tiny jobs gain more from quick, cached compilation than from optimised code.
-    compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", f"{compiler} {derby_log}")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.buffer.pageSize", "1m")
+        .config("spark.driver.extraJavaOptions", f"{JAVA_OPTIONS} {derby_log}")
+        .config(map=LOW_OVERHEAD)
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -1,9 +1,12 @@
 """Every job with a fixed result returns what its SQL returns in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches, plan_of, run_sql, settings, sql_of
 from tillflow.jobs.registry import JOBS
+from tillflow.workspace import side_by_side
 
 EXACT = [name for name, job in JOBS.items() if sql_of(job)]
 
@@ -30,10 +33,9 @@ def check(spark, name, data_dir):
     assert_matches(result, run_sql(data_dir, sql_of(JOBS[name])))
 
 
-@pytest.mark.parametrize("data_dir", ["odd", "small", "empty"], indirect=True)
 @pytest.mark.parametrize("name", EXACT)
-def test_job_matches_its_sql(spark, name, data_dir):
-    check(spark, name, data_dir)
+def test_job_matches_its_sql(spark, name, odd_dir, small_dir, empty_dir):
+    side_by_side(spark, partial(check, spark, name), [odd_dir, small_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
