@@ -40,7 +40,7 @@ def test_a_job_prints_its_result(spark, small_dir, capsys):
     assert "avg_order_value" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", ["daily_kpis", "stream_best_sellers"])
+@pytest.mark.parametrize("name", ["daily_kpis", "order_lines_upsert", "stream_best_sellers"])
 def test_a_job_that_keeps_its_lake_gives_the_same_result_again(spark, small_dir, tmp_path, name):
     with settings(spark, {JOB_LAKE_SETTING: ""}):
         for output in (f"{tmp_path}/first", f"{tmp_path}/second"):

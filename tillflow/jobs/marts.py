@@ -20,9 +20,10 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the typed history by line key and merge the bronze lines into it."""
+    """Store the typed history by line key, once, and merge the bronze lines into it."""
     history = LineHistory(job_lake(spark))
-    history.store(read(spark, data_dir, "order_lines"))
+    if not history.table.commits():
+        history.store(read(spark, data_dir, "order_lines"))
     history.merge(read(spark, data_dir, "bronze_lines"))
     return history.table.read()
 
