@@ -4,7 +4,7 @@ import json
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import ColumnOrName
@@ -54,6 +54,11 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLE_FILES, before)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+
+
 def quoted(name: str) -> str:
     """A column name in the form that stands for itself, dots and all."""
     return "`" + name.replace("`", "``") + "`"

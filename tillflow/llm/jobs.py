@@ -4,7 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.jobs.inputs import read
-from tillflow.llm import mixing, pii, sharding, urls
+from tillflow.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    neighbours,
+    pii,
+    repeats,
+    sharding,
+    toxicity,
+    unigrams,
+    urls,
+)
 from tillflow.llm.frames import whole_text
 from tillflow.llm.pii_labelers import KINDS
 
@@ -19,6 +31,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 
 
+def _in_fold(number: int) -> Column:
+    """Whether a document is in the given one of five folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == number
+
+
 def _listing(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
 
@@ -39,17 +56,71 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated passage of 200 bytes or more is removed."""
+    cut = repeats.remove_repeats(read(spark, data_dir, "documents"), min_length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, it: n + it.end - it.start)
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an attention model and under word frequencies."""
+    docs = read(spark, data_dir, "documents")
+    baseline = unigrams.unigram_scores(docs, held_out=_in_fold(1))
+    modelled = language_model.attention_scores(docs, held_out=_in_fold(1))
+    return modelled.join(baseline, "doc_id").select(
+        "doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by word pairs and a similarity of 0.8."""
+    similarity = near_duplicates.Similarity(shingle_words=2, threshold=0.8)
+    return near_duplicates.duplicate_classes(read(spark, data_dir, "documents"), similarity)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or through one of its aliases."""
     return urls.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four folds out of five."""
+    labels = read(spark, data_dir, "labels").where(~_in_fold(0))
+    return toxicity.score_toxicity(read(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        _in_fold(0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        *("threshold", "rejected"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     docs = read(spark, data_dir, "documents")
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy, exact or edited, of a benchmark item."""
+    docs, benchmark = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding, with the measured recall."""
+    is_query = F.col("vec_id") % 100 == 0
+    search = neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), is_query, k=10)
+    return search.neighbours.withColumn("probe_recall", F.lit(search.recall))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of eight shards of near-equal bytes."""
     checksum = F.crc32(whole_text().cast("binary"))
