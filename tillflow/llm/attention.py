@@ -14,31 +14,40 @@ import numpy as np
 from tillflow.llm.arrays import distinct, offsets_of, owners, ragged_range
 from tillflow.llm.optimizer import Shapes, views_of, zeros_for
 
-# Logits are clipped here, so that their exponentials need no shifting.
-_MAX_LOGIT = 30.0
+# Logits further below their maximum count as this, since subnormal numbers are very slow.
+_MIN_LOGIT = -40.0
 
 
 @dataclass(frozen=True)
 class Architecture:
     """A window shows ``context`` tokens and predicts the successors of its last ``stride``."""
 
-    context: int = 24
+    context: int = 20
     stride: int = 16
-    width: int = 16
-    hidden: int = 32
-    classes: int = 32
+    width: int = 12
+    hidden: int = 24
+    classes: int = 20
 
     def __post_init__(self):
         if not 0 < self.stride <= self.context:
             raise ValueError("stride must be between 1 and context")
 
 
+def _match(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each window's dot products, with one row per key position, so that a softmax runs on rows."""
+    windows, context, _ = keys.shape
+    products = np.empty((context, windows, queries.shape[1]), keys.dtype)
+    np.matmul(keys, queries.transpose(0, 2, 1), out=products.transpose(1, 0, 2))
+    return products.reshape(context, -1)
+
+
 def _predict(
     weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """A softmax layer's log-probabilities; with ``gradient`` to fill, also that of its input."""
     odds = weights @ hidden.T
-    np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+    odds -= odds.max(axis=0)
+    np.exp(odds.clip(_MIN_LOGIT, out=odds), out=odds)
     total = odds.sum(axis=0)
     chosen = wanted * len(wanted) + np.arange(len(wanted))
     log_probability = np.log(odds.ravel()[chosen] / total)
@@ -128,16 +137,18 @@ class AttentionModel:
         weights, width = views_of(self.weights, self.shapes), self.architecture.width
 
         inputs = weights["embedding"].take(windows[:, :-1], axis=0)
-        keys = inputs.transpose(0, 2, 1)
         own = inputs[:, -stride:].reshape(-1, width)
-        queries = (own @ weights["query"]).reshape(-1, stride, width)
-        distance = np.arange(context - stride, context)[:, None] - np.arange(context)
+        query_map = weights["query"] / width
+        queries = (own @ query_map).reshape(-1, stride, width)
+        distance = np.arange(context - stride, context) - np.arange(context)[:, None]
         is_past = distance >= 0
-        attention = queries @ keys
-        np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
-        attention *= np.exp(weights["distance"][distance]) * is_past
-        attention *= 1 / (attention @ np.ones((context, 1), attention.dtype))
-        attended = (attention @ inputs).reshape(-1, width)
+        attention = _match(inputs, queries)
+        attention += np.tile(np.where(is_past, weights["distance"][distance], -np.inf), len(windows))
+        attention -= attention.max(axis=0)
+        np.exp(attention.clip(_MIN_LOGIT, out=attention), out=attention)
+        attention *= 1 / attention.sum(axis=0)
+        attention = attention.reshape(context, -1, stride)
+        attended = (attention.transpose(1, 2, 0) @ inputs).reshape(-1, width)
         hidden = own @ weights["own"]
         hidden += attended @ weights["value"]
         np.maximum(hidden, 0, out=hidden)[:, 0] = 1
@@ -150,20 +161,20 @@ class AttentionModel:
         d_hidden *= hidden > 0
         d_hidden[:, 0] = 0
         d_attended = d_hidden @ weights["value"].T
-        expected = np.einsum("ij,ij->i", d_attended, attended).reshape(-1, stride, 1)
+        expected = np.einsum("ij,ij->i", d_attended, attended)
         d_attended = d_attended.reshape(queries.shape)
-        d_scores = d_attended @ keys
-        d_scores -= expected
+        d_scores = (_match(inputs, d_attended) - expected).reshape(attention.shape)
         d_scores *= attention
-        d_queries = (d_scores @ inputs).reshape(-1, width)
-        d_inputs = attention.transpose(0, 2, 1) @ d_attended
-        d_inputs += d_scores.transpose(0, 2, 1) @ queries
-        d_own = d_hidden @ weights["own"].T + d_queries @ weights["query"].T
+        d_queries = (d_scores.transpose(1, 2, 0) @ inputs).reshape(-1, width)
+        d_inputs = attention.transpose(1, 0, 2) @ d_attended
+        d_inputs += d_scores.transpose(1, 0, 2) @ queries
+        d_own = d_hidden @ weights["own"].T + d_queries @ query_map.T
         d_inputs[:, -stride:] += d_own.reshape(queries.shape)
 
         slopes["own"][:], slopes["value"][:] = own.T @ d_hidden, attended.T @ d_hidden
-        slopes["query"][:] = own.T @ d_queries
-        slopes["distance"][:] = np.bincount(distance[is_past], d_scores.sum(axis=0)[is_past])
+        slopes["query"][:] = own.T @ d_queries / width
+        ones = np.ones(len(windows), d_scores.dtype)
+        slopes["distance"][:] = np.bincount(distance[is_past], (ones @ d_scores)[is_past])
         shown = windows[:, :-1].astype(np.intp).ravel()
         for column, slope in enumerate(d_inputs.reshape(-1, width).T):
             slopes["embedding"][:, column] = np.bincount(shown, slope, self.symbols + 1)

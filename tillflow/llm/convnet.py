@@ -29,6 +29,9 @@ MAX_HASHES = 1 << 18
 EPOCHS, MIN_STEPS, BATCH_TEXTS = 2, 300, 32
 FILTER_RATE, EMBEDDING_RATE = 0.01, 0.02
 
+# Hiding this share of the words in training makes the filters learn a text's weaker signs too.
+WORD_DROPOUT = 0.25
+
 # A hash starts out as seen in this many texts of the average class.
 _PRIOR_TEXTS = 8
 
@@ -136,6 +139,7 @@ def train(blocks: Iterable[pa.Array], labels: np.ndarray, class_weights: np.ndar
         text = texts[number]
         vectors = table.take(text[0], axis=0) + table.take(text[1], axis=0)
         vectors[:, :_HASHES_PER_WORD] = evidence[labels[number]].take(text).T
+        vectors[random.random(len(vectors)) < WORD_DROPOUT] = 0
         spans = _responses(vectors, named["filters"]).argmax(axis=1)[:, None] + np.arange(_SPAN)
         return vectors[spans], text[:, spans]
 

@@ -23,14 +23,18 @@ from tillflow.llm.optimizer import Adam
 from tillflow.llm.subwords import Subwords
 from tillflow.llm.sums import sum_over_tasks
 
-# The shares of the training texts after which the tasks' copies are averaged. Early stages are
-# short, so that the copies agree on the meaning of the hidden units before they part for long.
-STAGES = (0.0, 0.04, 0.16, 0.45, 1.0)
+# Copies can be averaged only if they agree on what their hidden units mean. One copy therefore
+# starts alone, on about this many tokens and at most half of them all.
+WARM_UP_TOKENS = 2_000_000
 
-LEARNING_RATE = 0.015
+# The shares of the remaining texts after which the tasks' copies are averaged.
+STAGES = (0.1, 0.4, 1.0)
+
+# The rate has halved after this many steps.
+LEARNING_RATE, _HALVING_STEPS = 0.02, 400
 
 # Batches grow from the first number of windows to the second as training goes on.
-BATCH_WINDOWS = (32, 512)
+BATCH_WINDOWS = (32, 768)
 
 # Copies are averaged as integers with this many fractional bits, so that their order is no matter.
 _FRACTION_BITS = 36
@@ -57,7 +61,7 @@ def _count_ids(batches: Batches, id_type: np.dtype, size: int) -> np.ndarray:
 
 
 def _train_copy(
-    batches: Batches, model: AttentionModel, id_type: np.dtype, steps: int, tokens: int, seed: int
+    model: AttentionModel, id_type: np.dtype, steps: int, tokens: int, seed: int, batches: Batches
 ) -> np.ndarray:
     """One task's share of the stage's mean change in the weights, and last in the step count."""
     copy = replace(model, weights=model.weights.copy())
@@ -70,8 +74,9 @@ def _train_copy(
         while len(waiting):
             size = min(BATCH_WINDOWS[0] + step // 2, BATCH_WINDOWS[1])
             copy.log_probabilities(windows[waiting[:size]], gradient)
-            warmed_up = min((step - steps + 1) / 10, 1.0)
-            adam.step(copy.weights, gradient / size, warmed_up * LEARNING_RATE / (1 + step / 1000))
+            eased_in = min((step - steps + 1) / 10, 1.0)
+            rate = LEARNING_RATE * eased_in / (1 + step / _HALVING_STEPS)
+            adam.step(copy.weights, gradient / size, rate)
             waiting, step = waiting[size:], step + 1
     change = np.append(copy.weights - model.weights, step - steps)
     return np.rint(np.ldexp(change * (seen / tokens), _FRACTION_BITS)).astype(np.int64)
@@ -86,18 +91,22 @@ def train_model(
     model, steps = AttentionModel.from_counts(counts, architecture, seed), 0
 
     lot = uniform(seed, "doc_id")
-    stages = [(lot > low) & (lot <= high) for low, high in pairwise(STAGES)]
+    warm_up = WARM_UP_TOKENS / max(int(counts.sum()), 2 * WARM_UP_TOKENS)
+    bounds = [0.0, warm_up, *(1 - (1 - warm_up) * (1 - share) for share in STAGES)]
+    stages = [(lot > low) & (lot <= high) for low, high in pairwise(bounds)]
     length = F.length("ids") / subwords.id_type.itemsize + 1
     stage_tokens = tokenized.agg(*(F.sum(F.when(stage, length)) for stage in stages)).first()
     for stage, tokens in zip(stages, stage_tokens):
-        if tokens:
-            train = partial(
-                _train_copy, model=model, id_type=subwords.id_type, steps=steps, tokens=tokens, seed=seed
-            )
-            total = sum_over_tasks(tokenized.where(stage).select("ids"), train, len(model.weights) + 1)
-            change = np.ldexp(total, -_FRACTION_BITS)
-            model = replace(model, weights=(model.weights + change[:-1]).astype(np.float32))
-            steps += round(change[-1])
+        if not tokens:
+            continue
+        rows = tokenized.where(stage)
+        if stage is stages[0]:
+            rows = rows.repartition(1).sortWithinPartitions(lot)
+        train = partial(_train_copy, model, subwords.id_type, steps, tokens, seed)
+        total = sum_over_tasks(rows.select("ids"), train, len(model.weights) + 1)
+        change = np.ldexp(total, -_FRACTION_BITS)
+        model = replace(model, weights=(model.weights + change[:-1]).astype(np.float32))
+        steps += round(change[-1])
     return model
 
 
