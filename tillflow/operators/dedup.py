@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.joins import broadcast_limit
+
 # A key filter has at most this many 64-bit words, which bounds its broadcast. It lets about 2% of
 # other keys through when it holds 30 million keys, and fewer when it holds fewer.
 FILTER_WORDS = 1 << 22
+_BYTES_PER_FILTER_WORD = 16
 
 # The most copies of one row that a task is asked to produce at a time.
 COPIES_PER_CHUNK = 100_000
@@ -27,26 +30,31 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return winners.select(*keys, "_first.*").select(*rows.columns)
 
 
-def _filter_position(keys: Sequence[str]) -> tuple[str, str]:
-    """SQL for a key's ``_word`` in a blocked Bloom filter, and for its four ``_bits`` there."""
+def _filter_position(keys: Sequence[str], words: int) -> tuple[str, str]:
+    """SQL for a key's word in a blocked Bloom filter, and for its four bits there."""
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     bits = (f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 38, 44, 50))
-    return f"pmod({digest}, {FILTER_WORDS}) AS _word", f"{' | '.join(bits)} AS _bits"
+    return f"pmod({digest}, {words})", f"({' | '.join(bits)})"
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, and some others, chosen without a shuffle.
+
+    A Bloom filter of bounded size thins the rows while they are scanned, ahead of an exact join.
+    """
+    room = broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD
+    word, bits = _filter_position(keys, max(min(FILTER_WORDS, room), 1))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    passes = F.expr(f"_word = {word} AND _set & {bits} = {bits}")
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def without_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``known``, which may be far larger than they are.
 
-    The known keys are thinned by a Bloom filter of the incoming ones while they are scanned, so
-    only likely matches enter the exact anti-join. ``rows`` is read twice.
+    Only the known keys that are likely to match enter the exact anti-join. ``rows`` is read twice.
     """
-    position = _filter_position(keys)
-    incoming = rows.selectExpr(*position).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
-    likely = (
-        known.selectExpr(*position, *(f"`{key}` AS `_known_{key}`" for key in keys))
-        .join(F.broadcast(incoming), "_word")
-        .where("_set & _bits = _bits")
-    )
+    likely = likely_among(known.select(*keys), rows, keys).toDF(*(f"_known_{key}" for key in keys))
     same = " AND ".join(f"`{key}` <=> `_known_{key}`" for key in keys)
     return rows.join(likely, F.expr(same), "left_anti")
 

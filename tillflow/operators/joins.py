@@ -1,6 +1,6 @@
 """Joining many rows, possibly crowded on a few keys, to a lookup table of unknown size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.workspace import materialize
@@ -17,10 +17,14 @@ HOT_KEY_PROBE = 0.01
 _BYTES_PER_VALUE = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a table send to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured, uncompressed size is within the session's broadcast limit."""
-    conf = table.sparkSession.conf
-    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(table.sparkSession)
     row_bytes = " + ".join(
         f"{_BYTES_PER_VALUE}L + coalesce(octet_length(string(`{name}`)), 0)"
         for name in table.columns
