@@ -44,7 +44,9 @@ def test_leaks_equal_aligning_every_document_with_every_item(spark, part_bytes):
             del words[chance.randrange(len(words))]
             words.insert(chance.randrange(len(words)), "added")
         leak = " ".join(words[: 6 if number % 5 == 0 else None])
-        texts.append(f"{prose(100 + number, number % 4 * 20)} {leak} {prose(200 + number, number % 2)}")
+        texts.append(
+            f"{prose(100 + number, number % 4 * 20)} {leak} {prose(200 + number, number % 2)}"
+        )
     scores = [
         (doc_id, item_id, smith_waterman(item.split(), text.split()))
         for doc_id, text in enumerate(texts)
@@ -71,10 +73,15 @@ def test_odd_rows(spark):
     long_item, item = prose(1, 500), prose(2, 20)
     items = benchmark(spark, [None, "", "two words", long_item, item, item])
     texts = [None, "", "two words", f"{prose(3, 200_000)} {item.upper().replace(' ', ', ')}!"]
-    texts += [" ".join(long_item.split()[250:270]), *(" ".join(item.split()[it : it + 7]) for it in (0, 7))]
+    texts += [
+        " ".join(long_item.split()[250:270]),
+        *(" ".join(item.split()[it : it + 7]) for it in (0, 7)),
+    ]
     docs = documents(spark, texts)
     odd = awkward(docs.union(docs))
-    flagged = flag_contaminated(odd, items).where("contaminated").select("doc_id", "n_items", "item_id")
+    flagged = flag_contaminated(odd, items).where("contaminated").select(
+        "doc_id", "n_items", "item_id"
+    )
     assert rows_of(flagged) == sorted([(3, 2, 4), (4, 1, 3)] * 2)
     assert rows_of(find_leaks(docs, items).where("item_id = 4").select("end_word")) == [(200_020,)]
     kept = drop_contaminated(odd, items)

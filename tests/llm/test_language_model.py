@@ -72,13 +72,24 @@ def assert_baseline(found, texts, is_held_out):
     assert found.keys() == texts.keys()
     for doc_id, own in tokens.items():
         row, known = found[doc_id], sum(it in counts for it in own)
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), known, counts.total())
-        assert row["base_score"] == pytest.approx(sum(log10((counts[it] + 0.5) / total) for it in own))
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (
+            len(own), known, counts.total()
+        )
+        assert row["base_score"] == pytest.approx(
+            sum(log10((counts[it] + 0.5) / total) for it in own)
+        )
 
 
 @pytest.mark.parametrize("frequent_words", [0, 20, 10_000])
 def test_the_baseline_equals_brute_force_whatever_is_broadcast(spark, frequent_words):
-    texts = [None, "", " \t", "É é A a\x0bb\x1cc\u00a0d", "w" * 99, *(prose(it, 90, 200) for it in range(9))]
+    texts = [
+        None,
+        "",
+        " \t",
+        "É é A a\x0bb\x1cc\u00a0d",
+        "w" * 99,
+        *(prose(it, 90, 200) for it in range(9)),
+    ]
     scored = unigram_scores(documents(spark, texts), F.col("doc_id") % 3 == 2, frequent_words)
     assert_baseline(by_id(scored), dict(enumerate(texts)), lambda doc_id: doc_id % 3 == 2)
 
@@ -96,7 +107,10 @@ def test_attention_learns_what_the_last_word_cannot_tell(spark):
     chance, names = random.Random(0), "red blue green black".split()
 
     def text(faithful):
-        pairs = ((name, name if faithful else chance.choice(names)) for name in chance.choices(names, k=60))
+        pairs = (
+            (name, name if faithful else chance.choice(names))
+            for name in chance.choices(names, k=60)
+        )
         return " ".join(f"if {first} then {second}" for first, second in pairs)
 
     docs = documents(spark, [text(True), text(False), *(text(True) for _ in range(1500))])

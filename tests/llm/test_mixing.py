@@ -20,7 +20,9 @@ def targets_by_hand(sizes):
         left = sum(sizes.values()) - sum(full.values())
         others = {source: weight for source, weight in weights.items() if source not in full}
         shares = {source: left * weight / sum(others.values()) for source, weight in others.items()}
-        above = {source: 3 * sizes[source] for source, it in shares.items() if it > 3 * sizes[source]}
+        above = {
+            source: 3 * sizes[source] for source, it in shares.items() if it > 3 * sizes[source]
+        }
         if not above:
             return full | shares
         full |= above
@@ -39,7 +41,9 @@ def assert_meets_targets(plan, docs):
         rows = of_source[source]
         assert all(it["source_size"] == sizes[source] for it in rows)
         assert [it["target"] for it in rows] == pytest.approx([target] * len(rows))
-        assert abs(sum(it["taken"] for it in rows) - target) <= max(it["size"] for it in rows) / 2 + 1e-6
+        assert abs(sum(it["taken"] for it in rows) - target) <= max(
+            it["size"] for it in rows
+        ) / 2 + 1e-6
 
 
 def test_the_job_meets_the_targets_of_the_sample(spark, medium_dir):
@@ -52,7 +56,9 @@ def test_full_sources_pass_their_excess_on_and_reruns_agree(spark, no_broadcast)
     counts = {"": 2, "B": 300, "a": 30, "é": 55, "\uffff": 40, "😀": 9, None: 60}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, prose(n, n % 23), "en", source) for n, source in enumerate(sources)]
-    docs = frame(spark, DOCUMENTS, [*rows, (-1, None, None, "blank"), (-2, prose(0, 900), "en", "B")])
+    docs = frame(
+        spark, DOCUMENTS, [*rows, (-1, None, None, "blank"), (-2, prose(0, 900), "en", "B")]
+    )
     plan = by_id(plan_mix(docs, cycled_weights(docs, [5, 2, 1])))
     assert_meets_targets(plan, records(docs))
     assert by_id(plan_mix(docs.repartition(7), cycled_weights(docs, [5, 2, 1]))) == plan

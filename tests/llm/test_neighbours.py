@@ -23,7 +23,9 @@ def recall_of(found, vectors, every):
         distances[query] = np.inf
         own = [row for row in found if row[0] == query]
         assert [row[1] for row in own] == list(range(1, 11))
-        assert [row[3] for row in own] == pytest.approx([distances[row[2]] for row in own], rel=1e-12)
+        assert [row[3] for row in own] == pytest.approx(
+            [distances[row[2]] for row in own], rel=1e-12
+        )
         assert own == sorted(own, key=lambda row: (row[3], row[2]))
         hits += [row[2] in np.argsort(distances, kind="stable")[:10] for row in own]
     assert len(hits) == len(found)

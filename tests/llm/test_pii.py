@@ -15,7 +15,9 @@ from tillflow.llm.weak_supervision import fit_classifier, fit_label_model, sigmo
 
 
 def passes_luhn(digits):
-    return sum(sum(divmod(int(it) << place % 2, 10)) for place, it in enumerate(digits[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(int(it) << place % 2, 10)) for place, it in enumerate(digits[::-1])
+    ) % 10 == 0
 
 
 def digits_of(value):

@@ -17,11 +17,19 @@ TOXIC, COPIES, LEAKS = set(range(0, 200, 5)), {200, 201}, {202}
 def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = [f"{prose(it, 100, 300)} {'blorf' * (it in TOXIC)}" for it in range(200)]
-    texts += [texts[1], edited(texts[2], 0, 1), f"{prose(202, 50, 300)} {edited(ITEM, 0, 3)}", None, ""]
+    texts += [
+        texts[1],
+        edited(texts[2], 0, 1),
+        f"{prose(202, 50, 300)} {edited(ITEM, 0, 3)}",
+        None,
+        "",
+    ]
     rows = [(it, text, "en", ["a", "b", None][it % 3]) for it, text in enumerate(texts)]
     tables = {
         "documents": frame(spark, DOCUMENTS, []),
-        "labels": frame(spark, "doc_id long, toxic int", [(it, int(it in TOXIC)) for it in range(150)]),
+        "labels": frame(
+            spark, "doc_id long, toxic int", [(it, int(it in TOXIC)) for it in range(150)]
+        ),
         "benchmark": frame(spark, "item_id long, text string", [(0, ITEM)]),
     }
     for name, table in tables.items():
@@ -43,7 +51,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus):
     assert ids["decontamination"] == Counter(clean - COPIES - LEAKS)
     assert set(ids["mixing"]) < set(ids["decontamination"]) and ids["sharding"] == ids["mixing"]
     shares = Counter(it % 3 for it in ids["mixing"].elements())
-    assert [shares[it] / shares.total() for it in range(3)] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.02)
+    assert [shares[it] / shares.total() for it in range(3)] == pytest.approx(
+        [5 / 8, 2 / 8, 1 / 8], abs=0.02
+    )
 
 
 def test_no_documents_give_no_shards(spark, corpus):

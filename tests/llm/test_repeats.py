@@ -45,17 +45,23 @@ def test_suffix_array_and_common_prefixes(pieces):
 
 def test_merging_finds_the_keys_of_several_runs():
     keys = [[1, 4, 9], [2], [0, 4], [9, 10], [4, 5]]
-    runs = [np.array([(it, n) for it in own], [("key", int), ("run", int)]) for n, own in enumerate(keys)]
+    runs = [
+        np.array([(it, n) for it in own], [("key", int), ("run", int)])
+        for n, own in enumerate(keys)
+    ]
     assert set(shared_entries(runs).tolist()) == {(4, 0), (4, 2), (4, 4), (9, 0), (9, 3)}
 
 
 @pytest.mark.parametrize("length, shard_bytes", [(200, 1 << 20), (200, 700), (24, 300), (8, 2000)])
 def test_removal_equals_brute_force_whatever_the_shards(spark, length, shard_bytes):
     chance, passage, line = random.Random(2), prose(1, 120), prose(2, 25)
-    texts = [f"{prose(it, chance.randrange(40))} {line} {prose(-it - 99, 30)}" for it in range(3, 40)]
+    texts = [
+        f"{prose(it, chance.randrange(40))} {line} {prose(-it - 99, 30)}" for it in range(3, 40)
+    ]
     texts += [edited(passage, it, it % 3) for it in range(12)]
     texts += [None, "", "a" * length, "b" * (length + 1), "ab " * 150, "é😀" * 90, "\0" * 300]
-    exact, short, halves = prose(50, 99)[:length], prose(51, 99)[: length - 1], prose(52, 99)[:length]
+    exact, halves = prose(50, 99)[:length], prose(52, 99)[:length]
+    short = prose(51, 99)[: length - 1]
     texts += [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]"]
     texts += [halves[: length // 2], halves[length // 2 :], halves]
     cut = by_id(repeats.remove_repeats(documents(spark, texts), length, shard_bytes))
@@ -67,7 +73,9 @@ def test_very_long_texts(spark):
     long = prose(1, 60_000)
     texts = [f"{long} {long[100_000:100_300]}", "z" * 150_000, long[32_600:33_000]]
     cut = by_id(repeats.remove_repeats(documents(spark, texts)))
-    assert [(cut[it]["removed"], cut[it]["kept"]) for it in range(3)] == list(brute_force(texts, 200))
+    assert [(cut[it]["removed"], cut[it]["kept"]) for it in range(3)] == list(
+        brute_force(texts, 200)
+    )
 
 
 def test_the_job_equals_brute_force_on_the_sample(spark, small_dir):

@@ -17,7 +17,10 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    texts = [f"{prose(it, 40, 300)} {'Blorf!' * (it % 4 == 0)} {prose(it + 999, 9, 300)}" for it in range(400)]
+    texts = [
+        f"{prose(it, 40, 300)} {'Blorf!' * (it % 4 == 0)} {prose(it + 999, 9, 300)}"
+        for it in range(400)
+    ]
     return texts, frame(spark, LABELS, [(it, int(it % 4 == 0)) for it in range(400)])
 
 
@@ -38,7 +41,9 @@ def test_wide_filters_learn_word_order():
     chance = random.Random(0)
     labels = np.array([chance.randrange(2) for _ in range(4000)])
     phrases = ["grelk you", "you grelk"]
-    texts = pa.array(f"{prose(n, 3, 9)} {phrases[it]} {prose(n + 9999, 2, 9)}" for n, it in enumerate(labels))
+    texts = pa.array(
+        f"{prose(n, 3, 9)} {phrases[it]} {prose(n + 9999, 2, 9)}" for n, it in enumerate(labels)
+    )
     model = convnet.train([texts[:3500]], labels[:3500], np.ones(2), seed=0)
     assert np.mean((model.probabilities(texts[3500:]) > 0.5) == labels[3500:]) > 0.95
 
@@ -54,17 +59,25 @@ def test_scores_follow_from_the_text_alone(spark, labelled):
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     rows = [("de", 1, 0.31), ("de", 0, 0.1), ("fr", 1, 0.9), ("fr", 0, 0.71), ("en", 0, 0.1)] * 20
     judged = frame(spark, "lang string, toxic int, score double", [*rows, ("es", 1, 0.05)])
-    assert rows_of(calibrate_thresholds(judged)) == [("de", 0.3), ("en", 0.5), ("es", 0.5), ("fr", 0.72)]
+    assert rows_of(calibrate_thresholds(judged)) == [
+        ("de", 0.3),
+        ("en", 0.5),
+        ("es", 0.5),
+        ("fr", 0.72),
+    ]
 
 
 def test_odd_rows(spark, labelled):
     texts, labels = labelled
     long = prose(1, 150_000, 300)
-    docs = documents(spark, [*texts, None, "", long, f"{long} blorf"]).withColumn("lang", F.lit(None))
+    docs = documents(spark, [*texts, None, "", long, f"{long} blorf"])
+    docs = docs.withColumn("lang", F.lit(None))
     odd = awkward(docs.union(docs))
     labels = labels.union(labels).union(frame(spark, LABELS, [(None, 1), (400, None), (401, 7)]))
     kept = drop_toxic(odd, labels)
     assert kept.columns == odd.columns
-    assert rows_of(kept.where("doc_id >= 400").select("doc_id")) == sorted([(400,), (401,), (402,)] * 2)
+    assert rows_of(kept.where("doc_id >= 400").select("doc_id")) == sorted(
+        [(400,), (401,), (402,)] * 2
+    )
     assert not any(it["rejected"] for it in records(score_toxicity(docs, labels.limit(0))))
     assert drop_toxic(docs.limit(0), labels).count() == 0

@@ -15,7 +15,8 @@ RULES = [Rule("block", "bad.test"), Rule("allow", "good.test")]
 
 def by_hand(url):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
-    host, path = (re.sub("[A-Z]", lambda it: it[0].lower(), parts[1]), parts[2]) if parts else ("", "")
+    host, path = parts.groups() if parts else ("", "")
+    host = re.sub("[A-Z]", lambda it: it[0].lower(), host)
     fitting = [
         rule
         for rule in jobs.URL_RULES
@@ -31,7 +32,9 @@ def canonical(url):
 
 def verdicts(spark, pages, redirects=()):
     table = frame(spark, PAGES, [(number, *page) for number, page in enumerate(pages)])
-    found = by_id(judge_urls(table, RULES, frame(spark, "url string, target string", redirects)), "page_id")
+    found = by_id(
+        judge_urls(table, RULES, frame(spark, "url string, target string", redirects)), "page_id"
+    )
     return [found[number]["verdict"] for number in range(len(pages))]
 
 
@@ -39,7 +42,10 @@ def test_the_longest_fitting_rule_decides(spark, medium_dir):
     urls = [None, "", "example.org/es/", "://", "HTTP://A.Example.ORG/es/1?x#y", "http://org"]
     urls += ["http://notexample.org/es/", "http://example.org/en/12", "http://example.org/EN/1"]
     urls += ["http://x.com:81/de/", "http://É.com/de/", "a://com/fr/://x", "http://b.com?/de/"]
-    urls += [f"http://x.com/de/{'a' * 100_000}", *(it["url"] for it in sample_table(medium_dir, "pages"))]
+    urls += [
+        f"http://x.com/de/{'a' * 100_000}",
+        *(it["url"] for it in sample_table(medium_dir, "pages")),
+    ]
     pages = frame(spark, PAGES, [(number, url, None) for number, url in enumerate(urls)])
     found = rows_of(judge_urls(pages, jobs.URL_RULES).drop("alias_class", "inherited"))
     assert found == [(number, *by_hand(url)) for number, url in enumerate(urls)]
@@ -57,7 +63,10 @@ def test_a_block_reaches_aliases_over_links_of_every_kind(spark):
         ("http://short.test/x", ""),
     ]
     chain = [(f"http://chain.test/{it}", canonical(f"/{it + 1}")) for it in range(20)]
-    redirects = [("http://short.test/x", "http://chain.test/20"), ("http://chain.test/0", "http://b.test")]
+    redirects = [
+        ("http://short.test/x", "http://chain.test/20"),
+        ("http://chain.test/0", "http://b.test"),
+    ]
     untouched = [
         ("http://a.test/dir/page?page=2", None),
         ("http://d.test/", f"<!-- {canonical('http://bad.test/')} --><a href='http://bad.test/'>"),
@@ -68,7 +77,9 @@ def test_a_block_reaches_aliases_over_links_of_every_kind(spark):
 
 
 def test_an_explicit_allow_takes_precedence_but_no_rule_is_overturned(spark):
-    pages = [(f"http://{site}.test/", canonical("http://hub.test/")) for site in ("bad", "good", "other")]
+    pages = [
+        (f"http://{site}.test/", canonical("http://hub.test/")) for site in ("bad", "good", "other")
+    ]
     assert verdicts(spark, pages) == ["block", "allow", "allow"]
 
 

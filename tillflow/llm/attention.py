@@ -128,7 +128,9 @@ class AttentionModel:
         firsts = np.arange(len(text)) * stride + text * lead
         return np.lib.stride_tricks.sliding_window_view(stream, context + 1)[firsts], text
 
-    def log_probabilities(self, windows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
+    def log_probabilities(
+        self, windows: np.ndarray, gradient: np.ndarray | None = None
+    ) -> np.ndarray:
         """The natural log-probability of each window's last ``stride`` symbols; 0 for padding.
 
         If ``gradient`` is given, it is filled with the gradient of their negated sum.
@@ -142,8 +144,9 @@ class AttentionModel:
         queries = (own @ query_map).reshape(-1, stride, width)
         distance = np.arange(context - stride, context) - np.arange(context)[:, None]
         is_past = distance >= 0
+        mask = np.where(is_past, weights["distance"][distance], -np.inf)
         attention = _match(inputs, queries)
-        attention += np.tile(np.where(is_past, weights["distance"][distance], -np.inf), len(windows))
+        attention += np.tile(mask, len(windows))
         attention -= attention.max(axis=0)
         np.exp(attention.clip(_MIN_LOGIT, out=attention), out=attention)
         attention *= 1 / attention.sum(axis=0)
@@ -196,8 +199,9 @@ class AttentionModel:
             if slopes:
                 slopes["symbol"][first:last] = 0
             if last - first > 1 and high > low:
-                layer, slope = weights["symbol"][first:last], slopes and slopes["symbol"][first:last]
-                within, d_within = _predict(layer, states[low:high], wanted[low:high] - first, slope)
+                layer, places = weights["symbol"][first:last], wanted[low:high] - first
+                slope = slopes and slopes["symbol"][first:last]
+                within, d_within = _predict(layer, states[low:high], places, slope)
                 found[low:high] += within
                 if slopes:
                     d_states[low:high] += d_within

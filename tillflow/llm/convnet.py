@@ -50,7 +50,9 @@ def _hashes(words: Words) -> np.ndarray:
 def _padded_texts(words: Words, padding: int) -> Iterator[np.ndarray]:
     """Each text's word codes, followed by enough padding for every filter to have a position."""
     tail = np.full(_SPAN, padding, words.codes.dtype)
-    return (np.concatenate([words.codes[start:stop], tail]) for start, stop in pairwise(words.offsets))
+    return (
+        np.concatenate([words.codes[start:stop], tail]) for start, stop in pairwise(words.offsets)
+    )
 
 
 def _responses(vectors: np.ndarray, filters: np.ndarray) -> np.ndarray:
@@ -89,8 +91,8 @@ def _encode(blocks: Iterable[pa.Array]) -> tuple[np.ndarray, list[np.ndarray]]:
     hashes = distinct(np.concatenate([np.empty(0, np.uint64), *(it.ravel() for _, it in split)]))
     texts = []
     for words, of_words in split:
-        rows = np.pad(np.searchsorted(hashes, of_words), [(0, 0), (0, 1)], constant_values=len(hashes))
-        rows = rows.astype(np.int32)
+        rows = np.searchsorted(hashes, of_words).astype(np.int32)
+        rows = np.pad(rows, [(0, 0), (0, 1)], constant_values=len(hashes))
         texts += [rows[:, codes] for codes in _padded_texts(words, len(words.vocabulary))]
     return hashes, texts
 
@@ -113,8 +115,10 @@ def _initial_weights(random: np.random.Generator) -> np.ndarray:
     return weights
 
 
-def train(blocks: Iterable[pa.Array], labels: np.ndarray, class_weights: np.ndarray, seed: int) -> ConvNet:
-    """Fit the classifier to blocks of texts and their 0 or 1 labels, weighting each class's loss."""
+def train(
+    blocks: Iterable[pa.Array], labels: np.ndarray, class_weights: np.ndarray, seed: int
+) -> ConvNet:
+    """Fit the classifier to blocks of texts and their 0 or 1 labels, with a weight per class."""
     hashes, texts = _encode(blocks)
     counts, channel = np.zeros((2, len(hashes) + 1), np.int64), np.zeros(len(hashes) + 1, np.intp)
     for text, label in zip(texts, labels):
@@ -154,7 +158,9 @@ def train(blocks: Iterable[pa.Array], labels: np.ndarray, class_weights: np.ndar
         slopes["head"][:], slopes["bias"][:] = error @ pooled, error.sum()
         slopes["filters"][:] = np.einsum("bf,bfsc->fsc", d_pooled, spans) * _REACH[:, :, None]
         d_spans = d_pooled[:, None, :, None, None] * named["filters"][..., _HASHES_PER_WORD:]
-        np.subtract.at(table[:, _HASHES_PER_WORD:], rows, (EMBEDDING_RATE * d_spans).astype(np.float32))
+        np.subtract.at(
+            table[:, _HASHES_PER_WORD:], rows, (EMBEDDING_RATE * d_spans).astype(np.float32)
+        )
         table[-1] = 0
         adam.step(weights, gradient / BATCH_TEXTS, FILTER_RATE * (1 - step / steps))
 

@@ -10,6 +10,7 @@ The seeds are joined where the documents lie, and no text is shuffled. A benchma
 to send to every task is measured and searched for in parts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -128,11 +129,15 @@ def _choose_seeds(passages: _Passages, word_counts: np.ndarray, rule: LeakRule)
     return _Seeds(different, offsets_of(uses), passage[chosen], offset[chosen])
 
 
-def _seeded_bands(words: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray, seeds: _Seeds, width: int):
+def _seeded_bands(
+    words: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray, seeds: _Seeds, width: int
+) -> Iterator[np.ndarray]:
     """Bounded groups of distinct (text, passage, first word of the band) around the seed hits."""
     grams = gram_hashes(vocabulary[words], width)
     is_known = words != _FOREIGN_WORD
-    at = np.flatnonzero(reduce(np.logical_and, (is_known[it:][: len(grams)] for it in range(width))))
+    at = np.flatnonzero(
+        reduce(np.logical_and, (is_known[it:][: len(grams)] for it in range(width)))
+    )
     seed = positions_in(seeds.grams, grams[at])
     at, seed = at[seed >= 0], seed[seed >= 0]
     text, uses = np.searchsorted(offsets, at, "right") - 1, np.diff(seeds.starts)[seed]
@@ -149,7 +154,8 @@ def _seeded_bands(words: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray
 def _search(batches: Batches, passages: _Passages, seeds: _Seeds, width: int) -> Batches:
     for block in blocks(batches, "text"):
         words, offsets = _word_indices(block, passages.vocabulary)
-        for text, passage, first in _seeded_bands(words, offsets, passages.vocabulary, seeds, width):
+        bands = _seeded_bands(words, offsets, passages.vocabulary, seeds, width)
+        for text, passage, first in bands:
             at = (offsets[text] + first)[:, None] + np.arange(PASSAGE_WORDS + 3 * DRIFT - 1)
             inside = (at >= offsets[text, None]) & (at < offsets[text + 1, None])
             windows = np.where(inside, words.take(at, mode="clip"), _FOREIGN_WORD)
@@ -176,7 +182,8 @@ def find_leaks(
     """
     texts = spread(texts_of(docs).withColumn("text", F.make_valid_utf8("text")))
     items = benchmark.where("item_id IS NOT NULL").select(
-        F.col("item_id").cast("long").alias("item_id"), F.make_valid_utf8(whole_text()).alias("text")
+        F.col("item_id").cast("long").alias("item_id"),
+        F.make_valid_utf8(whole_text()).alias("text"),
     )
     parts = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // part_bytes + 1
     schema = "doc_id long, item_id long, score long, similarity double, end_word long"
@@ -194,7 +201,9 @@ def find_leaks(
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """Each document with whether it is ``contaminated``, by ``n_items`` of the benchmark.
 
     ``item_id`` is the most similar of them (the smallest on a tie; null if there is none) and
@@ -207,10 +216,14 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
         F.max("similarity").alias("similarity"),
     )
     joined = identified(docs).select("doc_id").join(summary, "doc_id", "left")
-    flagged = joined.select("doc_id", F.isnotnull("n_items").alias("contaminated"), *summary.columns[1:])
+    flagged = joined.select(
+        "doc_id", F.isnotnull("n_items").alias("contaminated"), *summary.columns[1:]
+    )
     return flagged.fillna({"n_items": 0, "similarity": 0.0})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The documents, with their columns unchanged, that leak no benchmark item."""
     return without(docs, find_leaks(docs, benchmark, rule))

@@ -37,7 +37,9 @@ def _in_fold(number: int) -> Column:
 
 
 def _listing(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
+    return F.array_join(
+        F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ","
+    )
 
 
 def _count_of(kind: str, spans: Column) -> Column:

@@ -116,7 +116,9 @@ def _score(batches: Batches, model: AttentionModel, id_type: np.dtype) -> Batche
         parts = np.array_split(windows, -(-len(windows) // BATCH_WINDOWS[1]))
         of_window = [model.log_probabilities(part).sum(axis=1, dtype=float) for part in parts]
         score = np.bincount(text, np.concatenate(of_window)) / np.log(10)
-        counted = block.drop_columns("ids").append_column("n_subwords", pa.array(np.diff(offsets) + 1))
+        counted = block.drop_columns("ids").append_column(
+            "n_subwords", pa.array(np.diff(offsets) + 1)
+        )
         yield counted.append_column("score", pa.array(score))
 
 
@@ -141,7 +143,9 @@ def attention_scores(
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = spread(texts.withColumn("text", F.make_valid_utf8("text")))
     known = "doc_id long, held_out boolean"
-    tokenized = stored(texts.mapInArrow(partial(_tokenize, subwords=subwords), f"{known}, ids binary"))
+    tokenized = stored(
+        texts.mapInArrow(partial(_tokenize, subwords=subwords), f"{known}, ids binary")
+    )
     model = train_model(tokenized.where("NOT held_out"), subwords, architecture, seed)
     score = partial(_score, model=model, id_type=subwords.id_type)
     return tokenized.mapInArrow(score, f"{known}, n_subwords long, score double")

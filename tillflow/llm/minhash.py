@@ -42,7 +42,9 @@ def signatures(sets: list[np.ndarray], coordinates: int, seed: int) -> np.ndarra
     for part in bounded_slices(sizes[filled], _CACHED_SHINGLES):
         rows = filled[part]
         values, starts = np.concatenate([sets[row] for row in rows]), offsets_of(sizes[rows])[:-1]
-        minima[rows] = np.stack([np.minimum.reduceat(values * it, starts) for it in permutations], 1)
+        minima[rows] = np.stack(
+            [np.minimum.reduceat(values * it, starts) for it in permutations], 1
+        )
     return scramble(minima + permutations)
 
 

@@ -94,7 +94,9 @@ def _design(classes: DataFrame, targets: DataFrame) -> DataFrame:
     # Were all classes above this one certain, the others would get this factor times their
     # priority. The true factor is the largest of these.
     above = F.sum("words").over(source.orderBy(F.desc("step"))) - F.col("words")
-    factor = F.try_divide(rest - above, F.sum(priority * F.col("words")).over(source.orderBy("step")))
+    factor = F.try_divide(
+        rest - above, F.sum(priority * F.col("words")).over(source.orderBy("step"))
+    )
     inclusion = F.least(F.coalesce(F.max("factor").over(source), F.lit(0.0)) * priority, F.lit(1.0))
 
     certain = F.sum(F.when(F.col("inclusion") >= 1, F.col("words")).otherwise(0)).over(source)

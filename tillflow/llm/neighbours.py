@@ -32,7 +32,7 @@ _FOUND = "query long, point long, vec_id long, score double"
 
 
 class Search(NamedTuple):
-    """The ``neighbours`` found, the ``window`` of ranks used, and the probes' measured ``recall``."""
+    """The ``neighbours`` found, the ``window`` of ranks used, and the probes' ``recall``."""
 
     neighbours: DataFrame
     window: int
@@ -57,7 +57,7 @@ def _usable(vectors: DataFrame, is_query: Column) -> DataFrame:
 
 
 def _points(rows: DataFrame, wanted: int) -> DataFrame:
-    """Each distinct vector with its smallest ``ids``: ties go to those, so no others can be found."""
+    """Each distinct vector with its smallest ``ids``, to which all ties go."""
     firsts = top_per_group(rows.distinct(), wanted, ["embedding", "asks"], ["vec_id"])
     return firsts.groupBy("embedding").agg(
         F.min("vec_id").alias("point"),
@@ -101,7 +101,8 @@ def _nearest(
         scale = np.square(asked - centre).sum(axis=1)[:, None] + lengths
         rough = scale - 2 * (asked - centre) @ centred.T
         if window is not None:
-            rough[np.abs(numbers(some["rank"])[:, None] - numbers(points["rank"])) > window] = np.inf
+            gaps = np.abs(numbers(some["rank"])[:, None] - numbers(points["rank"]))
+            rough[gaps > window] = np.inf
         # The matrix product only makes a shortlist, wide enough to cover its rounding errors.
         last = min(wanted, len(points)) - 1
         bound = np.partition(rough + 1e-12 * scale, last, axis=1)[:, last, None]
@@ -121,14 +122,18 @@ def _brute_force(batches: Batches, probes: pa.RecordBatch, wanted: int) -> Batch
             yield from _nearest(probes, batch.slice(first, BLOCK_POINTS), wanted)
 
 
-def _rank_gaps(points: DataFrame, ranks: DataFrame, probes: pa.RecordBatch, wanted: int) -> np.ndarray:
+def _rank_gaps(
+    points: DataFrame, ranks: DataFrame, probes: pa.RecordBatch, wanted: int
+) -> np.ndarray:
     """For each true neighbour of a probe, ascending: how far off it is on its best curve."""
     search = partial(_brute_force, probes=probes, wanted=wanted)
     found = spread(points).mapInArrow(search, _FOUND)
     truth = top_per_group(found, wanted, ["query"], ["score", "vec_id"]).where("vec_id <> query")
     ends = F.explode(F.array("query", "point")).alias("point")
     placed = ranks.join(F.broadcast(truth.select("query", "vec_id", ends)), "point")
-    gaps = placed.groupBy("query", "vec_id", "curve").agg((F.max("rank") - F.min("rank")).alias("gap"))
+    gaps = placed.groupBy("query", "vec_id", "curve").agg(
+        (F.max("rank") - F.min("rank")).alias("gap")
+    )
     return np.sort(gaps.groupBy("query", "vec_id").agg(F.min("gap")).toArrow().column(2).to_numpy())
 
 
@@ -169,7 +174,9 @@ def _answers(rows: DataFrame, points: DataFrame, found: DataFrame, k: int) -> Da
     best = stored(top_per_group(merged, k + 1, ["query"], ["score", "vec_id"]))
     asking = rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     located = asking.join(points.where("asks").select("embedding", "point"), "embedding")
-    offered = located.join(best, (F.col("point") == F.col("query")) & (F.col("query_id") != F.col("vec_id")))
+    offered = located.join(
+        best, (F.col("point") == F.col("query")) & (F.col("query_id") != F.col("vec_id"))
+    )
     ranked = top_per_group(offered, k, ["query_id"], ["score", "vec_id"])
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
@@ -202,7 +209,8 @@ def nearest_neighbours(
     if not asked:
         return Search(_answers(rows, points, no_rows(vectors.sparkSession, _FOUND), k), 0, 1.0)
 
-    sample, random = _matrix(_some(points, sample_size, seed)["embedding"]), np.random.default_rng(seed)
+    sample = _matrix(_some(points, sample_size, seed)["embedding"])
+    random = np.random.default_rng(seed)
     ranks = stored(_ranks(points, [Curve.fit(sample, random) for _ in range(curves)], count))
     gaps = _rank_gaps(points, ranks, _some(points.where("asks"), probes, seed), k + 1)
     window = int(gaps[: ceil(recall * len(gaps))].max(initial=k))

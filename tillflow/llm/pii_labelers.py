@@ -205,7 +205,7 @@ def _announced(words: str, words_between: int) -> Column:
 
 
 def votes() -> dict[str, Column]:
-    """Each labeler's vote on a candidate's ``kind``, ``value`` and text ``before`` and ``after``."""
+    """Each labeler's vote on a candidate's ``kind``, ``value``, ``before`` and ``after``."""
     value = F.col("value")
     glued = F.col("before").rlike(r"[\p{L}\p{N}]\z") | F.col("after").rlike(r"^(\p{L}|\.?\p{N})")
     return {

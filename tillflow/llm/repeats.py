@@ -116,19 +116,23 @@ def _suspect_segments(texts: DataFrame, length: int) -> DataFrame:
     schema = "doc_id long, start int, length int, anchor long, twice boolean"
     segments = stored(spread(texts).mapInArrow(partial(_anchored_segments, length=length), schema))
     seen = segments.groupBy("anchor").agg(F.sum(1 + F.col("twice").cast("int")).alias("times"))
-    suspects = segments.join(stored(seen.where("times > 1").select("anchor")), "anchor", "left_semi")
+    recurring = stored(seen.where("times > 1").select("anchor"))
+    suspects = segments.join(recurring, "anchor", "left_semi")
     places = suspects.groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "length", "anchor")).alias("places")
     )
     encoded = texts.select("doc_id", F.col("text").cast("binary").alias("bytes"))
     cut = F.substring("bytes", F.col("start") + 1, F.col("length")).alias("bytes")
-    located = encoded.join(places, "doc_id").select("doc_id", "bytes", F.inline(F.sort_array("places")))
+    located = encoded.join(places, "doc_id").select(
+        "doc_id", "bytes", F.inline(F.sort_array("places"))
+    )
     return located.select("anchor", "doc_id", "start", cut)
 
 
 def _findings(spans: dict[str, np.ndarray], runs: dict[str, pa.Array]) -> Batches:
     """A shard's spans and runs as rows of one table, with nulls in each other's columns."""
-    yield from pa.concat_tables(map(pa.table, (spans, runs)), promote_options="default").to_batches()
+    both = pa.concat_tables([pa.table(spans), pa.table(runs)], promote_options="default")
+    yield from both.to_batches()
 
 
 def _border_runs(entries: np.ndarray, merges: int) -> dict[str, pa.Array]:
@@ -184,7 +188,9 @@ def _merge_runs(batches: Batches, length: int) -> Batches:
         runs = (np.frombuffer(run, _RUN_ENTRY) for it in pieces for run in it["run"].to_pylist())
         shared = shared_entries(runs)
         start = shared["start"].astype(np.int64)
-        yield pa.record_batch({"doc_id": shared["doc_id"].copy(), "start": start, "end": start + length})
+        yield pa.record_batch(
+            {"doc_id": shared["doc_id"].copy(), "start": start, "end": start + length}
+        )
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
@@ -200,7 +206,9 @@ def _maximal(spans: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """The maximal spans (``doc_id``, ``start``, ``end``; UTF-8 bytes) covered by repeated windows.
 
     A window repeats if the same bytes also start anywhere else, in the same document or another,
@@ -236,7 +244,9 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.unhex(F.array_join(pieces, ""))).otherwise(data)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """The documents with their ``removed`` spans and the ``kept`` bytes that lie outside them.
 
     Every occurrence of a repeat goes, judged on the input, so equal texts and repeated rows of at
@@ -245,7 +255,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = SH
     """
     owner = spare_name(docs, "owner")
     spans = repeated_spans(docs, min_length, shard_bytes).groupBy(F.col("doc_id").alias(owner))
-    listed = stored(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")))
+    listed = stored(
+        spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    )
     encoded = identified(docs).drop("removed").withColumn("kept", whole_text().cast("binary"))
     return (
         encoded.join(listed, F.col("doc_id") == F.col(owner), "left")

@@ -140,7 +140,9 @@ def assign_shards(
         slots[shard] += it.rows
 
     key, number = spare_name(docs, "key"), spare_name(docs, "range")
-    keyed = _with_range(docs.withColumns({key: _key(seed), "size": _size()}), key, splitters, number)
+    keyed = _with_range(
+        docs.withColumns({key: _key(seed), "size": _size()}), key, splitters, number
+    )
     place = F.row_number().over(Window.partitionBy(number).orderBy(key, "doc_id")) - 1
     placed = {
         "shard": F.get(constant_array(shard_of, "int"), F.col(number)),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import Batches
 
 
-def sum_over_tasks(rows: DataFrame, of_task: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, of_task: Callable[[Batches], np.ndarray], size: int
+) -> np.ndarray:
     """The sum of the integer vectors that ``of_task`` makes from each partition's batches."""
 
     def entries(batches: Batches) -> Batches:

@@ -41,18 +41,22 @@ def _known_labels(labels: DataFrame) -> DataFrame:
 
 def _sample_ids(labelled: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
     """Per class, one document of each distinct text in random order, while the bounds allow."""
-    eligible = labelled.where((F.col("lot") > CALIBRATION_SHARE) & (F.col("bytes") <= max_bytes / 2))
+    eligible = labelled.where(
+        (F.col("lot") > CALIBRATION_SHARE) & (F.col("bytes") <= max_bytes / 2)
+    )
     firsts = eligible.groupBy("toxic", "lot", "bytes").agg(F.min("doc_id").alias("doc_id"))
     clean, toxic = (
         firsts.where(F.col("toxic") == it).orderBy("lot", "doc_id").limit(max_docs // 2)
         for it in (0, 1)
     )
     so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot", "doc_id"))
-    fitting = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes / 2)
-    return fitting.select("doc_id", "toxic")
+    drawn = clean.union(toxic).withColumn("so_far", so_far)
+    return drawn.where(F.col("so_far") <= max_bytes / 2).select("doc_id", "toxic")
 
 
-def _fit(texts: DataFrame, labelled: DataFrame, sample_ids: DataFrame, seed: int) -> convnet.ConvNet:
+def _fit(
+    texts: DataFrame, labelled: DataFrame, sample_ids: DataFrame, seed: int
+) -> convnet.ConvNet:
     sample = texts.join(F.broadcast(sample_ids), "doc_id").toArrow().sort_by("doc_id")
     labels = sample["toxic"].to_numpy()
     totals = dict(labelled.groupBy("toxic").count().collect())
@@ -81,7 +85,9 @@ def calibrate_thresholds(judged: DataFrame) -> DataFrame:
         F.sum(is_error.cast("long") * F.col("count")).alias("errors")
     )
     cost = F.col("errors") + _THRESHOLD_INERTIA * F.abs(2 * F.col("threshold") - 1)
-    return errors.groupBy("lang").agg(F.min(F.struct(cost, "threshold")).threshold.alias("threshold"))
+    return errors.groupBy("lang").agg(
+        F.min(F.struct(cost, "threshold")).threshold.alias("threshold")
+    )
 
 
 def score_toxicity(
@@ -100,7 +106,9 @@ def score_toxicity(
     Repeated rows are each scored, and rows without an id are left out.
     """
     texts = texts_of(docs, _language()).withColumn("text", F.make_valid_utf8("text"))
-    lots = texts.select("doc_id", uniform(seed, "text").alias("lot"), F.octet_length("text").alias("bytes"))
+    lots = texts.select(
+        "doc_id", uniform(seed, "text").alias("lot"), F.octet_length("text").alias("bytes")
+    )
     labelled = stored(lots.join(_known_labels(labels), "doc_id").distinct())
     sample_ids = stored(_sample_ids(labelled, sample_docs, sample_bytes))
     score = partial(_score, model=_fit(texts.drop("lang"), labelled, sample_ids, seed))
@@ -109,8 +117,9 @@ def score_toxicity(
     unseen = labelled.join(F.broadcast(sample_ids), "doc_id", "left_anti")
     thresholds = stored(calibrate_thresholds(scores.join(unseen, "doc_id")))
     threshold = F.coalesce("threshold", F.lit(0.5))
+    rejected = F.col("score") >= threshold
     return lookup(scores, thresholds, "lang", "left").select(
-        "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
+        "doc_id", "score", threshold.alias("threshold"), rejected.alias("rejected")
     )
 
 

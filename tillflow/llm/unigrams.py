@@ -81,10 +81,13 @@ def unigram_scores(
 
     look_up = partial(_look_up_frequent, frequent=_frequent(counts, frequent_words))
     schema = "doc_id long, n_words long, frequent_sum double, rare array<string>"
-    looked_up = stored(texts.drop("held_out").mapInArrow(look_up, schema).dropDuplicates(["doc_id"]))
+    looked_up = stored(
+        texts.drop("held_out").mapInArrow(look_up, schema).dropDuplicates(["doc_id"])
+    )
     rare = looked_up.select("doc_id", F.explode("rare").alias("word")).join(counts, "word")
     known = rare.groupBy("doc_id").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_sum")
+        F.count("*").alias("rare_known"),
+        F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_sum"),
     )
     unknown, n_tokens = F.size("rare") - F.zeroifnull("rare_known"), F.col("n_words") + 1
     of_words = F.col("frequent_sum") + F.zeroifnull("rare_sum") + unknown * log10(SMOOTHING)

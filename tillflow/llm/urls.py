@@ -66,7 +66,8 @@ def address_of(url: Column) -> Column:
     parameters = F.split(F.regexp_extract(url, _URL_PARTS, 3), "&")
     kept = F.filter(parameters, lambda it: (it != "") & ~it.rlike(TRACKING_PARAMETER))
     query = F.array_join(F.sort_array(kept), "&")
-    return F.when(host != "", F.concat(host, _without_dot_segments(path_of(url)), F.lit("?"), query))
+    path = _without_dot_segments(path_of(url))
+    return F.when(host != "", F.concat(host, path, F.lit("?"), query))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -134,7 +135,7 @@ def judge_urls(
     """The verdict on each of the pages (``page_id``, ``url``, ``html``).
 
     Gives ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits, or null), ``verdict``,
-    ``alias_class`` (the smallest address of the class) and ``inherited`` (blocked through an alias).
+    ``alias_class`` (its smallest address) and ``inherited`` (blocked through an alias).
     ``redirects`` (``url``, ``target``) adds the HTTP redirects that a crawler saw. Rules also judge
     link ends that were never crawled, and loops do no harm.
 
