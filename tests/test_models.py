@@ -1,7 +1,7 @@
 """The models beat simple baselines on held-out data and never peek at it."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -55,6 +55,16 @@ def test_forecast_error_against_a_flat_mean(spark, data_dir, most):
     assert error <= most * sum(abs(actual - flat[it]) for it, _, actual, _ in forecast)
 
 
+@pytest.mark.parametrize(("trading_days", "stray_age"), [(200, 699), (200, 500_000), (20, 55)])
+def test_a_stray_old_line_does_not_move_the_forecast(lines_of, trading_days, stray_age):
+    sold = {**dict.fromkeys(range(1, trading_days + 1), 100), stray_age: 1}
+    days = ({"order_date": DECEMBER - timedelta(age), "quantity": it} for age, it in sold.items())
+    forecast = demand.forecast(
+        lines_of(*({**day, "pizza_category": "Meat"} for day in days)), DECEMBER
+    )
+    assert [predicted for *_, predicted in rows_of(forecast)] == pytest.approx([100] * 28)
+
+
 def test_the_forecast_ignores_the_days_it_predicts(spark, medium_dir):
     lines = read(spark, medium_dir, "order_lines")
     with_future, without = (

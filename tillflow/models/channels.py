@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import clock
@@ -10,9 +10,10 @@ from tillflow.functions.products import folded_or_null
 from tillflow.models.naive_bayes import NaiveBayes, tokens
 from tillflow.workspace import materialize
 
-# Larger baskets and quantities are too rare to be told apart.
-_MOST_LINES = 7
-_MOST_UNITS = 3
+
+def _size_class(size: Column) -> Column:
+    """Small whole numbers each have a class; beyond that a class is 1.4 times the one before."""
+    return (F.signum(size) * F.floor(2 * F.log2(F.abs(size) + 1))).cast("int")
 
 
 def order_profiles(lines: DataFrame) -> DataFrame:
@@ -20,8 +21,8 @@ def order_profiles(lines: DataFrame) -> DataFrame:
     profile = F.format_string(
         "hour=%s lines=%s quantity=%s",
         F.min(clock.hour_of_day("order_time")),
-        F.least(F.count("*"), F.lit(_MOST_LINES)),
-        F.expr(f"int(least(greatest(round(avg(quantity)), 0), {_MOST_UNITS}))"),
+        _size_class(F.count("*")),
+        _size_class(F.round(F.avg("quantity"))),
     )
     return (
         lines.where("order_id IS NOT NULL")
@@ -43,7 +44,7 @@ def fit_channels(model: NaiveBayes, orders: DataFrame) -> None:
 def predict_channels(model: NaiveBayes, orders: DataFrame) -> DataFrame:
     """The known and the predicted channel of each order profile."""
     profiles = orders.select("profile").distinct().select("*", tokens(F.split("profile", " ")))
-    # There are at most 25 * 7 * 4 profiles. Each is scored once and broadcast.
+    # There are at most 25 * 126 * 126 profiles. Each is scored once and broadcast.
     predictions = F.broadcast(model.predict(profiles, "profile"))
     return orders.join(predictions, "profile", "left").select(
         "order_id", "known_channel", F.col("prediction").alias("predicted_channel")

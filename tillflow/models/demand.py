@@ -15,6 +15,7 @@ from tillflow.workspace import materialize
 _YEAR = 364
 _LEVEL_DAYS = 56
 _SHARE_DAYS = 182
+_FLAT_DAYS = 28
 
 _NEGLIGIBLE = 1e-7
 
@@ -26,21 +27,20 @@ def _median_index(newest: int, oldest: int) -> Column:
 def _weekday_outlook(history: DataFrame, days: int) -> DataFrame:
     """One row: a map from ``age`` modulo 7 to the units that all categories should sell that day.
 
-    The windows hold at most two years of daily totals.
+    Only trading days are learned from, so a stray date far from the others is one day among many
+    and no long closure. The map has the weekdays that traded in at least two of the last four
+    weeks. The windows hold one row per day.
     """
-    # Each day fills in the idle days after it, so that these count as 0.
-    next_age = F.lag("age", default=0).over(Window.orderBy("age"))
-    totals = (
-        history.where(F.col("age") <= 2 * _YEAR)
-        .groupBy("age")
+    weekday = Window.partitionBy("weekday")
+    indexed = (
+        history.groupBy("age", (F.col("age") % 7).alias("weekday"))
         .agg(measures.units("units"))
-        .withColumn("next_age", next_age)
-        .withColumn("filled", F.expr("explode(sequence(next_age + 1, age))"))
-        .selectExpr("filled AS age", "filled % 7 AS weekday", "IF(filled = age, units, 0) AS units")
+        .where("units > 0")
+        .withColumn("usual", F.median("units").over(weekday))
+        .withColumn("recent_weeks", F.count_if(F.col("age") <= _FLAT_DAYS).over(weekday))
+        .where("recent_weeks >= 2")
+        .withColumn("index", measures.ratio("units", "usual"))
     )
-    indexed = totals.withColumn(
-        "usual", F.median("units").over(Window.partitionBy("weekday"))
-    ).withColumn("index", measures.ratio("units", "usual"))
 
     last_year_change = measures.ratio(
         _median_index(_YEAR - days + 1, _YEAR), _median_index(_YEAR + 1, _YEAR + _LEVEL_DAYS)
@@ -58,7 +58,8 @@ def forecast(lines: DataFrame, start: date, days: int = 28) -> DataFrame:
 
     Only earlier days are learned from. A prediction is the product of the weekday's usual total,
     the level of the last eight weeks, half of last year's seasonal change, and the category's share
-    of the last half year. Medians keep rush days and closures from distorting it.
+    of the last half year. Medians keep rush days from distorting it. A closed weekday gets 0. If no
+    weekday trades regularly, the category's mean of the last four weeks stands in.
     """
     daily = materialize(
         lines.where("order_date IS NOT NULL AND pizza_category IS NOT NULL")
@@ -70,17 +71,20 @@ def forecast(lines: DataFrame, start: date, days: int = 28) -> DataFrame:
     history = daily.where("age > 0")
     recent = measures.total(F.when(F.col("age") <= _SHARE_DAYS, F.col("units")))
     share = measures.ratio("recent", history.agg(recent).scalar())
-    day_total = F.try_element_at(_weekday_outlook(history, days).scalar(), F.expr("pmod(age, 7)"))
+    outlook, weekday = _weekday_outlook(history, days).scalar(), F.expr("pmod(age, 7)")
+    is_closed = (F.size(outlook) > 0) & ~F.map_contains_key(outlook, weekday)
+    fitted = F.when(is_closed, 0.0).otherwise(share * F.try_element_at(outlook, weekday))
+    flat = measures.total(F.when(F.col("age") <= _FLAT_DAYS, F.col("units"))) / _FLAT_DAYS
     return (
         history.groupBy("category")
-        .agg(recent.alias("recent"))
+        .agg(recent.alias("recent"), flat.alias("flat"))
         .withColumn("age", F.expr(f"explode(sequence({1 - days}, 0))"))
         .join(daily, ["category", "age"], "left")
         .select(
             "category",
             F.date_sub(F.lit(start), "age").alias("forecast_date"),
             F.coalesce("units", F.lit(0)).alias("actual_units"),
-            F.greatest(share * day_total, F.lit(0.0)).alias("predicted_units"),
+            F.greatest(F.coalesce(fitted, "flat"), F.lit(0.0)).alias("predicted_units"),
         )
     )
 

@@ -1,5 +1,6 @@
 """Kinds of order by size, value and time of day, found with k-means."""
 
+import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,6 +11,8 @@ from tillflow.functions import measures
 from tillflow.functions.clock import second_of_day
 from tillflow.sources.lake import Lake, SnapshotTable
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("ln(units)", "ln(revenue)", "double(second_of_day)")
 
 # Starting means are chosen on a histogram with cells a quarter of a standard deviation wide that
@@ -128,5 +131,6 @@ def fit_segments(shapes: DataFrame, k: int = 4) -> Segments:
         before = model.means
         model = replace(model, means=[moved.get(n, before[n]) for n in range(k)])
         if np.allclose(model.means, before, rtol=0, atol=_SETTLED):
-            break
+            return model
+    log.warning("the means of the segments had not settled after %d passes", _MAX_PASSES)
     return model
