@@ -10,10 +10,12 @@ from tillflow.functions import clock, dates, measures
 from tillflow.functions.products import base_code
 from tillflow.operators.reshape import stack_columns
 from tillflow.reports.totals import block_totals, merged_blocks, order_blocks, sales_totals
+from tillflow.workspace import materialize
 
 
-def _revenue_share(lines: DataFrame) -> Column:
-    return measures.ratio("revenue", lines.agg(measures.revenue()).scalar())
+def _revenue_share(totals: DataFrame) -> Column:
+    """A row's share of the revenue of stored totals, which spare a second scan of the lines."""
+    return measures.ratio("revenue", totals.agg(measures.revenue("revenue")).scalar())
 
 
 def by_time(lines: DataFrame) -> DataFrame:
@@ -42,6 +44,7 @@ def by_product(lines: DataFrame) -> DataFrame:
     cells = lines.groupBy("pizza_name_id", "pizza_size", "pizza_category").agg(
         measures.units(), measures.revenue()
     )
+    cells = materialize(cells)
     attributes = {
         "recipe": base_code("pizza_name_id"),
         "size": F.col("pizza_size"),
@@ -51,14 +54,14 @@ def by_product(lines: DataFrame) -> DataFrame:
         cells.select(stack_columns("attribute", "attribute_value", attributes), "units", "revenue")
         .groupBy("attribute", "attribute_value")
         .agg(measures.units("units"), measures.revenue("revenue"))
-        .withColumn("revenue_share", _revenue_share(lines))
+        .withColumn("revenue_share", _revenue_share(cells))
     )
 
 
 def by_channel(lines: DataFrame) -> DataFrame:
     """Orders, units, revenue and share of all revenue per channel."""
-    totals = sales_totals(lines, "channel").drop("line_count")
-    return totals.withColumn("revenue_share", _revenue_share(lines))
+    totals = materialize(sales_totals(lines, "channel").drop("line_count"))
+    return totals.withColumn("revenue_share", _revenue_share(totals))
 
 
 def headline(lines: DataFrame) -> DataFrame:

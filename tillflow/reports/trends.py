@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import clock, measures
 from tillflow.functions.dates import month_start
-from tillflow.reports.totals import sales_totals
+from tillflow.reports.totals import block_totals, merged_blocks, order_blocks
 from tillflow.schemas import MONEY
+from tillflow.workspace import materialize
 
 
 def daily_kpis(lines: DataFrame) -> DataFrame:
@@ -23,14 +24,19 @@ def daily_kpis(lines: DataFrame) -> DataFrame:
         .agg(measures.leader("pizza_name_id", "units").alias("top_product"))
     )
     hour = clock.hour_of_day("order_time")
-    ordered = dated.where("order_id IS NOT NULL").withColumn("hour", hour)
+    blocks = materialize(order_blocks(dated.withColumn("hour", hour), "order_date", "hour"))
     peaks = (
-        sales_totals(ordered, "order_date", "hour")
+        blocks.where("order_block IS NOT NULL")
+        .groupBy("order_date", "hour")
+        .agg(*block_totals())
         .groupBy("order_date")
         .agg(measures.leader("hour", "order_count").alias("peak_hour"))
     )
     return (
-        sales_totals(dated, "order_date")
+        blocks.groupBy("order_date", "order_block")
+        .agg(*merged_blocks())
+        .groupBy("order_date")
+        .agg(*block_totals())
         .drop("line_count")
         .withColumn("avg_order_value", measures.ratio("revenue", "order_count"))
         .join(best_sellers, "order_date")
