@@ -1,6 +1,5 @@
 """The message format: one UTF-8 JSON object per order line, in a binary ``payload`` column."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,10 @@ _STRICT_JSON = {
 }
 _END = "_end_of_payload"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_FRACTIONAL_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+# All that lies between the last number and the next, with strings skipped whole; then that number.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
 def encode(records: DataFrame) -> DataFrame:
@@ -29,35 +31,38 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def _marked(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, the payload and a ``_mark`` that it cannot hold: its own digest."""
+    return messages.select(*dict.fromkeys([*keep, "payload"]), F.md5("payload").alias("_mark"))
+
+
 def _parse_object(
-    messages: DataFrame, text: Column, object_type: str, keep: Sequence[str]
+    marked: DataFrame, text: Column, object_type: str, keep: Sequence[str]
 ) -> DataFrame:
     """The ``keep`` columns and ``parsed``, which is null unless the text is exactly one object.
 
     ``from_json`` ignores whatever follows the first value, and reads on past a broken string. The
     text is therefore parsed as the first element of an array, and counts only if the second
-    element, an end marker, is reached without any error on the way.
+    element, which holds the mark, is reached without any error on the way.
     """
-    enclosed = F.concat(F.lit('{"elements":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    ending = F.concat(F.lit(f',{{"{_END}":"'), "_mark", F.lit('"}]}'))
+    enclosed = F.concat(F.lit('{"elements":['), text, ending)
     envelope = F.from_json(enclosed, f"elements array<{object_type}>, error string", _STRICT_JSON)
     only_object = F.expr(f"""
         CASE WHEN envelope.error IS NULL AND size(envelope.elements) = 2
-              AND get(envelope.elements, 1)['{_END}'] IS NOT NULL
+              AND get(envelope.elements, 1)['{_END}'] = _mark
         THEN get(envelope.elements, 0) END""")
     # Filters cannot be pushed through a generator, where each would parse the payload once more.
-    parsed = F.explode_outer(F.array(only_object))
-    return messages.select(*keep, envelope.alias("envelope")).select(*keep, parsed.alias("parsed"))
+    parsed = F.explode_outer(F.array(only_object)).alias("parsed")
+    return marked.select(*keep, "_mark", envelope.alias("envelope")).select(*keep, "_mark", parsed)
 
 
-def _quote_fractions(text: Column, fields: Sequence[str]) -> Column:
-    """Turn the fields' fractional numbers into strings.
-
-    Spark would pass them through a double, so that ``5000000001.0`` came out as ``5.000000001E9``.
-    The pattern looks back for the name last, which is twice as fast as searching for it.
-    """
-    name = "|".join(map(re.escape, fields))
-    pattern = rf':(?=\s*+({_FRACTIONAL_NUMBER}))(?<="(?:{name})"\s{{0,16}}:)\s*+\1'
-    return F.regexp_replace(text, pattern, ':"$1"')
+def _with_plain_numbers(field: str) -> str:
+    """SQL for a parsed member whose marked strings are the numbers again that they were."""
+    value = f"parsed.`{field}`"
+    return f"""CASE WHEN startswith({value}, _mark) THEN substr({value}, length(_mark) + 1)
+        WHEN contains({value}, _mark) THEN regexp_replace({value}, '"' || _mark || '([^"]*)"', '$1')
+        ELSE {value} END AS `{field}`"""
 
 
 def decode(
@@ -65,14 +70,18 @@ def decode(
 ) -> DataFrame:
     """Per message: the ``keep`` columns, ``is_object`` and the named top-level members as text.
 
-    Strings are unescaped and other values keep their JSON text. Members that are absent or null
-    give null, as do all members of a payload that is not one complete JSON object.
+    Strings are unescaped and numbers of any length keep their text. So do those inside arrays and
+    objects, which are given as compact JSON. Members that are absent or null give null, as do all
+    members of a payload that is not one complete JSON object, or that nests about a thousand levels
+    deep, where Spark's parser gives up.
     """
-    text = _quote_fractions(payload_text(), fields)
+    # Spark would pass numbers through a double and refuse long ones, so they travel as strings.
+    as_marked_string = F.concat(F.lit('$1"'), "_mark", F.lit('$2"'))
+    text = F.regexp_replace(payload_text(), F.lit(_NEXT_NUMBER), as_marked_string)
     members = ddl(dict.fromkeys([*fields, _END], "string"))
-    parsed = _parse_object(messages, text, f"struct<{members}>", keep)
-    is_object = F.col("parsed").isNotNull().alias("is_object")
-    return parsed.select(*keep, is_object, "parsed.*").drop(_END)
+    parsed = _parse_object(_marked(messages, keep), text, f"struct<{members}>", keep)
+    restored = (F.expr(_with_plain_numbers(field)) for field in fields)
+    return parsed.select(*keep, F.col("parsed").isNotNull().alias("is_object"), *restored)
 
 
 def member_types(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +90,9 @@ def member_types(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     If an object repeats a name, its last value counts.
     """
     # Every string gets an "s" in front, so that the first character of a value tells its type.
-    tagged = F.regexp_replace(payload_text(), _STRING, '"s$1"')
-    objects = _parse_object(messages, tagged, "map<string,string>", keep)
+    short_numbers = F.regexp_replace(payload_text(), _NEXT_NUMBER, "$1 0")
+    tagged = F.regexp_replace(short_numbers, _STRING, '"s$1"')
+    objects = _parse_object(_marked(messages, keep), tagged, "map<string,string>", keep)
     members = objects.select(
         *keep,
         F.reverse(F.map_keys("parsed")).alias("names"),
