@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.support import settings
+from tests.support import Inbox, settings
 from tillflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tillflow.sources.lake import Lake
 
@@ -46,6 +46,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data sets."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -86,6 +89,11 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast."""

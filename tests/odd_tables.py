@@ -20,7 +20,7 @@ _TIME = pa.timestamp("us")
 _UNIT_PRICE = pa.decimal128(8, 2)
 _TOTAL_PRICE = pa.decimal128(10, 2)
 
-# "plumless" and "buckeroo" have the same CRC-32.
+# "plumless" and "buckeroo" have the same CRC-32, as have "codding" and "gnu".
 PRODUCTS = [
     *["garden_m"] * 4,
     *["garden_xl", "garden_xxl", "garden", "GARDEN_M", "garden_m ", "garden_m\n", "double_l_s"],
@@ -178,6 +178,15 @@ TABLES = {
     "topic_messages": _topic_messages(),
     "bronze_lines": _drawn(4, 500, {**_texts(_RAW_VALUES), "ingest_time": (_TIME, INGEST_TIMES)}),
     "order_lines": _drawn(5, 500, _TYPED_VALUES),
+    "launch_lines": _drawn(
+        10,
+        12,
+        {
+            **_TYPED_VALUES,
+            **_texts({"pizza_name_id": ["codding", "gnu", "plumless", "garden_m", "fig_s", None]}),
+            "ingest_time": (_TIME, [datetime(2025, 7, 30, 23, 59, 59), datetime(2025, 7, 31)]),
+        },
+    ),
     "stored_dim_date": _drawn(
         6,
         30,

@@ -65,6 +65,13 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows):
+    """How many rows the files of a DataFrame without joins give out before it filters them."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -8,6 +8,7 @@ from tillflow.jobs.inputs import JOB_LAKE_SETTING
 from tillflow.jobs.registry import JOBS
 from tillflow.plans.loading import loaded_star
 from tillflow.schemas import LINE_FIELDS
+from tillflow.sources.topics import FolderTopic
 from tillflow.sources.warehouse import LakeWarehouse
 from tillflow.streaming.monitor import Monitor
 
@@ -26,8 +27,10 @@ def test_stages_run_one_by_one_or_all_at_once(lake, tmp_path):
     for command in (["bronze"], ["silver"], ["gold", "dim_date"], ["gold"], ["warehouse"]):
         main([*command, "--lake", lake.root])
     main(["publish", export(tmp_path / "tuesday.csv", 2, 3), "--lake", lake.root])
+    main(["publish", str(tmp_path / "monday.csv"), "--lake", lake.root])
     main(["all", "--lake", lake.root, "--monitor"])
 
+    assert FolderTopic(lake).read().count() == 5
     facts = loaded_star(LakeWarehouse(lake)).fact_order_item
     assert rows_of(facts.select("date_id", "time_id", "pizza_sk", "total_price")) == [
         (date_id, 1120, 4161073592, 25) for date_id in (20210301, 20210302, 20210303)

@@ -10,11 +10,13 @@ from datetime import datetime
 
 from tests.odd_tables import BROKEN_CSV_LINES, BROKEN_PAYLOADS, TABLES
 from tests.support import frame, plan_of, rows_of
-from tillflow.plans.bronze import bronze_rows, publish_export
+from tillflow.jobs.inputs import source
+from tillflow.plans.bronze import bronze_rows
 from tillflow.schemas import LINE_FIELDS, RAW_LINE, ddl
 from tillflow.sources.exports import parse_export, read_export_lines
 from tillflow.sources.messages import decode, encode, member_types
 from tillflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from tillflow.streaming.publishing import publish_export
 
 
 def awkward_records(count):
@@ -56,9 +58,10 @@ def test_random_lines_are_read_as_the_standard_library_reads_them(spark):
     assert Counter(rows_of(export.records)) == expected
 
 
-def test_every_export_line_is_published_set_aside_or_skipped(spark, lake):
-    lines, topic = spark.createDataFrame(TABLES["export_lines"]), FolderTopic(lake)
-    set_aside = publish_export(lines, topic, lake).read()
+def test_every_export_line_is_published_set_aside_or_skipped_once(spark, lake, odd_dir):
+    exports, topic = source(spark, odd_dir, "export_lines"), FolderTopic(lake)
+    publish_export(exports.stream(), topic, lake)
+    lines, set_aside = exports.read(), publish_export(exports.stream(), topic, lake).read()
 
     assert sorted(row.line_text for row in set_aside.collect()) == sorted(BROKEN_CSV_LINES)
     assert parse_export(lines).skipped.count() == 3
@@ -103,8 +106,22 @@ def test_damaged_payloads_are_read_as_the_standard_library_reads_them(spark):
 
 def test_json_numbers_keep_their_text(spark):
     numbers = ["-0.50", "0.00001", "12.5", "13.0", "1e2", "5000000001.0", "7", "9" * 30]
-    messages = payloads(spark, *(f'{{"order_id" : {it}}}'.encode() for it in numbers))
+    numbers = ["-0", *numbers, "9" * 1200]
+    texts = (f'{{"other": 0.{"1" * 1200}, "order\\u005fid"{" " * 99}: {it}}}' for it in numbers)
+    messages = payloads(spark, *map(str.encode, texts))
     assert rows_of(decode(messages, ["order_id"])) == [(True, number) for number in numbers]
+    assert member_types(messages).where("json_type = 'number'").count() == 2 * len(numbers)
+
+
+def test_nested_values_keep_their_numbers_and_strings(spark):
+    values = ["[12.50,5000000001.0]", '{"quantity":1.5,"b":["1.5","$1\\"2,",-0,null]}']
+    messages = payloads(spark, *(f'{{"pizza_name": {it}}}'.encode() for it in values))
+    assert rows_of(decode(messages).select("pizza_name")) == list(zip(values))
+
+
+def test_a_payload_cannot_forge_its_own_end(spark):
+    forged = b'{"order_id":"1"},{"_end_of_payload":""}]} junk'
+    assert rows_of(decode(payloads(spark, forged, b"{1:2}"), ["order_id"])) == [(False, None)] * 2
 
 
 def test_the_last_value_of_a_repeated_member_counts(spark):

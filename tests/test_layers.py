@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import TABLES, table_of
-from tests.support import Inbox, assert_matches, rows_of, run_sql, stop_after_commit
+from tests.support import assert_matches, rows_of, run_sql, stop_after_commit
 from tillflow.functions.products import wide_surrogate_key
 from tillflow.jobs import layers_sql, warehouse_sql
 from tillflow.operators.dedup import drop_stream_repeats
@@ -23,11 +23,6 @@ from tillflow.streaming import layers
 from tillflow.streaming.runner import TableFailed, finish, start_append
 
 
-@pytest.fixture
-def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path / "inbox")
-
-
 def before_and_after(table, column, moment):
     return [table.filter(pc.field(column) < moment), table.filter(pc.field(column) >= moment)]
 
@@ -132,7 +127,7 @@ def test_the_flow_gives_the_same_warehouse_after_stops_at_every_stage(
 def test_a_failed_table_is_named_and_stops_the_run(lake, inbox, monkeypatch):
     inbox.deliver(TABLES["bronze_lines"])
     clean = silver.clean
-    monkeypatch.setattr(silver, "clean", lambda batch: clean(always_failing(batch)))
+    monkeypatch.setattr(silver, "clean", lambda batch, **rules: clean(always_failing(batch)))
     with pytest.raises(TableFailed, match="silver/silver_pizza_cleaned"):
         layers.run_silver(lake, bronze=inbox.source)
     assert os.listdir(f"{lake.root}/checkpoints/silver") == [layers.CLEANED]

@@ -1,12 +1,17 @@
 """The log of stream runs and its alerts."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows_of
 from tillflow.jobs.live import stream_health_monitor
 from tillflow.sources.lake import AppendTable
+from tillflow.sources.progress import Progress
 from tillflow.streaming.monitor import Monitor
-from tillflow.streaming.runner import Hop, TableFailed
+from tillflow.streaming.runner import Hop, TableFailed, finish, start_append
 
 
 @pytest.fixture
@@ -28,13 +33,36 @@ def test_a_failure_is_logged_with_its_backlog_and_passed_on(spark, lake, tables)
     assert log_of(monitor) == [(1, 0, 6, 0, "failed"), (2, 6, 0, 3, None)]
 
 
-def test_idle_runs_in_a_row_are_a_stall(spark, lake, tables):
-    monitor, hop = Monitor(lake, stall_after=2), Hop(*tables, lambda stream: stream)
-    for arrivals in (1, 0, 0, 2):
-        if arrivals:
-            tables[0].append(spark.range(arrivals))
-        monitor.drain(hop)
-    assert [alert for *_, alert in log_of(monitor)] == [None, None, "stalled", None]
+def test_idle_runs_are_a_stall_only_while_rows_wait(spark, lake, tables):
+    # A stand-in for a stuck source: rows arrive in one table while the stream watches another.
+    unwatched = AppendTable(lake, "test", "unwatched", {"id": "bigint"})
+    stuck = SimpleNamespace(stream=tables[0].stream, unread=unwatched.unread)
+    monitor = Monitor(lake, stall_after=2)
+    for arrives_in in (None, None, unwatched, None, tables[0]):
+        if arrives_in:
+            arrives_in.append(spark.range(1))
+        monitor.drain(Hop(stuck, tables[1], lambda stream: stream))
+    assert [alert for *_, alert in log_of(monitor)] == [None, None, None, "stalled", None]
+
+
+def test_a_source_with_retention_is_counted_by_what_was_read(lake, inbox, tables):
+    monitor = Monitor(lake)
+    for run_no in range(3):
+        delivered = inbox.deliver(pa.table({"id": range(10)}))
+        monitor.drain(Hop(inbox.source, tables[1], lambda stream: stream))
+        pq.write_table(pa.table({"id": range(10)}).slice(0, 0), delivered)
+        assert log_of(monitor)[-1] == (run_no + 1, 10, 0, 0, None)
+
+
+def test_a_run_of_more_batches_than_spark_remembers_is_counted_whole(spark, tables):
+    tables[0].append(spark.range(105, numPartitions=105))
+    one_by_one = spark.readStream.load(
+        f"{tables[0].path}/commit-*", schema="id long", maxFilesPerTrigger=1
+    )
+    (report,) = finish(start_append(one_by_one, tables[1]))
+    assert report.rows_read == 105
+    assert tables[0].unread(Progress(spark, tables[1].checkpoint)).count() == 0
+    assert Progress(spark, tables[1].checkpoint).offsets() == '{"logOffset":104}'
 
 
 def test_rows_that_arrive_during_a_run_are_backlog(spark, lake, tables):

@@ -2,15 +2,17 @@
 
 import uuid
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from tests.odd_tables import TABLES, table_of, write
 from tests.support import assert_matches, frame, rows_of, run_sql, settings
 from tillflow.jobs import warehouse as jobs
 from tillflow.jobs import warehouse_sql
-from tillflow.jobs.inputs import read, stored_star
+from tillflow.jobs.inputs import JOB_LAKE_SETTING, read, stored_star
 from tillflow.plans import gold, loading
 from tillflow.sources.lake import SnapshotTable
 from tillflow.sources.warehouse import SETTINGS_PREFIX, JdbcWarehouse, LakeWarehouse, TableSpec
@@ -54,8 +56,7 @@ def test_an_interrupted_load_is_completed_without_doubling(spark, odd_dir, lake,
 
 
 def test_rejected_rows_are_kept_with_their_reason(spark, odd_dir, lake):
-    star = stored_star(spark, odd_dir)
-    loading.screen(star, lake, loading.tables_shaped_like(star))
+    loading.screen(loading.with_clock_parts(stored_star(spark, odd_dir)), lake)
 
     def reasons(name):
         table = SnapshotTable(lake, "rejected", name, {"reject_reason": "string"})
@@ -63,7 +64,24 @@ def test_rejected_rows_are_kept_with_their_reason(spark, odd_dir, lake):
 
     in_dimensions = reasons("dim_date") | reasons("dim_time") | reasons("dim_pizza")
     assert in_dimensions == {"null_key", "conflicting_key", "null_pizza_name_id"}
-    assert reasons("fact_order_item") == {"unknown_date_id", "unknown_time_id", "unknown_pizza_sk"}
+    unknown = {"unknown_date_id", "unknown_time_id", "unknown_pizza_sk"}
+    assert reasons("fact_order_item") == {"does_not_fit", *unknown}
+
+
+def test_a_stored_star_takes_the_declared_schema(spark, lake, tmp_path):
+    minutes = [
+        {"time_id": 905, "order_time": datetime(2022, 1, 1, 9, 5)},
+        {"time_id": 2**31},
+        {"time_id": 1},
+    ]
+    data_dir = write(tmp_path, {**TABLES, "stored_dim_time": table_of("stored_dim_time", *minutes)})
+    with settings(spark, {JOB_LAKE_SETTING: lake.root}):
+        result = jobs.warehouse_load(spark, data_dir)
+    assert_matches(result, run_sql(data_dir, warehouse_sql.WAREHOUSE_LOAD))
+    loaded = loading.loaded_star(LakeWarehouse(lake)).dim_time
+    assert rows_of(loaded.select("time_id", "hour", "minute")) == [(1, None, None), (905, 9, 5)]
+    rejected = SnapshotTable(lake, "rejected", "dim_time", {"reject_reason": "string"})
+    assert rows_of(rejected.read()) == [("does_not_fit",)]
 
 
 @pytest.mark.parametrize(

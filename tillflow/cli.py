@@ -5,16 +5,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tillflow.functions.dates import DATE_FORMS
 from tillflow.jobs.inputs import JOB_LAKE_SETTING
 from tillflow.jobs.registry import JOBS
-from tillflow.plans.bronze import publish_export
 from tillflow.plans.loading import STAR_TABLES
-from tillflow.sources.exports import read_export_lines
+from tillflow.sources.exports import stream_export_lines
 from tillflow.sources.lake import Lake
+from tillflow.sources.plain import configured_bucket
 from tillflow.sources.topics import SALES_TOPIC, FolderTopic, KafkaTopic
 from tillflow.sources.warehouse import open_warehouse
 from tillflow.streaming import layers
 from tillflow.streaming.monitor import Monitor
+from tillflow.streaming.publishing import publish_export
 from tillflow.streaming.runner import drain
 
 
@@ -25,7 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     def stage(name: str, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("--lake", required=True, help="root folder of the lake")
-        command.add_argument("--format", default="parquet", choices=["parquet", "orc"])
+        command.add_argument("--format", default="parquet", help="any installed table format")
+        command.add_argument("--work", help="folder for the ledger and logs; default: the lake")
         command.add_argument("--kafka", help="bootstrap servers; default: a folder in the lake")
         command.add_argument("--topic", default=SALES_TOPIC)
         command.add_argument("--monitor", action="store_true", help="log each stream's health")
@@ -36,6 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     for layer, tables in (("silver", layers.SILVER_TABLES), ("gold", layers.GOLD_TABLES)):
         command = stage(layer, f"update the named {layer} tables, or all of them")
         command.add_argument("tables", nargs="*", choices=list(tables))
+    rebuild = stage(
+        "reprocess", "replace silver and gold by replaying bronze with other date forms"
+    )
+    rebuild.add_argument("date_forms", nargs="+", choices=list(DATE_FORMS))
     stage("warehouse", "load what the warehouse lacks of the gold tables")
     stage("all", "run bronze, silver and gold, then load the warehouse")
 
@@ -49,26 +56,30 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    configured_bucket(spark)
     lake = Lake(spark, args.lake, args.format)
+    work = Lake(spark, args.work) if args.work else lake
     if args.kafka:
         topic = KafkaTopic(spark, args.kafka, args.topic)
     else:
         topic = FolderTopic(lake, args.topic)
-    run = Monitor(lake).drain if args.monitor else drain
+    run = Monitor(work).drain if args.monitor else drain
     reports = []
     match args.command:
         case "publish":
-            publish_export(read_export_lines(spark, args.exports), topic, lake)
+            publish_export(stream_export_lines(spark, args.exports), topic, lake)
         case "bronze":
             reports = layers.run_bronze(lake, topic, run=run)
         case "silver":
             reports = layers.run_silver(lake, *args.tables, run=run)
         case "gold":
             reports = layers.run_gold(lake, *args.tables, run=run)
+        case "reprocess":
+            layers.reprocess(lake, args.date_forms, run)
         case "warehouse":
-            layers.load_warehouse(lake, open_warehouse(lake, STAR_TABLES))
+            layers.load_warehouse(lake, open_warehouse(work, STAR_TABLES), work)
         case "all":
-            reports = layers.run_all(lake, topic, open_warehouse(lake, STAR_TABLES), run)
+            reports = layers.run_all(lake, topic, open_warehouse(work, STAR_TABLES), run, work)
     for report in reports:
         print(f"{report.table.layer}/{report.table.name}: up to date after {report.seconds:.1f} s")
 

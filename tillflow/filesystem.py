@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The file systems on which renaming a folder is one step. Object stores copy file by file.
+ATOMIC_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs")
+
 
 class Folder:
     """A path on the file system that its scheme selects, with the session's Hadoop settings."""
@@ -19,6 +22,10 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._fs.isFile(self._self)
 
+    def renames_atomically(self) -> bool:
+        """Whether a renamed folder is known to appear whole or not at all."""
+        return self._fs.getUri().getScheme() in ATOMIC_SCHEMES
+
     def create(self) -> None:
         """Create the folder and its parents unless they exist."""
         self._fs.mkdirs(self._self)

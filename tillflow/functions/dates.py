@@ -1,7 +1,8 @@
 """Dates as the tills write them, and calendar attributes."""
 
 import datetime
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tillflow.functions import ColumnOrName, as_column
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # Two numbers of one or two digits and a four-digit year. The calendar has no year 0.
-_NUMERIC_DATE = r"\A([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]((?!0000)[0-9]{4})\z"
+_NUMERIC_DATE = r"\A([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4})\z"
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def with_dashes(text: ColumnOrName) -> Column:
@@ -21,11 +23,28 @@ def with_dashes(text: ColumnOrName) -> Column:
 
 def parse_date(text: ColumnOrName, day_first: bool = True) -> Column:
     """A date such as ``5/3/2021``, ``05-03-2021`` or ``5.3.2021``; null for any other text."""
-    text = as_column(text)
+    text = with_dashes(text)
     year_first = F.regexp_replace(text, _NUMERIC_DATE, "$3-$2-$1" if day_first else "$3-$1-$2")
     return F.when(text.rlike(_NUMERIC_DATE), year_first.try_cast("date"))
 
 
+def parse_iso_date(text: ColumnOrName) -> Column:
+    """A date written exactly as ``yyyy-MM-dd``; null for any other text."""
+    return F.when(as_column(text).rlike(_ISO_DATE), as_column(text).try_cast("date"))
+
+
+DATE_FORMS = {
+    "day_first": parse_date,
+    "month_first": partial(parse_date, day_first=False),
+    "iso": parse_iso_date,
+}
+
+
+def parse_any_date(text: ColumnOrName, forms: Sequence[str]) -> Column:
+    """The date under the first of some ``DATE_FORMS`` that gives one."""
+    return F.coalesce(*(DATE_FORMS[form](text) for form in forms))
+
+
 def iso_text(date: ColumnOrName) -> Column:
     """The date as ``yyyy-MM-dd``."""
     return as_column(date).cast("string")

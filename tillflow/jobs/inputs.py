@@ -12,6 +12,7 @@ from tillflow.workspace import new_folder
 log = logging.getLogger(__name__)
 
 JOB_LAKE_SETTING = "spark.tillflow.jobLake"
+JOB_FORMAT_SETTING = "spark.tillflow.jobFormat"
 
 # The tables of an older gold snapshot, in the order of a Star.
 STORED_STAR = ("stored_dim_date", "stored_dim_time", "stored_dim_pizza", "stored_fact")
@@ -33,10 +34,13 @@ def stored_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def job_lake(spark: SparkSession) -> Lake:
-    """The lake named by ``spark.tillflow.jobLake``, or else a new one in the shared folder."""
+    """The lake named by ``spark.tillflow.jobLake``, or else a new one in the shared folder.
+
+    Its tables have the format in ``spark.tillflow.jobFormat``, by default Parquet.
+    """
     root = spark.conf.get(JOB_LAKE_SETTING, None) or new_folder(spark, "lakes")
     log.info("storing tables under %s", root)
-    return Lake(spark, root)
+    return Lake(spark, root, spark.conf.get(JOB_FORMAT_SETTING, "parquet"))
 
 
 def stored(rows: DataFrame, layer: str, name: str) -> DataFrame:

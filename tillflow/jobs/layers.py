@@ -17,6 +17,7 @@ from tillflow.sources.messages import decode, encode
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import layers
 from tillflow.streaming.deliveries import clean_month_by_month
+from tillflow.streaming.publishing import publish_export
 from tillflow.workspace import materialize
 
 
@@ -24,7 +25,7 @@ def csv_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each well-formed export line as a JSON message and read the messages back."""
     lake = job_lake(spark)
     topic = FolderTopic(lake)
-    bronze.publish_export(read(spark, data_dir, "export_lines"), topic, lake)
+    publish_export(source(spark, data_dir, "export_lines").stream(), topic, lake)
     return decode(topic.read()).drop("is_object")
 
 
@@ -118,14 +119,15 @@ def fact_exact_second(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_month_backfill(
     spark: SparkSession, data_dir: str, stored_before: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Store the facts ingested before a day, backfill the rest, and compare each month."""
+    """Store the facts ingested before a day, once; backfill the rest, and compare each month."""
     lines = read(spark, data_dir, "order_lines")
     is_early = F.col("ingest_time") < midnight(F.lit(stored_before))
     month = month_start("order_date").alias("order_month")
     table = backfill.monthly_fact_table(job_lake(spark))
 
-    backfill.store_months(table, lines.where(is_early))
-    before = table.read().groupBy(month).count()
+    if not table.commits():
+        backfill.store_months(table, lines.where(is_early))
+    before = table.read(before=1).groupBy(month).count()
     rewritten = backfill.backfill(table, lines.where(~is_early), lines)
     after = table.read().groupBy(month).agg(measures.line_count(), measures.revenue())
     return after.join(before, "order_month", "left").select(

@@ -13,15 +13,18 @@ from tillflow.jobs import (
     live,
     marts,
     steps,
+    storage,
     transport,
     warehouse,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (layers, warehouse, storage, audits, dashboard, marts, live, learning, transport, steps)
+
 JOBS: dict[str, Job] = {
     name: function
-    for module in (layers, warehouse, audits, dashboard, marts, live, learning, transport, steps)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

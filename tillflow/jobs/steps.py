@@ -238,7 +238,8 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that today's facts use and the stored minute dimension lacks."""
     facts = gold.fact(read(spark, data_dir, "order_lines"))
     minutes = read(spark, data_dir, "stored_dim_time")
-    return constraints.orphan_keys(facts, minutes, "time_id", F.count("*").alias("fact_rows"))
+    orphans = constraints.orphan_keys(facts, {"time_id": minutes}, F.count("*").alias("fact_rows"))
+    return orphans.drop("key_column")
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:

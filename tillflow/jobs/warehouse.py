@@ -3,28 +3,31 @@
 The loads go to the database in ``spark.tillflow.warehouse.url``, or without one to lake tables.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import measures
+from tillflow.functions.dates import midnight
 from tillflow.jobs.inputs import STORED_STAR, job_lake, read, source, stored_star
 from tillflow.operators import constraints
 from tillflow.operators.reshape import stack_tables
 from tillflow.plans import loading
+from tillflow.plans.loading import DIMENSION_TABLES, FACT_TABLE
+from tillflow.quality.collisions import collision_account
 from tillflow.schemas import FACT, REQUIRED_FIELDS
-from tillflow.sources.lake import SnapshotTable
+from tillflow.sources.lake import AppendTable, SnapshotTable
 from tillflow.sources.warehouse import open_warehouse
 from tillflow.streaming import layers
 from tillflow.workspace import materialize
 
-*_DIMENSIONS, _FACT = loading.STAR_TABLES
-
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of the three stored dimensions."""
     violations = {
         name: constraints.primary_key_violations(read(spark, data_dir, name), table.primary_key)
-        for name, table in zip(STORED_STAR, _DIMENSIONS)
+        for name, table in zip(STORED_STAR, DIMENSION_TABLES)
     }
     return stack_tables("table_name", violations)
 
@@ -43,29 +46,25 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that no dimension row has, with the rows and revenue at stake."""
     *dimensions, facts = stored_star(spark, data_dir)
     at_stake = (F.count("*").alias("fact_rows"), measures.revenue())
-    orphans = {
-        key: constraints.orphan_keys(facts, dimension, key, *at_stake)
-        for key, dimension in zip(_FACT.foreign_keys, dimensions)
-    }
-    return stack_tables("key_column", orphans)
+    return constraints.orphan_keys(facts, dict(zip(FACT_TABLE.foreign_keys, dimensions)), *at_stake)
 
 
 def conform_fact_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact in the warehouse's columns and types. Rows that do not fit are set aside."""
     fitting, misfits = constraints.conform(read(spark, data_dir, "stored_fact"), FACT)
-    SnapshotTable(job_lake(spark), "rejected", _FACT.name, dict(misfits.dtypes)).replace(misfits)
+    rejected = SnapshotTable(job_lake(spark), "rejected", FACT_TABLE.name, dict(misfits.dtypes))
+    rejected.replace(misfits)
     return fitting
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen and load the stored star; per table, the rows read, rejected and loaded."""
-    star, lake = stored_star(spark, data_dir), job_lake(spark)
-    tables = loading.tables_shaped_like(star)
-    warehouse = open_warehouse(lake, tables)
-    loading.load(star, warehouse, lake, tables)
+    star, lake = loading.with_clock_parts(stored_star(spark, data_dir)), job_lake(spark)
+    warehouse = open_warehouse(lake, loading.STAR_TABLES)
+    loading.load(star[:-1], source(spark, data_dir, STORED_STAR[-1]), warehouse, lake)
 
     offered = loading.table_totals(star).selectExpr("table_name", "row_count AS source_rows")
-    loaded = loading.table_totals(loading.loaded_star(warehouse, tables))
+    loaded = loading.table_totals(loading.loaded_star(warehouse))
     return offered.join(loading.rejected_totals(lake), "table_name").join(
         loaded.toDF("table_name", "loaded_rows", "loaded_revenue"), "table_name"
     )
@@ -75,10 +74,9 @@ def warehouse_incremental_load(
     spark: SparkSession, data_dir: str, first_load_before: int = 20220701
 ) -> DataFrame:
     """Load the stored star up to a ``date_id``, then all of it twice; what each load added."""
-    snapshot, lake = stored_star(spark, data_dir), job_lake(spark)
-    tables = loading.tables_shaped_like(snapshot)
-    warehouse = open_warehouse(lake, tables)
-    whole = loading.screen(snapshot, lake, tables)
+    snapshot, lake = loading.with_clock_parts(stored_star(spark, data_dir)), job_lake(spark)
+    warehouse = open_warehouse(lake, loading.STAR_TABLES)
+    whole = loading.screen(snapshot, lake)
     is_early = F.col("date_id") < first_load_before
     early = whole._replace(
         dim_date=whole.dim_date.where(is_early),
@@ -86,11 +84,11 @@ def warehouse_incremental_load(
     )
 
     def held() -> DataFrame:
-        return materialize(loading.table_totals(loading.loaded_star(warehouse, tables)))
+        return materialize(loading.table_totals(loading.loaded_star(warehouse)))
 
     totals = {0: held()}
     for load_no, offered in enumerate([early, whole, whole], start=1):
-        loading.append_missing(offered, warehouse, tables)
+        loading.append_missing(offered, warehouse)
         totals[load_no] = held()
     previous = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("load_no"))
     return (
@@ -120,4 +118,21 @@ def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = job_lake(spark)
     warehouse = open_warehouse(lake, loading.STAR_TABLES)
     layers.run_all(lake, source(spark, data_dir, "topic_messages"), warehouse)
-    return warehouse.read(_FACT)
+    return warehouse.read(FACT_TABLE)
+
+
+def warehouse_late_key_collision(
+    spark: SparkSession, data_dir: str, second_load_before: date = date(2025, 7, 31)
+) -> DataFrame:
+    """Load the history and then a menu launch in two parts; what became of each product's facts."""
+    lake, launch = job_lake(spark), read(spark, data_dir, "launch_lines")
+    warehouse = open_warehouse(lake, loading.STAR_TABLES)
+    lines = AppendTable(lake, "inbox", "order_lines", {**dict(launch.dtypes), "load_no": "int"})
+    is_early = F.col("ingest_time") < midnight(F.lit(second_load_before))
+    deliveries = [read(spark, data_dir, "order_lines"), *map(launch.where, (is_early, ~is_early))]
+    for load_no, delivery in enumerate(deliveries, start=1):
+        lines.append(delivery.withColumn("load_no", F.lit(load_no)), load_no)
+        layers.run_gold(lake, lines=lines)
+        layers.load_warehouse(lake, warehouse)
+    withdrawn = loading.open_ledger(lake).withdrawn.read()
+    return collision_account(lines.read(), loading.loaded_star(warehouse), withdrawn)

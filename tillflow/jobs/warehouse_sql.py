@@ -48,10 +48,10 @@ WHERE coalesce(f.date_id, 0) BETWEEN -2147483648 AND 2147483647
 _LOADABLE = """
 WITH dim_date AS (
     SELECT date_id FROM (SELECT DISTINCT * FROM stored_dim_date)
-    WHERE date_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1
+    WHERE try_cast(date_id AS INT) IS NOT NULL GROUP BY 1 HAVING count(*) = 1
 ), dim_time AS (
     SELECT time_id FROM (SELECT DISTINCT * FROM stored_dim_time)
-    WHERE time_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1
+    WHERE try_cast(time_id AS INT) IS NOT NULL GROUP BY 1 HAVING count(*) = 1
 ), dim_pizza AS (
     SELECT pizza_sk FROM (SELECT DISTINCT * FROM stored_dim_pizza)
     WHERE pizza_sk IS NOT NULL GROUP BY 1 HAVING count(*) = 1 AND count(pizza_name_id) = 1
@@ -113,3 +113,27 @@ TOPIC_TO_WAREHOUSE = f"""
 WITH winners AS {sql.typed(sql.first_copies(sql.MESSAGES, arrival="msg_time"))}
 SELECT * FROM {sql.facts("winners")} WHERE pizza_sk IN {_unshared_keys("winners")}
 """
+
+WAREHOUSE_LATE_KEY_COLLISION = f"""
+WITH lines AS (
+    SELECT *, 1 AS load_no FROM order_lines
+    UNION ALL SELECT *, IF(ingest_time < '2025-07-31', 2, 3) FROM launch_lines
+), products AS (
+    SELECT pizza_name_id, pizza_sk, min(load_no) AS first_load
+    FROM lines JOIN {sql.product_keys("lines")} USING (pizza_name_id) GROUP BY 1, 2
+), rivals AS (
+    SELECT own.pizza_name_id, min(greatest(own.first_load, other.first_load)) AS conflict_load
+    FROM products AS own JOIN products AS other
+      ON own.pizza_sk = other.pizza_sk AND own.pizza_name_id <> other.pizza_name_id
+    GROUP BY 1
+), facts AS (
+    SELECT * FROM lines WHERE order_date IS NOT NULL AND {sql.VALID_TIME}
+)
+SELECT pizza_name_id, pizza_sk, first_load, conflict_load,
+       count(*) FILTER (load_no < conflict_load) AS withdrawn_facts,
+       count(*) FILTER (load_no >= conflict_load) AS refused_facts,
+       count(load_no) FILTER (conflict_load IS NULL) AS loaded_facts,
+       coalesce(sum(total_price) FILTER (conflict_load IS NULL), 0)::DECIMAL(20,2) AS loaded_revenue
+FROM products LEFT JOIN rivals USING (pizza_name_id) LEFT JOIN facts USING (pizza_name_id)
+GROUP BY 1, 2, 3, 4
+"""

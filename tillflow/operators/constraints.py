@@ -1,12 +1,13 @@
 """Relational constraints as queries that return the violations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.reshape import stack_columns, stack_tables
 from tillflow.schemas import Columns
 
 
@@ -45,14 +46,20 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("passed", F.col("null_rows") == 0)
 
 
-def orphan_keys(rows: DataFrame, dimension: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """One row per non-null ``key_value`` that the dimension lacks, with measures over its rows.
+def orphan_keys(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], *measures: Column
+) -> DataFrame:
+    """Each ``key_column`` and non-null ``key_value`` that its dimension lacks, with measures.
 
-    The rows are aggregated before the join, so a hot key reaches it as one row.
+    The rows are scanned once and aggregated before the join, so a hot key reaches it as one row.
     """
-    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*measures)
-    orphans = per_key.join(dimension.select(key).distinct(), key, "left_anti")
-    return orphans.withColumnRenamed(key, "key_value")
+    key = ["key_column", "key_value"]
+    used = rows.select(stack_columns(*key, {name: F.col(name) for name in dimensions}), "*")
+    known = {
+        name: table.select(F.col(name).alias("key_value")) for name, table in dimensions.items()
+    }
+    per_key = used.where("key_value IS NOT NULL").groupBy(*key).agg(*measures)
+    return per_key.join(stack_tables("key_column", known), key, "left_anti")
 
 
 def fits(rows: DataFrame, columns: Columns) -> Column:

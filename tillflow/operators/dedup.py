@@ -20,11 +20,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     """The smallest row of each key: by ``order_by``, then by the other columns, nulls last.
 
     This is an aggregate, not a window, so each task sends one candidate per key into the shuffle
-    however often the key repeats.
+    however often the key repeats. A stream cannot rank its rows, and passes on the first it sees.
     """
+    if rows.isStreaming:
+        return drop_stream_repeats(rows, keys)
     ranking = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys]
     if not ranking:
         return rows.distinct()
+    if len(ranking) == 1:
+        return rows.groupBy(*keys).agg(F.min(ranking[0]).alias(ranking[0])).select(*rows.columns)
     fields = ", ".join(f"`{name}` IS NULL AS `_no_{name}`, `{name}`" for name in ranking)
     winners = rows.groupBy(*keys).agg(F.expr(f"min(struct({fields})) AS _first"))
     return winners.select(*keys, "_first.*").select(*rows.columns)

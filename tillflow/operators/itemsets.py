@@ -114,8 +114,14 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, tile: int = TILE) -> Data
 
 
 def _extend(frontier: DataFrame, partners: DataFrame) -> DataFrame:
-    """Grow each set by each of its ``options``, keeping the options that pair with that one."""
-    picked = frontier.withColumn("item", F.explode("options"))
+    """Grow each set by each of its ``options``, keeping the options that pair with that one.
+
+    The sets are dealt out first, so that what grew from one giant basket is not one task's work.
+    They are few bytes, and without a stated number of tasks Spark would merge them again.
+    """
+    tasks = int(frontier.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = frontier.repartition(tasks, "items", "options")
+    picked = dealt.withColumn("item", F.explode("options"))
     return lookup(picked, partners, "item", "left").select(
         F.array_append("items", F.col("item")).alias("items"),
         F.array_intersect("partners", "options").alias("options"),
@@ -147,7 +153,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, tile: int = TILE) -> D
         .withColumn("items", F.slice("options", 1, 0))
     )
     singles = _extend(empty_sets, partners).where("size(options) > 1")
-    frontier = _extend(singles, partners)
+    frontier = _extend(singles, partners).where("size(options) > 0")
     while True:
         grown = materialize(_extend(frontier, partners))
         totals = grown.groupBy("items").agg(
@@ -159,4 +165,4 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, tile: int = TILE) -> D
         promising = level.where(F.col("with_options") >= min_baskets).select("items")
         if promising.isEmpty():
             return union_all(found)
-        frontier = lookup(grown, promising, "items", "left_semi")
+        frontier = lookup(grown.where("size(options) > 0"), promising, "items", "left_semi")

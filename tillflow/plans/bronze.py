@@ -1,23 +1,11 @@
-"""From the tills' exports to messages, and from messages to raw bronze rows."""
+"""From messages to raw bronze rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import ColumnOrName, as_column
 from tillflow.schemas import BRONZE
-from tillflow.sources.exports import parse_export
-from tillflow.sources.lake import AppendTable, Lake
-from tillflow.sources.messages import decode, encode
-from tillflow.sources.topics import Topic
-
-
-def publish_export(lines: DataFrame, topic: Topic, lake: Lake) -> AppendTable:
-    """Publish each well-formed CSV line as a message; returns the table of lines set aside."""
-    export = parse_export(lines)
-    set_aside = AppendTable(lake, "rejected", "export_lines", dict(export.set_aside.dtypes))
-    set_aside.append(export.set_aside)
-    topic.publish(encode(export.records))
-    return set_aside
+from tillflow.sources.messages import decode
 
 
 def bronze_rows(messages: DataFrame, ingest_time: ColumnOrName | None = None) -> DataFrame:

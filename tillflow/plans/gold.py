@@ -7,11 +7,12 @@ unchecked text. Dimensions never hold a null key.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import clock, dates
 from tillflow.functions.products import ProductKey, surrogate_key
+from tillflow.operators.dedup import first_per_key
 from tillflow.operators.joins import lookup
 from tillflow.plans import silver
 from tillflow.schemas import DIM_DATE, FACT
@@ -47,10 +48,10 @@ def date_dimension(lines: DataFrame) -> DataFrame:
 
 def time_dimension(lines: DataFrame) -> DataFrame:
     """One row per minute of the day that occurs, represented by its earliest time on 1970-01-01."""
-    earliest = clock.moment(F.min(clock.second_of_day("order_time")))
+    times = lines.select(clock.time_key("order_time"), clock.second_of_day("order_time"))
     return (
-        lines.groupBy(clock.time_key("order_time").alias("time_id"))
-        .agg(earliest.alias("order_time"))
+        first_per_key(times.toDF("time_id", "second"), ["time_id"])
+        .select("time_id", clock.moment(F.col("second")).alias("order_time"))
         .dropna(subset="order_time")
         .withColumns({"hour": F.hour("order_time"), "minute": F.minute("order_time")})
         .withColumn("timeslot", clock.meal_slot("hour"))
@@ -67,6 +68,12 @@ def first_seen_products(lines: DataFrame, key: ProductKey = surrogate_key) -> Da
     return product_dimension(silver.catalog(lines, seen_order=["ingest_time"]), key)
 
 
+def makes_fact() -> Column:
+    """Whether a line has a date, a valid time and a product."""
+    dated = dates.as_date("order_date").isNotNull()
+    return dated & F.col("pizza_name_id").isNotNull() & clock.is_time("order_time")
+
+
 def fact(lines: DataFrame, carry: Sequence[str] = (), key: ProductKey = surrogate_key) -> DataFrame:
     """One row per line with a date, a valid time and a product, plus the ``carry`` columns.
 
@@ -74,14 +81,13 @@ def fact(lines: DataFrame, carry: Sequence[str] = (), key: ProductKey = surrogat
     shuffle, and a line can never be lost because its dimension row is not stored yet.
     """
     date = dates.as_date("order_date")
-    complete = date.isNotNull() & F.col("pizza_name_id").isNotNull() & clock.is_time("order_time")
     keys = {
         "order_date": dates.midnight(date),
         "date_id": dates.date_key(date),
         "time_id": clock.time_key("order_time"),
         "pizza_sk": key("pizza_name_id"),
     }
-    return lines.where(complete).withColumns(keys).select(*FACT, *carry)
+    return lines.where(makes_fact()).withColumns(keys).select(*FACT, *carry)
 
 
 def with_date_key(lines: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.dedup import missing_rows
 from tillflow.plans.silver import typed_numbers
 from tillflow.schemas import CLEANED, LINE_KEY, pick
-from tillflow.sources.lake import AppendTable, Lake, PartitionedTable
+from tillflow.sources.lake import AppendTable, Lake, PartitionedTable, SnapshotTable
 
 # Of the versions of a line, the greatest in this order stands. Nulls are lowest.
 VERSION_ORDER = ("ingest_time", "quantity", "total_price")
 
+# A history is stored as runs of about this many rows, but as no fewer than this many runs.
+ROWS_PER_RUN, MIN_RUNS = 5_000_000, 32
+
 COLUMNS = {
     **pick(CLEANED, *LINE_KEY, "quantity", "total_price", "ingest_time"),
     "merge_action": "string",
@@ -45,33 +49,48 @@ def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 class LineHistory:
     """A table with one row per (``order_id``, ``pizza_id``).
 
-    Runs of ``2 ** run_bits`` consecutive order ids are dealt out to ``buckets`` partitions. New and
-    corrected lines belong to recent orders, so a merge rewrites few partitions; scattered ids cost
-    more partitions but never an unbounded number. Both parameters are fixed for the table's life.
+    Runs of consecutive order ids are dealt out to ``buckets`` partitions. The length of a run is
+    chosen from the ids when the history is stored and is fixed from then on, as ``buckets`` must
+    be. New and corrected lines belong to recent orders, so a merge rewrites few partitions;
+    scattered ids cost more partitions but never an unbounded number.
     """
 
-    def __init__(self, lake: Lake, buckets: int = 1024, run_bits: int = 24):
+    def __init__(self, lake: Lake, buckets: int = 4096):
         self.table = PartitionedTable(lake, "silver", "line_history", COLUMNS)
-        self._bucket: Column = F.pmod(F.shiftright("order_id", run_bits), F.lit(buckets))
+        self._layout = SnapshotTable(lake, "state", "line_history_layout", {"run_length": "bigint"})
+        self._buckets = buckets
 
     def store(self, lines: DataFrame) -> None:
         """Fill the empty table from typed lines, in which keys may repeat."""
         if self.table.commits():
             raise ValueError(f"{self.table.path} already holds a history")
         keyed = self._with_full_key(lines, {}, "typed_lines")
+        # Twice the distance between the quartiles is a span that stray ids do not stretch.
+        quartiles = F.percentile_approx(F.col("order_id").cast("double"), [0.25, 0.75], 100)
+        runs = F.greatest(F.count("*") / ROWS_PER_RUN, F.lit(MIN_RUNS))
+        run_length = F.greatest(F.ceil(2 * (quartiles[1] - quartiles[0]) / runs), F.lit(1))
+        self._layout.replace(keyed.agg(run_length.alias("run_length")))
         history = latest_versions(keyed).withColumn("merge_action", F.lit("kept"))
-        self.table.replace_partitions(history, self._bucket)
+        self.table.replace_partitions(history, self._bucket())
 
     def merge(self, bronze: DataFrame) -> None:
         """Upsert raw lines. Until the merge is complete, readers see the table as it was."""
+        if not self.table.commits():
+            raise ValueError(f"{self.table.path} holds no history to merge into")
         incoming = self._with_full_key(bronze, typed_numbers(), "bronze_lines")
-        touched = [row[0] for row in incoming.select(self._bucket).distinct().collect()]
-        self.table.replace_partitions(merged(self.table.read(touched), incoming), self._bucket)
+        bucket = self._bucket()
+        touched = [row[0] for row in incoming.select(bucket).distinct().collect()]
+        self.table.replace_partitions(merged(self.table.read(touched), incoming), bucket)
+
+    def _bucket(self) -> Column:
+        (run_length,) = self._layout.read().first()
+        return F.expr(f"pmod(order_id div {run_length} - int(order_id < 0), {self._buckets})")
 
     def _with_full_key(self, lines: DataFrame, typed: dict[str, Column], origin: str) -> DataFrame:
-        """The converted lines that have both ids. The others are set aside as they came."""
+        """The converted lines that have both ids. The others are set aside as they came, once."""
         order_id, pizza_id = (typed.get(name, F.col(name)) for name in LINE_KEY)
-        keyless = AppendTable(self.table.lake, "rejected", f"keyless_{origin}", dict(lines.dtypes))
-        keyless.append(lines.where(order_id.isNull() | pizza_id.isNull()))
+        table = AppendTable(self.table.lake, "rejected", f"keyless_{origin}", dict(lines.dtypes))
+        keyless = lines.where(order_id.isNull() | pizza_id.isNull())
+        table.append(missing_rows(keyless, table.read()) if table.commits() else keyless)
         versions = lines.withColumns(typed).select(*LINE_KEY, *VERSION_ORDER)
         return versions.dropna(subset=list(LINE_KEY))

@@ -1,6 +1,8 @@
 """Loading the star into the warehouse: screen out violations, then add what is missing."""
 
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,12 @@ from tillflow.functions import measures
 from tillflow.operators.constraints import conform, fits
 from tillflow.operators.dedup import differing_groups, missing_rows
 from tillflow.operators.joins import lookup
+from tillflow.operators.pruning import covering
 from tillflow.operators.reshape import stack_tables
 from tillflow.plans.gold import Star
-from tillflow.schemas import DIM_DATE, DIM_PIZZA, DIM_TIME, FACT
+from tillflow.plans.ledger import Ledger
+from tillflow.schemas import DIM_DATE, DIM_PIZZA, DIM_TIME, FACT, Columns
+from tillflow.sources.files import FileSource
 from tillflow.sources.lake import Lake, SnapshotTable
 from tillflow.sources.warehouse import TableSpec, Warehouse
 from tillflow.workspace import materialize, side_by_side
@@ -27,11 +32,13 @@ STAR_TABLES = [
         foreign_keys={"date_id": "dim_date", "time_id": "dim_time", "pizza_sk": "dim_pizza"},
     ),
 ]
+*DIMENSION_TABLES, FACT_TABLE = STAR_TABLES
 
 
-def tables_shaped_like(star: Star) -> list[TableSpec]:
-    """The usual constraints on a snapshot's own columns, for one stored under an older schema."""
-    return [replace(table, columns=dict(rows.dtypes)) for table, rows in zip(STAR_TABLES, star)]
+def with_clock_parts(star: Star) -> Star:
+    """A snapshot from before the minute dimension had ``hour`` and ``minute``, with them added."""
+    parts = {"hour": F.hour("order_time"), "minute": F.minute("order_time")}
+    return star._replace(dim_time=star.dim_time.withColumns(parts))
 
 
 def _row_faults(rows: DataFrame, table: TableSpec) -> list[Column]:
@@ -77,63 +84,116 @@ def _set_aside(checked: DataFrame, table: TableSpec, lake: Lake) -> DataFrame:
     return conform(checked.where("reject_reason IS NULL"), table.columns).accepted
 
 
-def screen(star: Star, lake: Lake, tables: list[TableSpec] = STAR_TABLES) -> Star:
-    """The part of the star that satisfies all constraints.
+def _check_dimensions(dimensions: Sequence[DataFrame]) -> list[DataFrame]:
+    def check(pair: tuple[DataFrame, TableSpec]) -> DataFrame:
+        return materialize(check_dimension(*pair))
+
+    return side_by_side(dimensions[0].sparkSession, check, zip(dimensions, DIMENSION_TABLES))
+
+
+def _loadable_dimensions(checked: Sequence[DataFrame], lake: Lake) -> dict[str, DataFrame]:
+    pairs = zip(checked, DIMENSION_TABLES)
+    loadable = side_by_side(lake.spark, lambda pair: _set_aside(*pair, lake), pairs)
+    return {table.name: rows for table, rows in zip(DIMENSION_TABLES, loadable)}
+
+
+def screen(star: Star, lake: Lake) -> Star:
+    """The part of a whole snapshot of the star that satisfies all constraints.
 
     The other rows go to ``rejected/<table>`` in the lake, with their reason.
     """
+    *dimensions, facts = star
+    loadable = _loadable_dimensions(_check_dimensions(dimensions), lake)
+    checked = materialize(check_facts(facts, FACT_TABLE, loadable))
+    return Star(*loadable.values(), _set_aside(checked, FACT_TABLE, lake))
 
-    def screen_dimension(table: TableSpec) -> DataFrame:
-        checked = check_dimension(getattr(star, table.name), table)
-        return _set_aside(materialize(checked), table, lake)
-
-    *dimension_tables, fact_table = tables
-    loadable = side_by_side(lake.spark, screen_dimension, dimension_tables)
-    dimensions = {table.name: rows for table, rows in zip(dimension_tables, loadable)}
-    facts = check_facts(star.fact_order_item, fact_table, dimensions)
-    return Star(*loadable, _set_aside(facts, fact_table, lake))
 
+def _append_dimensions(dimensions: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
+    def append(table: TableSpec) -> None:
+        held = warehouse.read(table)
+        warehouse.append(table, dimensions[table.name].join(held, table.primary_key, "left_anti"))
 
-def _missing_facts(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """The facts not yet held. Only the days that differ are compared row by row."""
-    # Screened facts use no days but those of the calendar dimension.
-    days = {day for (day,) in differing_groups(offered, held, "date_id").collect()}
-    changed = F.col("date_id").isin(sorted(days - {None}))
-    if None in days:
-        changed |= F.col("date_id").isNull()
-    return missing_rows(offered.where(changed), held.where(changed))
+    side_by_side(dimensions["dim_date"].sparkSession, append, DIMENSION_TABLES)
 
 
-def append_missing(star: Star, warehouse: Warehouse, tables: list[TableSpec] = STAR_TABLES) -> None:
-    """Append what the warehouse lacks of a screened star, dimensions before the fact.
+def append_missing(star: Star, warehouse: Warehouse) -> None:
+    """Append what the warehouse lacks of a whole screened snapshot, dimensions before the fact.
 
-    Loaded rows are never changed, so a load can be repeated or resumed at any point. A dimension
-    row is recognised by its key. Facts have none, so equal facts are told apart by their number.
+    Loaded rows are never changed, so this can be repeated or resumed at any point. A dimension row
+    is recognised by its key. Facts have none, so equal facts are told apart by their number, on the
+    days whose checksums differ. For a fact that grows by files, ``load`` reads far less.
     """
+    _append_dimensions(star._asdict(), warehouse)
+    facts, held = star.fact_order_item, warehouse.read(FACT_TABLE)
+    if not held.isEmpty():
+        changed = covering(differing_groups(facts, held, "date_id"), "date_id")
+        facts = missing_rows(facts.where(changed), held.where(changed))
+    warehouse.append(FACT_TABLE, facts)
 
-    def append(table: TableSpec) -> None:
-        rows, held = getattr(star, table.name), warehouse.read(table)
-        if table.primary_key:
-            rows = rows.join(held, table.primary_key, "left_anti")
-        elif not held.isEmpty():
-            rows = _missing_facts(rows, held)
-        warehouse.append(table, rows)
 
-    *dimension_tables, fact_table = tables
-    side_by_side(star.fact_order_item.sparkSession, append, dimension_tables)
-    append(fact_table)
+def _withdraw_conflicts(
+    checked: DataFrame, table: TableSpec, warehouse: Warehouse, ledger: Ledger
+) -> None:
+    """Take loaded keys that now have differing rows out again, their facts first."""
+    key = table.primary_key
+    conflicting = checked.where("reject_reason = 'conflicting_key'")
+    stale = warehouse.read(table).select(key).join(conflicting, key, "left_semi")
+    if not stale.isEmpty():
+        stale = materialize(stale)
+        ledger.withdraw(key, stale, FACT_TABLE.foreign_keys)
+        warehouse.delete(FACT_TABLE, key, stale)
+        warehouse.delete(table, key, stale)
+
+
+def _owed_facts(new: DataFrame, held: DataFrame, ledger: Ledger) -> DataFrame:
+    """The accepted facts that the warehouse lacks, on the days that the new ones touch.
+
+    Comparing, instead of trusting the ledger, is what lets an interrupted load double nothing.
+    """
+    earlier, withdrawn = (
+        conform(rows, FACT).accepted for rows in (ledger.accepted(), ledger.withdrawn.read())
+    )
+    if held.isEmpty():
+        return new.union(earlier.exceptAll(withdrawn))
+    touched = covering(new, "date_id")
+    return missing_rows(new.union(earlier.where(touched)), held.union(withdrawn).where(touched))
 
 
 def load(
-    star: Star, warehouse: Warehouse, lake: Lake, tables: list[TableSpec] = STAR_TABLES
+    dimensions: Sequence[DataFrame], facts: FileSource, warehouse: Warehouse, lake: Lake
 ) -> None:
-    """Screen a snapshot of the star and bring the warehouse up to date with it."""
-    append_missing(screen(star, lake, tables), warehouse, tables)
+    """Bring the warehouse up to date with three dimensions and a fact that grows by files.
+
+    Only new files and the facts rejected last time are screened, once. When a loaded key turns out
+    to be shared, it is withdrawn with its facts, so the warehouse ends up the same however the rows
+    were spread over loads. Rejected and withdrawn rows, and the ledger of loads, go to the lake.
+    """
+    ledger = open_ledger(lake, dict(facts.read().dtypes))
+    increment = facts.beyond(ledger.files())
+    checked = _check_dimensions(dimensions)
+    loadable = _loadable_dimensions(checked, lake)
+    for rows, table in zip(checked, DIMENSION_TABLES):
+        _withdraw_conflicts(rows, table, warehouse, ledger)
+
+    def screen_facts() -> DataFrame:
+        offered = increment.rows.unionByName(ledger.waiting())
+        screened = ledger.record(check_facts(offered, FACT_TABLE, loadable))
+        return _set_aside(screened.withColumn("copies", F.expr("1L")), FACT_TABLE, lake)
+
+    steps = [screen_facts, partial(_append_dimensions, loadable, warehouse)]
+    accepted, _ = side_by_side(lake.spark, call, steps)
+    warehouse.append(FACT_TABLE, _owed_facts(accepted, warehouse.read(FACT_TABLE), ledger))
+    ledger.finish(increment.files)
+
+
+def open_ledger(lake: Lake, columns: Columns = FACT) -> Ledger:
+    """The ledger of the loads of a fact with the given columns."""
+    return Ledger(lake, FACT_TABLE.name, columns)
 
 
-def loaded_star(warehouse: Warehouse, tables: list[TableSpec] = STAR_TABLES) -> Star:
+def loaded_star(warehouse: Warehouse) -> Star:
     """The star as the warehouse holds it."""
-    return Star(*map(warehouse.read, tables))
+    return Star(*map(warehouse.read, STAR_TABLES))
 
 
 def table_totals(star: Star) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import iso_text, parse_date
+from tillflow.functions.dates import iso_text, parse_any_date
 from tillflow.functions.numbers import parse_number
 from tillflow.functions.products import SIZE_SUFFIXES, base_code
 from tillflow.operators.dedup import first_per_key
@@ -27,6 +27,8 @@ COPY_ORDER = ("ingest_time", *LINE_FIELDS)
 # The same order among cleaned lines, whose raw keys all differ.
 CLEANED_ORDER = ("ingest_time", *RAW_KEY)
 
+USUAL_DATE_FORMS = ("day_first",)
+
 
 def with_order(bronze: DataFrame) -> DataFrame:
     """The rows that name an order."""
@@ -43,7 +45,7 @@ def typed_numbers(*names: str) -> dict[str, Column]:
     return {name: parse_number(name, NUMBER_TYPES[name]) for name in names or NUMBER_TYPES}
 
 
-def clean(bronze: DataFrame) -> DataFrame:
+def clean(bronze: DataFrame, date_forms: Sequence[str] = USUAL_DATE_FORMS) -> DataFrame:
     """Drop lines without an order and repeats, then type the numbers and normalise the date.
 
     Repeats are found before converting, so the ids ``1`` and ``01`` are two lines and junk ids do
@@ -52,7 +54,7 @@ def clean(bronze: DataFrame) -> DataFrame:
     converted = {
         "raw_pizza_id": F.col("pizza_id"),
         "raw_order_id": F.col("order_id"),
-        "order_date": iso_text(parse_date("order_date")),
+        "order_date": iso_text(parse_any_date("order_date", date_forms)),
         **typed_numbers(),
     }
     return first_copies(bronze).withColumns(converted).select(*CLEANED, *RAW_KEY)

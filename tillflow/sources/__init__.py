@@ -4,6 +4,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tillflow.sources.progress import Progress
+
 
 class Source(Protocol):
     """Rows that can be read whole or incrementally."""
@@ -13,3 +15,6 @@ class Source(Protocol):
 
     def stream(self) -> DataFrame:
         """The same rows, and all later ones, as a stream."""
+
+    def unread(self, progress: Progress) -> DataFrame | None:
+        """The rows that a stream has yet to finish, found without reading the others, or None."""

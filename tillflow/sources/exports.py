@@ -6,7 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.filesystem import Folder
 from tillflow.schemas import LINE_FIELDS, ddl
+from tillflow.sources.files import NO_AGE_LIMIT, lone_file_pattern
 
 # A field is quoted, with inner quotes doubled, or else runs to the next comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -24,9 +26,19 @@ class Export(NamedTuple):
     skipped: DataFrame
 
 
+def _lines(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_path", F.col("value").alias("line_text"))
+
+
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at a path, as ``line_text`` with the ``file_path`` they are in."""
-    return spark.read.text(path).select("_metadata.file_path", F.col("value").alias("line_text"))
+    return _lines(spark.read.text(path))
+
+
+def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same lines as a stream. One saved progress serves any number of files and folders."""
+    pattern = lone_file_pattern(path) if Folder(spark, path).is_file() else f"{path}/*"
+    return _lines(spark.readStream.load(pattern, "text", **NO_AGE_LIMIT))
 
 
 def parse_export(lines: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> Export:

@@ -1,18 +1,62 @@
-"""Input tables that other systems have written."""
+"""Sources that consist of files, and input tables that other systems have written."""
 
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.filesystem import Folder
+from tillflow.sources.progress import Progress
 
 # Spark's file source skips files that are a week older than the newest one it has seen.
 # A delivery that is copied in late keeps its old modification time and must still be read.
 NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 
 
+class Increment(NamedTuple):
+    """Some files of a source, and their rows."""
+
+    files: list[str]
+    rows: DataFrame
+
+
+class FileSource(ABC):
+    """A source that grows by whole files, which never change."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows that exist now."""
+
+    @abstractmethod
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the files."""
+
+    def beyond(self, known_files: Iterable[str]) -> Increment:
+        """What the source holds besides the given files. Those are not opened."""
+        whole, known = self.read(), set(map(urlsplit, known_files))
+        files = sorted(file for file in whole.inputFiles() if urlsplit(file) not in known)
+        if not known or not files:
+            return Increment(files, whole.limit(0) if known else whole)
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
+        return Increment(files, self._read_paths(paths))
+
+    def unread(self, progress: Progress) -> DataFrame | None:
+        """The rows that a stream of this source has yet to finish."""
+        return self.beyond(progress.files()).rows
+
+
+def lone_file_pattern(path: str) -> str:
+    """A pattern for one file. The streaming file source takes only folders and patterns."""
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 @dataclass(frozen=True)
-class FileTable:
+class FileTable(FileSource):
     """A file, or a folder of files, in a format that carries its schema."""
 
     spark: SparkSession
@@ -21,13 +65,13 @@ class FileTable:
 
     def read(self) -> DataFrame:
         """A snapshot of the table."""
-        return self.spark.read.load(self.path, self.format)
+        return self._read_paths([self.path])
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.load(list(paths), self.format)
 
     def stream(self) -> DataFrame:
         """The table's files as a stream, each of them once."""
-        path = self.path
-        if Folder(self.spark, path).is_file():
-            # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-            parent, slash, name = path.rpartition("/")
-            path = f"{parent}{slash}{{{name}}}"
+        is_file = Folder(self.spark, self.path).is_file()
+        path = lone_file_pattern(self.path) if is_file else self.path
         return self.spark.readStream.load(path, self.format, self.read().schema, **NO_AGE_LIMIT)

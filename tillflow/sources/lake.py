@@ -4,8 +4,8 @@ A write goes to a hidden folder, which is then renamed to ``commit-<number>``. R
 a whole write or none of it, and a streaming job that numbers its commits by micro-batch can replay
 a batch without storing it twice. Nothing is ever overwritten or deleted.
 
-Like Spark's streaming checkpoints, this needs one writer per table and a file system that renames
-atomically.
+This needs one writer per table, plain files and a file system that renames folders atomically.
+Other lakes refuse commits and hold the tables of ``sources.plain``.
 """
 
 import uuid
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillflow.filesystem import Folder
 from tillflow.schemas import Columns, ddl
-from tillflow.sources.files import NO_AGE_LIMIT
+from tillflow.sources.files import NO_AGE_LIMIT, FileSource
+from tillflow.sources.formats import is_file_format
 
 _COMMIT = "commit-"
 _PARTITION = "part"
@@ -30,11 +31,27 @@ _SINK_LOG = "_spark_metadata"
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder and the file format of the tables under it."""
+    """A root folder and the format of the tables under it.
+
+    ``object_store`` says whether renames of folders are unsafe; by default the scheme tells.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
+    object_store: bool | None = None
+
+    @cached_property
+    def holds_files(self) -> bool:
+        """Whether the format is plain files. Raises ``ValueError`` if it is not installed."""
+        return is_file_format(self.spark, self.format)
+
+    @cached_property
+    def takes_commits(self) -> bool:
+        """Whether a write can be committed by renaming its folder."""
+        if self.object_store is None:
+            return self.holds_files and Folder(self.spark, self.root).renames_atomically()
+        return self.holds_files and not self.object_store
 
 
 @dataclass(frozen=True)
@@ -81,6 +98,8 @@ class Table:
         return rows.selectExpr(*casts, *extra)
 
     def _commit(self, rows: DataFrame, number: int | None, *partition_by: str) -> None:
+        if not self.lake.takes_commits:
+            raise RuntimeError(f"{self.path} needs plain files and atomic renames of folders")
         done = self.commits()
         if number is None:
             number = done[-1] + 1 if done else 0
@@ -96,22 +115,40 @@ class Table:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
             return spark.range(0).selectExpr(*nulls).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return spark.read.load(paths, self.lake.format, ddl(self.columns), recursiveFileLookup=True)
+        return self._read_paths([f"{self.path}/{folder}" for folder in folders])
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.lake.spark.read
+        return reader.load(
+            list(paths), self.lake.format, ddl(self.columns), recursiveFileLookup=True
+        )
 
 
 def _commit_name(number: int) -> str:
     return f"{_COMMIT}{number:010d}"
 
 
-class AppendTable(Table):
+class AppendTable(Table, FileSource):
     """A table that only grows, through either ``append`` or Spark's streaming file sink."""
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add the rows as the next commit, or as commit ``number`` unless that one exists."""
+    def append(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        sort_by: str = "",
+        apart: Column | None = None,
+    ) -> None:
+        """Add the rows as the next commit, or as commit ``number`` unless that one exists.
+
+        With ``sort_by``, files are sorted by that column, so that readers of a range skip the rest.
+        Rows that are ``apart``, by default those where it is null, then get files of their own.
+        """
         if _SINK_LOG in self._folder.names():
             raise RuntimeError(f"{self.path} belongs to a stream, which would hide these rows")
-        self._commit(rows, number)
+        if not sort_by:
+            return self._commit(rows, number)
+        split = rows.withColumn(_PARTITION, F.isnull(sort_by) if apart is None else apart)
+        return self._commit(split.sortWithinPartitions(_PARTITION, sort_by), number, _PARTITION)
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
@@ -158,17 +195,17 @@ class PartitionedTable(Table):
         placed = rows.withColumns({_PARTITION: partition.cast("string"), "_salt": salt})
         self._commit(placed.hint("rebalance", _PARTITION, "_salt"), None, _PARTITION)
 
-    def _versions(self) -> list[tuple[str, str]]:
+    def _versions(self, before: int | None = None) -> list[tuple[str, str]]:
         return [
             (name.removeprefix(f"{_PARTITION}="), f"{commit}/{name}")
-            for commit in map(_commit_name, self.commits())
+            for commit in map(_commit_name, self.commits(before))
             for name in self._folder.names(commit)
             if name.startswith(f"{_PARTITION}=")
         ]
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The current rows of all partitions, or of the given ones only."""
-        current = dict(self._versions())
+    def read(self, partitions: Collection | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all partitions or the given ones, as they are or were before a commit."""
+        current = dict(self._versions(before))
         wanted = current if partitions is None else set(map(str, partitions))
         return self._load([folder for value, folder in current.items() if value in wanted])
 

@@ -1,12 +1,14 @@
 """Message topics. Both kinds take ``payload`` rows and return them with their ``msg_time``."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.lake import AppendTable, Lake
+from tillflow.sources.lake import Lake
+from tillflow.sources.plain import growing_table
+from tillflow.sources.progress import Progress
 
 SALES_TOPIC = "pizza_sales"
 
@@ -48,6 +50,11 @@ class KafkaTopic:
         records = self.spark.readStream.load(format="kafka", **self.reader_options())
         return from_kafka_records(records)
 
+    def unread(self, progress: Progress) -> DataFrame:
+        """The messages from the offsets that a stream has reached."""
+        reached = {"startingOffsets": offsets} if (offsets := progress.offsets()) else {}
+        return replace(self, options={**self.options, **reached}).read()
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows under the column names that the jobs use."""
@@ -64,19 +71,28 @@ class FolderTopic:
 
     def __init__(self, lake: Lake, name: str = SALES_TOPIC):
         columns = {"msg_time": "timestamp_ntz", "payload": "binary"}
-        self._table = AppendTable(lake, "topics", name, columns)
+        self.table = growing_table(lake, "topics", name, columns)
+
+    @staticmethod
+    def stamped(messages: DataFrame) -> DataFrame:
+        """The payloads with the current time, as the topic's table holds them."""
+        return messages.withColumn("msg_time", F.localtimestamp())
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the payloads, all or none, stamped with the current time."""
-        self._table.append(messages.withColumn("msg_time", F.localtimestamp()))
+        """Add the payloads, all or none."""
+        self.table.append(self.stamped(messages))
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        return self._table.read()
+        return self.table.read()
 
     def stream(self) -> DataFrame:
         """The messages as a stream."""
-        return self._table.stream()
+        return self.table.stream()
+
+    def unread(self, progress: Progress) -> DataFrame | None:
+        """The messages that a stream has yet to finish."""
+        return self.table.unread(progress)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -8,7 +8,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.schemas import Columns
+from tillflow.filesystem import Folder
+from tillflow.operators.joins import lookup
+from tillflow.schemas import Columns, pick
 from tillflow.sources.lake import AppendTable, Lake
 from tillflow.workspace import cached
 
@@ -30,7 +32,7 @@ class TableSpec:
 
 
 class Warehouse(Protocol):
-    """A set of relational tables that can be read and appended to."""
+    """A set of relational tables that can be read, appended to and deleted from."""
 
     def read(self, table: TableSpec) -> DataFrame:
         """The rows that the table holds."""
@@ -38,24 +40,41 @@ class Warehouse(Protocol):
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add each of the rows exactly once, or fail and add none."""
 
+    def delete(self, table: TableSpec, key: str, values: DataFrame) -> None:
+        """Remove all rows whose integer ``key`` is among those of ``values``, or fail and none."""
+
 
 @dataclass(frozen=True)
 class LakeWarehouse:
-    """Warehouse tables kept in the lake, for a star that is served from files."""
+    """Warehouse tables kept in the lake, for a star that is served from files.
+
+    Deleting rewrites no file. The deleted keys are listed beside the table and left out on reading,
+    for good.
+    """
 
     lake: Lake
 
     def _stored(self, table: TableSpec) -> AppendTable:
         return AppendTable(self.lake, "warehouse", table.name, table.columns)
 
+    def _deleted(self, table: TableSpec, key: str) -> AppendTable:
+        return AppendTable(self.lake, "warehouse", f"deleted/{table.name}/{key}", {key: "bigint"})
+
     def read(self, table: TableSpec) -> DataFrame:
         """The rows that the table holds."""
-        return self._stored(table).read()
+        rows = self._stored(table).read()
+        for key in Folder(self.lake.spark, self._deleted(table, "").path).names():
+            rows = lookup(rows, self._deleted(table, key).read(), key, "left_anti")
+        return rows.select(*table.columns)
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add the rows in one commit."""
         self._stored(table).append(rows)
 
+    def delete(self, table: TableSpec, key: str, values: DataFrame) -> None:
+        """Remove the rows with the given values of a key in one commit."""
+        self._deleted(table, key).append(values)
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
@@ -101,41 +120,57 @@ class JdbcWarehouse:
         return f"CREATE TABLE {self.schema}.{table.name} ({', '.join(clauses)})"
 
     def read(self, table: TableSpec) -> DataFrame:
-        """The rows that the table holds, fetched in parallel ranges of its first key."""
+        """The rows that the table holds, fetched in parallel by the remainder of its first key.
+
+        Ranges would be mostly empty for keys such as ``yyyyMMdd``. Filters reach the database.
+        """
+        slices = None
+        if key := table.primary_key or next(iter(table.foreign_keys), None):
+            remainder = f'ABS(MOD(COALESCE("{key}", 0), {self.connections}))'
+            slices = [f"{remainder} = {number}" for number in range(self.connections)]
+        options = {
+            **self.properties,
+            "preferTimestampNTZ": "true",
+            "fetchsize": str(self.batch_size),
+        }
         target = f"{self.schema}.{table.name}"
-        options = self._options(target, preferTimestampNTZ=True, fetchsize=self.batch_size)
-        key = table.primary_key or next(iter(table.foreign_keys), None)
-        if key:
-            low, high = self._numbers(f'SELECT MIN("{key}"), MAX("{key}") FROM {target}')
-            options.update(partitionColumn=key, lowerBound=low, upperBound=high)
-        return self.spark.read.load(format="jdbc", **options)
+        return self.spark.read.jdbc(self.url, target, predicates=slices, properties=options)
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
-        """Add each of the rows exactly once, or fail and add none.
+        """Add each of the rows exactly once, or fail and add none."""
+        names = ", ".join(f'"{name}"' for name in table.columns)
+        with self._staged(rows, table.columns) as staging:
+            target = f"{self.schema}.{table.name}"
+            self._execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}")
+
+    def delete(self, table: TableSpec, key: str, values: DataFrame) -> None:
+        """Remove the rows with the given values of a key in one statement."""
+        with self._staged(values, pick(table.columns, key)) as staging:
+            target = f"{self.schema}.{table.name}"
+            self._execute(f'DELETE FROM {target} WHERE "{key}" IN (SELECT "{key}" FROM {staging})')
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, columns: Columns) -> Iterator[str]:
+        """A table that holds each of the rows exactly once for the length of a block.
 
         Spark commits a JDBC write task by task, so a task that is lost after its commit writes its
-        rows twice. The tasks therefore fill a staging table, which one statement moves into place
-        if its row count is right. If not, the rows are staged afresh.
+        rows twice. If the row count is wrong, the rows are therefore staged afresh.
         """
-        with cached(rows.select(*table.columns)) as ordered:
+        with cached(rows.select(*columns)) as ordered:
             expected = ordered.count()
-            if not any(self._stage_and_move(table, ordered, expected) for _ in range(_ATTEMPTS)):
-                raise RuntimeError(f"could not stage exactly {expected} rows for {table.name}")
-
-    def _stage_and_move(self, table: TableSpec, rows: DataFrame, expected: int) -> bool:
-        staging = TableSpec(f"staging_{uuid.uuid4().hex}", table.columns)
-        source, target = f"{self.schema}.{staging.name}", f"{self.schema}.{table.name}"
-        self._execute(self.create_statement(staging))
-        try:
-            options = self._options(source, batchsize=self.batch_size)
-            rows.write.save(format="jdbc", mode="append", **options)
-            if self._numbers(f"SELECT COUNT(*) FROM {source}") != [expected]:
-                return False
-            names = ", ".join(f'"{name}"' for name in table.columns)
-            self._execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}")
-            return True
-        finally:
-            self._execute(f"DROP TABLE {source}")
+            for _ in range(_ATTEMPTS):
+                staging = TableSpec(f"staging_{uuid.uuid4().hex}", columns)
+                name = f"{self.schema}.{staging.name}"
+                self._execute(self.create_statement(staging))
+                try:
+                    options = self._options(name, batchsize=self.batch_size)
+                    ordered.write.save(format="jdbc", mode="append", **options)
+                    if self._count(name) == expected:
+                        yield name
+                        return
+                finally:
+                    self._execute(f"DROP TABLE {name}")
+        raise RuntimeError(f"could not stage exactly {expected} rows")
 
     def _options(self, table: str, **more: object) -> dict[str, object]:
         own = {"url": self.url, "dbtable": table, "numPartitions": self.connections}
@@ -154,12 +189,11 @@ class JdbcWarehouse:
         with self._statement() as statement:
             statement.execute(sql)
 
-    def _numbers(self, sql: str) -> list[int]:
+    def _count(self, table: str) -> int:
         with self._statement() as statement:
-            result = statement.executeQuery(sql)
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
             result.next()
-            width = result.getMetaData().getColumnCount()
-            return [result.getLong(position + 1) for position in range(width)]
+            return result.getLong(1)
 
 
 def configured_database(spark: SparkSession) -> JdbcWarehouse | None:

@@ -1,9 +1,13 @@
 """Joining a stream of facts to dimensions that are themselves still arriving."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
+from tillflow.operators.pruning import covering
 from tillflow.operators.reshape import stack_tables
 from tillflow.schemas import FACT, pick
 from tillflow.sources import Source
@@ -61,16 +65,30 @@ class LateDimensionJoin:
             pairs = rows.select(*LABELS[origin]).distinct()
             append_new_keys(self._pairs[origin], pairs, LABELS[origin], number)
         else:
-            self._facts.append(rows, number)
+            self._facts.append(rows, number, sort_by="date_id")
+
+    def _facts_with_new_pairs(self, number: int) -> DataFrame:
+        """The earlier facts with a key that gained a pair. The scan skips other ranges of keys."""
+        facts = self._facts.read_commits(earlier := self._facts.commits(before=number))
+        if not earlier:
+            return facts
+        gained = {
+            key: self._pairs[name].read_commits([number]).select(key).distinct()
+            for name, (key, _) in LABELS.items()
+        }
+        facts = facts.where(reduce(or_, (covering(keys, key) for key, keys in gained.items())))
+        for key, keys in gained.items():
+            facts = lookup(facts, keys.withColumn(f"gained_{key}", F.lit(True)), key, "left")
+        has_gained = " OR ".join(f"gained_{key}" for key in gained)
+        return facts.where(has_gained).select(*self._facts.columns)
 
     def _join(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             origins = [*LABELS, "fact"]
             side_by_side(batch.sparkSession, lambda it: self._remember(batch, it, number), origins)
 
-        joined = _old_and_new(self._facts, number, "new_fact")
-        if all(pairs.read_commits([number]).isEmpty() for pairs in self._pairs.values()):
-            joined = joined.where("new_fact")
+        old = self._facts_with_new_pairs(number).withColumn("new_fact", F.lit(False))
+        joined = old.union(self._facts.read_commits([number]).withColumn("new_fact", F.lit(True)))
         for name, (key, _) in LABELS.items():
             joined = lookup(joined, _old_and_new(self._pairs[name], number, f"new_{name}"), key)
         self.table.append(joined.where(" OR ".join(f"new_{it}" for it in origins)), number)

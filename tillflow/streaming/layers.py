@@ -1,6 +1,7 @@
 """The bronze, silver and gold layers as streams, and the whole flow from topic to warehouse."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
 from tillflow import schemas
@@ -8,10 +9,12 @@ from tillflow.functions import ColumnOrName
 from tillflow.functions.products import ProductKey, surrogate_key
 from tillflow.plans import gold, loading, silver
 from tillflow.plans.bronze import bronze_rows
+from tillflow.plans.editions import Edition
 from tillflow.sources import Source
 from tillflow.sources.lake import AppendTable, Lake
+from tillflow.sources.plain import PlainTable, growing_table
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.runner import Drain, Hop, RunReport, drain
+from tillflow.streaming.runner import Drain, Hop, RunReport, drain, finish, start_append
 
 CLEANED = "silver_pizza_cleaned"
 ORDER_ITEMS = "silver_order_items"
@@ -34,22 +37,25 @@ _PRODUCT_COLUMNS = ("pizza_name_id", *schemas.PRODUCT_ATTRIBUTES)
 
 def bronze_table(lake: Lake) -> AppendTable:
     """The raw table: one row per message."""
-    return AppendTable(lake, "bronze", "pizza_sales", schemas.BRONZE)
+    return growing_table(lake, "bronze", "pizza_sales", schemas.BRONZE)
 
 
-def silver_table(lake: Lake, name: str) -> AppendTable:
-    """One of ``SILVER_TABLES``."""
-    return AppendTable(lake, "silver", name, SILVER_TABLES[name])
+def silver_table(lake: Lake, name: str, edition: Edition | None = None) -> AppendTable:
+    """One of ``SILVER_TABLES``, by default of the current edition."""
+    place = (edition or Edition.current(lake)).within(lake)
+    return growing_table(place, "silver", name, SILVER_TABLES[name])
 
 
-def gold_table(lake: Lake, name: str) -> AppendTable:
-    """One of ``GOLD_TABLES``."""
-    return AppendTable(lake, "gold", name, GOLD_TABLES[name])
+def gold_table(lake: Lake, name: str, edition: Edition | None = None) -> AppendTable:
+    """One of ``GOLD_TABLES``, by default of the current edition."""
+    place = (edition or Edition.current(lake)).within(lake)
+    return growing_table(place, "gold", name, GOLD_TABLES[name])
 
 
 def gold_star(lake: Lake) -> gold.Star:
     """A snapshot of the four gold tables."""
-    return gold.Star(**{name: gold_table(lake, name).read() for name in GOLD_TABLES})
+    edition = Edition.current(lake)
+    return gold.Star(**{name: gold_table(lake, name, edition).read() for name in GOLD_TABLES})
 
 
 def _wanted(names: Collection[str], known: Collection[str], layer: str) -> Collection[str]:
@@ -67,13 +73,20 @@ def run_bronze(
     return run(Hop(topic, bronze_table(lake), partial(bronze_rows, ingest_time=ingest_time)))
 
 
-def cleaning_hop(lake: Lake, bronze: Source) -> Hop:
+def cleaning_hop(lake: Lake, bronze: Source, edition: Edition | None = None) -> Hop:
     """Bronze to cleaned lines. A repeat changes nothing, however much later it arrives."""
-    return Hop(bronze, silver_table(lake, CLEANED), silver.clean, keys=tuple(schemas.RAW_KEY))
+    edition = edition or Edition.current(lake)
+    clean = partial(silver.clean, date_forms=edition.date_forms)
+    cleaned = silver_table(lake, CLEANED, edition)
+    return Hop(bronze, cleaned, clean, keys=tuple(schemas.RAW_KEY), serial="order_id")
 
 
 def run_silver(
-    lake: Lake, *names: str, bronze: Source | None = None, run: Drain = drain
+    lake: Lake,
+    *names: str,
+    bronze: Source | None = None,
+    run: Drain = drain,
+    edition: Edition | None = None,
 ) -> list[RunReport]:
     """Bring the named silver tables, or all four, up to date with bronze.
 
@@ -81,28 +94,23 @@ def run_silver(
     for all of them. ``bronze`` replaces the lake's own bronze table as the input.
     """
     wanted = _wanted(names, SILVER_TABLES, "silver")
-    cleaned = silver_table(lake, CLEANED)
+    edition = edition or Edition.current(lake)
+    cleaned, items, catalog, moments = (silver_table(lake, it, edition) for it in SILVER_TABLES)
+    described = [*_PRODUCT_COLUMNS, *silver.CLEANED_ORDER]
     derived = [
-        Hop(cleaned, silver_table(lake, ORDER_ITEMS), silver.order_items),
-        Hop(
-            cleaned,
-            silver_table(lake, CATALOG),
-            silver.catalog,
-            keys=["pizza_name_id"],
-            reads=[*_PRODUCT_COLUMNS, *silver.CLEANED_ORDER],
-        ),
-        Hop(cleaned, silver_table(lake, TIMESTAMPS), silver.timestamps),
+        Hop(cleaned, items, silver.order_items),
+        Hop(cleaned, catalog, silver.catalog, keys=["pizza_name_id"], reads=described),
+        Hop(cleaned, moments, silver.timestamps),
     ]
-    reports = run(cleaning_hop(lake, bronze or bronze_table(lake)))
+    reports = run(cleaning_hop(lake, bronze or bronze_table(lake), edition))
     return reports + run(*(hop for hop in derived if hop.table.name in wanted))
 
 
-def _gold_hops(lake: Lake, lines: Source | None, key: ProductKey) -> list[Hop]:
-    dim_date, dim_time, dim_pizza, fact = (gold_table(lake, name) for name in GOLD_TABLES)
+def _gold_hops(lake: Lake, lines: Source | None, key: ProductKey, edition: Edition) -> list[Hop]:
+    dim_date, dim_time, dim_pizza, fact = (gold_table(lake, it, edition) for it in GOLD_TABLES)
     if lines is None:
-        moments, items = silver_table(lake, TIMESTAMPS), silver_table(lake, ORDER_ITEMS)
-        add_keys = partial(gold.product_dimension, key=key)
-        products = Hop(silver_table(lake, CATALOG), dim_pizza, add_keys)
+        _, items, catalog, moments = (silver_table(lake, it, edition) for it in SILVER_TABLES)
+        products = Hop(catalog, dim_pizza, partial(gold.product_dimension, key=key))
     else:
         moments = items = lines
         first_seen = partial(gold.first_seen_products, key=key)
@@ -122,23 +130,63 @@ def run_gold(
     lines: Source | None = None,
     product_key: ProductKey = surrogate_key,
     run: Drain = drain,
+    edition: Edition | None = None,
 ) -> list[RunReport]:
     """Bring the named gold tables, or all four, up to date with silver.
 
-    Asking for the fact updates the three dimensions first. A line that arrives in between gets its
-    fact now and its dimension rows in the next run. ``lines`` replaces the lake's silver tables by
-    one source of typed lines. ``product_key`` must stay the same for the life of the lake.
+    Asking for the fact updates the three dimensions first, and again afterwards if lines may have
+    arrived in between, so that every key of the fact has its dimension row on return. ``lines``
+    replaces the lake's silver tables by one source of typed lines. ``product_key`` must stay the
+    same for the life of the lake.
     """
     wanted = _wanted(names, GOLD_TABLES, "gold")
-    *dimensions, fact = _gold_hops(lake, lines, product_key)
-    if FACT in wanted:
-        return run(*dimensions) + run(fact)
-    return run(*(hop for hop in dimensions if hop.table.name in wanted))
+    *dimensions, fact = _gold_hops(lake, lines, product_key, edition or Edition.current(lake))
+    if FACT not in wanted:
+        return run(*(hop for hop in dimensions if hop.table.name in wanted))
+    files = set(fact.source.read().inputFiles())
+    reports = run(*dimensions) + run(fact)
+    is_unchanged = files and files == set(fact.source.read().inputFiles())
+    return reports if is_unchanged else reports + run(*dimensions)
+
+
+def reprocess(lake: Lake, date_forms: Sequence[str], run: Drain = drain) -> Edition:
+    """Replace silver and gold by replaying bronze with other accepted date forms.
+
+    The new edition is built beside the old one, with its own progress and remembered keys. Readers
+    and later runs turn to it only once it is complete. After a failure, call this again.
+    """
+    current = Edition.current(lake)
+    if current.date_forms == tuple(date_forms):
+        return current
+    edition = Edition(current.number + 1, tuple(date_forms))
+    run_silver(lake, run=run, edition=edition)
+    run_gold(lake, run=run, edition=edition)
+    edition.publish(lake)
+    return edition
+
+
+def migrate(table: AppendTable, target_format: str) -> PlainTable:
+    """Stream what a table has gained into its copy in another format, which lies beside it."""
+    target = replace(table.lake, format=target_format)
+    copy = PlainTable(target, table.layer, f"{table.name}_{target_format}", table.columns)
+    finish(start_append(table.stream(), copy))
+    return copy
 
 
-def load_warehouse(lake: Lake, warehouse: Warehouse) -> None:
-    """Add to the warehouse the gold rows that it lacks and that meet its constraints."""
-    loading.load(gold_star(lake), warehouse, lake)
+def load_warehouse(lake: Lake, warehouse: Warehouse, work: Lake | None = None) -> None:
+    """Add to the warehouse the gold rows that it lacks and that meet its constraints.
+
+    Rejected rows and the ledger of loads go to ``work``, which a lake that takes no commits needs.
+    """
+    edition = Edition.current(lake)
+    *dimensions, facts = (gold_table(lake, name, edition) for name in GOLD_TABLES)
+    work = edition.within(work or lake)
+    if not lake.holds_files:
+        # Only its own stream can tell what such a format has gained.
+        arrivals = AppendTable(work, "state", f"arrived_{FACT}", facts.columns)
+        finish(start_append(facts.stream(), arrivals))
+        facts = arrivals
+    loading.load([table.read() for table in dimensions], facts, warehouse, work)
 
 
 def run_lake(lake: Lake, topic: Source, run: Drain = drain) -> list[RunReport]:
@@ -154,8 +202,10 @@ def run_lake(lake: Lake, topic: Source, run: Drain = drain) -> list[RunReport]:
     ]
 
 
-def run_all(lake: Lake, topic: Source, warehouse: Warehouse, run: Drain = drain) -> list[RunReport]:
+def run_all(
+    lake: Lake, topic: Source, warehouse: Warehouse, run: Drain = drain, work: Lake | None = None
+) -> list[RunReport]:
     """Run the lake's layers and then load the warehouse. After any stop, just run it again."""
     reports = run_lake(lake, topic, run)
-    load_warehouse(lake, warehouse)
+    load_warehouse(lake, warehouse, work)
     return reports

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.reshape import from_records
 from tillflow.sources.lake import AppendTable, Lake
+from tillflow.sources.progress import Progress
 from tillflow.streaming.runner import Hop, RunReport, raise_on_failure
 from tillflow.workspace import side_by_side
 
@@ -35,16 +36,13 @@ _NEVER_RUN = Row(run_no=0, rows_processed=0, idle_runs=0)
 class Monitor:
     """Runs hops and records their health. Pass its ``drain`` as the ``run`` of any layer.
 
-    The log has one row per run and table; ``finished_at`` is UTC. A run that succeeds has processed
-    all that its source held when it started, and whatever the source holds beyond that afterwards
-    is backlog. The alerts are:
+    The log has one row per run and table; ``finished_at`` is UTC. The rows read are the stream's
+    own figure. The backlog is what lies beyond its saved progress afterwards, and nothing else of
+    the source is read; it is null for a source that cannot tell. The alerts are:
 
     * ``failed``: the stream raised an error, which is also passed on to the caller.
-    * ``stalled``: nothing new came through in ``stall_after`` runs in a row.
+    * ``stalled``: ``stall_after`` runs in a row read nothing although rows were waiting.
     * ``behind``: the run left more than ``max_backlog`` rows waiting.
-
-    Sources are counted before and after each run. For lake tables that reads only file footers; a
-    Kafka topic is read in full.
     """
 
     def __init__(self, lake: Lake, stall_after: int = 3, max_backlog: int = 1_000_000):
@@ -58,10 +56,9 @@ class Monitor:
         previous = self._latest_entries()
 
         def run(hop: Hop) -> tuple[RunReport, dict]:
-            available = hop.source.read().count()
             report = hop.start().wait()
             last = previous.get((hop.table.layer, hop.table.name), _NEVER_RUN)
-            return report, self._entry(hop, report, available, last)
+            return report, self._entry(hop, report, last)
 
         outcomes = side_by_side(spark, run, hops)
         if outcomes:
@@ -75,9 +72,9 @@ class Monitor:
         per_table = self.table.read().groupBy("layer", "table_name").agg(latest)
         return {(layer, name): entry for layer, name, entry in per_table.collect()}
 
-    def _entry(self, hop: Hop, report: RunReport, available: int, last: Row) -> dict:
-        processed = last.rows_processed if report.error else available
-        read = max(processed - last.rows_processed, 0)
+    def _entry(self, hop: Hop, report: RunReport, last: Row) -> dict:
+        waiting = hop.source.unread(Progress(self.table.lake.spark, hop.table.checkpoint))
+        read, backlog = report.rows_read, None if waiting is None else waiting.count()
         entry = {
             "layer": hop.table.layer,
             "table_name": hop.table.name,
@@ -86,10 +83,10 @@ class Monitor:
             "seconds": report.seconds,
             "rows_read": read,
             "rows_per_second": read / report.seconds if report.seconds else None,
-            "rows_processed": processed,
-            "backlog_rows": max(hop.source.read().count() - processed, 0),
+            "rows_processed": last.rows_processed + read,
+            "backlog_rows": backlog,
             "retained_keys": hop.table.read().count() if hop.keys else 0,
-            "idle_runs": 0 if read else last.idle_runs + 1,
+            "idle_runs": last.idle_runs + 1 if backlog and not read else 0,
             "error": str(report.error).partition("\n")[0] if report.error else None,
         }
         alert = self._alert(entry)
@@ -102,6 +99,6 @@ class Monitor:
             return "failed"
         if entry["idle_runs"] >= self._stall_after:
             return "stalled"
-        if entry["backlog_rows"] > self._max_backlog:
+        if (entry["backlog_rows"] or 0) > self._max_backlog:
             return "behind"
         return None

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.operators.dedup import without_known_keys
+from tillflow.operators.pruning import covering
 from tillflow.sources import Source
+from tillflow.sources.formats import is_file_format
 from tillflow.sources.lake import AppendTable, Table
 from tillflow.workspace import materialize
 
@@ -17,6 +20,9 @@ log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Spark remembers a stream's last hundred batches, so they are collected while it runs.
+_POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -45,14 +51,16 @@ class Run:
 
     def wait(self) -> RunReport:
         """Block until the stream stops and report on it, even if it failed."""
-        error = None
-        try:
-            self.query.awaitTermination()
-        except StreamingQueryException as failure:
-            error = failure
-        batches = self.query.recentProgress
-        rows = sum(batch.numInputRows for batch in batches)
-        seconds = sum(batch.batchDuration for batch in batches) / 1000
+        error, stopped, batches = None, False, set()
+        while not stopped:
+            try:
+                stopped = self.query.awaitTermination(_POLL_SECONDS)
+            except StreamingQueryException as failure:
+                error, stopped = failure, True
+            recent = self.query.recentProgress
+            batches |= {(it.batchId, it.numInputRows, it.batchDuration) for it in recent}
+        rows = sum(rows for _, rows, _ in batches)
+        seconds = sum(milliseconds for *_, milliseconds in batches) / 1000
         log.info("%s/%s: read %d rows in %.1f s", self.table.layer, self.table.name, rows, seconds)
         return RunReport(self.table, rows, seconds, error)
 
@@ -66,7 +74,8 @@ def raise_on_failure(reports: Sequence[RunReport]) -> None:
 
 def finish(*runs: Run) -> list[RunReport]:
     """Wait for all of the runs; raises ``TableFailed`` if one failed."""
-    reports = [run.wait() for run in runs]
+    with ThreadPoolExecutor(len(runs) or 1) as pool:
+        reports = list(pool.map(Run.wait, runs))
     raise_on_failure(reports)
     return reports
 
@@ -77,7 +86,11 @@ def _resumable(writer: DataStreamWriter, table: Table) -> DataStreamWriter:
 
 
 def start_append(stream: DataFrame, table: AppendTable) -> Run:
-    """Append a stream to a table through Spark's exactly-once file sink."""
+    """Append a stream to a table through its format's exactly-once sink.
+
+    Raises ``ValueError`` if that format is not installed.
+    """
+    is_file_format(stream.sparkSession, table.lake.format)
     writer = table.shaped(stream).writeStream.format(table.lake.format)
     return Run(table, _resumable(writer, table).start(table.path))
 
@@ -97,20 +110,27 @@ def append_new_keys(
     keys: Sequence[str],
     number: int,
     known: DataFrame | None = None,
+    serial: str = "",
 ) -> None:
     """Commit those of the rows, one per key, whose key no earlier commit holds.
 
     The table is its own memory. That takes no state store, never expires, and lets the caller pick
     the row of a key by rule and before the shuffle, which a streaming ``dropDuplicates`` does not.
     ``known`` narrows the memory to some of the earlier keys.
+
+    ``serial`` names an integer column that follows from the key and mostly grows with time, such as
+    an order's number. The files are sorted by it, and only the ranges that the rows touch are read.
     """
     earlier = table.commits(before=number)
     if not earlier:
-        table.append(rows, number)
+        table.append(rows, number, sort_by=serial)
         return
+    rows = materialize(rows)
     if known is None:
         known = table.read_commits(earlier)
-    table.append(without_known_keys(materialize(rows), known, keys), number)
+    if serial:
+        known = known.where(covering(rows, serial, block_bits=6))
+    table.append(without_known_keys(rows, known, keys), number, sort_by=serial)
 
 
 @dataclass(frozen=True)
@@ -119,7 +139,9 @@ class Hop:
 
     ``build`` turns source rows into table rows. With ``keys`` it must give one row per key, and a
     key is stored only the first time it is seen. ``reads`` names the source columns that ``build``
-    needs, since Spark cannot prune the scan under a micro-batch by itself.
+    needs, since Spark cannot prune the scan under a micro-batch by itself. ``serial`` is that of
+    ``append_new_keys``. In a lake that takes no commits, ``build`` gets the stream itself and
+    Spark's state store remembers the keys.
     """
 
     source: Source
@@ -127,16 +149,17 @@ class Hop:
     build: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = ()
     reads: Sequence[str] = ("*",)
+    serial: str = ""
 
     def start(self) -> Run:
         """Start processing what the source has gained since the last run."""
         stream = self.source.stream().select(*self.reads)
-        if not self.keys:
+        if not self.keys or not self.table.lake.takes_commits:
             return start_append(self.build(stream), self.table)
         return start_batches(stream, self.table, self._append_first_seen)
 
     def _append_first_seen(self, batch: DataFrame, number: int) -> None:
-        append_new_keys(self.table, self.build(batch), self.keys, number)
+        append_new_keys(self.table, self.build(batch), self.keys, number, serial=self.serial)
 
 
 # What the layers call to run their hops: ``drain``, or a monitor's method of that name.
