@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, awkward, edited, prose, records
 from tests.support import frame
+from tillflow.llm.__main__ import main
 from tillflow.llm.frames import stored
 
 ITEM = prose(9000, 30)
@@ -56,6 +57,11 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus):
     )
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["url_verdicts", small_dir, str(tmp_path / "result")])
+    assert "verdict" in spark.read.parquet(str(tmp_path / "result")).columns
+
+
 def test_no_documents_give_no_shards(spark, corpus):
     sharded = corpus_pipeline.run(spark, corpus[1])
     assert (sharded.columns[-3:], sharded.count()) == (["size", "shard", "slot"], 0)
