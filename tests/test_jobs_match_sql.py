@@ -16,10 +16,12 @@ WITH_LOOKUPS = [
     "fact_order_item",
     "frequent_baskets",
     "message_lineage",
+    "monthly_category_leaders",
     "product_code_families",
     "product_pair_affinity",
     "star_revenue_report",
     "stream_late_dimension_join",
+    "stream_order_assembly",
     "warehouse_load",
 ]
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(workspace.shared_folder(spark)).name in file
 
 
+def test_scratch_is_freed_when_discarded_or_when_its_block_ends(spark):
+    def exists(rows):
+        return Path(urlsplit(rows.inputFiles()[0]).path).exists()
+
+    outside = workspace.materialize(spark.range(1))
+    with workspace.own_scratch():
+        (inside,) = workspace.side_by_side(spark, workspace.materialize, [outside])
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+    workspace.discard(outside)
+    assert not exists(outside)
+
+
 def session_with(master, folder=None):
     """A stand-in for a session, since the real one cannot change its master."""
     folders = []

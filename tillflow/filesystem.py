@@ -30,6 +30,11 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._fs.mkdirs(self._self)
 
+    def remove(self) -> None:
+        """Remove the folder. Only for folders that this application created."""
+        self._fs.delete(self._self, True)
+        self._fs.cancelDeleteOnExit(self._self)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders that it created."""
         self._fs.deleteOnExit(self._self)

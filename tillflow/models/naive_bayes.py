@@ -43,14 +43,14 @@ class NaiveBayes:
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from ``label`` and ``token``, with one row per example and distinct token."""
-        counts = examples.groupBy("label", "token").count()
+        counts = materialize(examples.groupBy("label", "token").count())
         is_word = F.col("token") != _PRIOR
         vocabulary = counts.agg(F.count_distinct("token")).scalar()
         labels = counts.groupBy("label").agg(
             measures.total(F.when(is_word, F.col("count"))).alias("words")
         )
         labels_of_token = Window.partitionBy("token").orderBy("label")
-        model = counts.join(labels, "label").withColumns(
+        model = lookup(counts, labels, "label").withColumns(
             {
                 "weight": _log(F.col("count") + is_word.cast("int")),
                 "cost_per_token": _log(F.col("words") + vocabulary),

@@ -7,7 +7,7 @@ grows with the logarithm of a chain's length and the number of edges never grows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.workspace import materialize
+from tillflow.workspace import discard, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -49,5 +49,6 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.select(F.greatest(left, right), F.least(left, right)).toDF("node", "neighbour")
     edges = materialize(edges.where("node <> neighbour").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(earlier)
     return edges.withColumnRenamed("neighbour", "root")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.reshape import union_all
-from tillflow.workspace import materialize
+from tillflow.workspace import discard, materialize
 
 # No task expands more than about this many items against as many others at a time.
 TILE = 128
@@ -154,8 +154,8 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, tile: int = TILE) -> D
     )
     singles = _extend(empty_sets, partners).where("size(options) > 1")
     frontier = _extend(singles, partners).where("size(options) > 0")
+    grown = materialize(_extend(frontier, partners))
     while True:
-        grown = materialize(_extend(frontier, partners))
         totals = grown.groupBy("items").agg(
             F.sum("baskets").alias("baskets"),
             F.expr("sum(baskets) FILTER (WHERE size(options) > 0) AS with_options"),
@@ -164,5 +164,8 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, tile: int = TILE) -> D
         found.append(level.drop("with_options"))
         promising = level.where(F.col("with_options") >= min_baskets).select("items")
         if promising.isEmpty():
+            discard(grown)
             return union_all(found)
         frontier = lookup(grown.where("size(options) > 0"), promising, "items", "left_semi")
+        earlier, grown = grown, materialize(_extend(frontier, partners))
+        discard(earlier)

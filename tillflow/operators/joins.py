@@ -1,5 +1,7 @@
 """Joining many rows, possibly crowded on a few keys, to a lookup table of unknown size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     crowded = rows.join(hot, is_hot, "left_semi").join(hot_slice, key, how)
     spread = rows.join(hot, is_hot, "left_anti").join(table, key, how)
     return crowded.unionByName(spread)
+
+
+def lookup_by(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` on several columns, in which nulls equal each other."""
+    key = F.struct(*keys)
+    keyed = table.withColumn("_key", key).drop(*keys)
+    return lookup(rows.withColumn("_key", key), keyed, "_key").drop("_key")

@@ -5,11 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.dedup import missing_rows
 from tillflow.operators.joins import lookup
 from tillflow.operators.reshape import from_records
 from tillflow.schemas import Columns
 from tillflow.sources.lake import AppendTable, Lake
 
+_IS_REJECTED = "reject_reason IS NOT NULL"
+
 
 class Ledger:
     """The files of the fact that were screened, and each of their rows with its verdict.
@@ -22,7 +25,8 @@ class Ledger:
     def __init__(self, lake: Lake, name: str, columns: Columns):
         judged = {**columns, "reject_reason": "string"}
         self.withdrawn = AppendTable(lake, "rejected", f"withdrawn_{name}", judged)
-        self._screened = AppendTable(lake, "state", f"screened_{name}", judged)
+        screened = {**judged, "retried": "boolean"}
+        self._screened = AppendTable(lake, "state", f"screened_{name}", screened)
         self._files = AppendTable(lake, "state", f"loaded_files_{name}", {"path": "string"})
         self._columns = list(columns)
         self._finished = self._files.commits()
@@ -32,16 +36,24 @@ class Ledger:
         """The files that finished loads have screened."""
         return [row.path for row in self._files.read().collect()] if self._finished else []
 
-    def waiting(self) -> DataFrame:
-        """The facts that the last finished load rejected. Their keys may have arrived since."""
-        latest = self._screened.read_commits(self._finished[-1:])
-        return latest.where("reject_reason IS NOT NULL").select(*self._columns)
+    def with_waiting(self, new: DataFrame) -> DataFrame:
+        """The new facts and, as ``retried``, those still rejected. Their keys may have arrived."""
+        new = new.withColumn("retried", F.lit(False))
+        if not self._finished:
+            return new
+        screened = self._screened.read_commits(self._finished)
+        rejected, let_in = (
+            screened.where(test).select(*self._columns) for test in (_IS_REJECTED, "retried")
+        )
+        return new.unionByName(missing_rows(rejected, let_in).withColumn("retried", F.lit(True)))
 
     def record(self, checked: DataFrame) -> DataFrame:
-        """Store this load's screened facts, split by verdict, and read them back."""
-        is_rejected = F.col("reject_reason").isNotNull()
-        self._screened.append(checked, self._number, sort_by="date_id", apart=is_rejected)
-        return self._screened.read_commits([self._number])
+        """Store the screened facts whose verdict is news, split by verdict; give them all back."""
+        no_news = F.expr(f"retried AND {_IS_REJECTED}")
+        news = checked.where(~no_news)
+        self._screened.append(news, self._number, sort_by="date_id", apart=F.expr(_IS_REJECTED))
+        stored = self._screened.read_commits([self._number])
+        return stored.union(checked.where(no_news).select(*stored.columns)).drop("retried")
 
     def accepted(self) -> DataFrame:
         """The facts that finished loads accepted, withdrawn ones too."""

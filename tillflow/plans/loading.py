@@ -19,7 +19,7 @@ from tillflow.schemas import DIM_DATE, DIM_PIZZA, DIM_TIME, FACT, Columns
 from tillflow.sources.files import FileSource
 from tillflow.sources.lake import Lake, SnapshotTable
 from tillflow.sources.warehouse import TableSpec, Warehouse
-from tillflow.workspace import materialize, side_by_side
+from tillflow.workspace import materialize, own_scratch, side_by_side
 
 # The warehouse's tables and constraints, in the order of a Star.
 STAR_TABLES = [
@@ -154,19 +154,20 @@ def _owed_facts(new: DataFrame, held: DataFrame, ledger: Ledger) -> DataFrame:
         conform(rows, FACT).accepted for rows in (ledger.accepted(), ledger.withdrawn.read())
     )
     if held.isEmpty():
-        return new.union(earlier.exceptAll(withdrawn))
+        return new.union(missing_rows(earlier, withdrawn))
     touched = covering(new, "date_id")
     return missing_rows(new.union(earlier.where(touched)), held.union(withdrawn).where(touched))
 
 
+@own_scratch()
 def load(
     dimensions: Sequence[DataFrame], facts: FileSource, warehouse: Warehouse, lake: Lake
 ) -> None:
     """Bring the warehouse up to date with three dimensions and a fact that grows by files.
 
-    Only new files and the facts rejected last time are screened, once. When a loaded key turns out
-    to be shared, it is withdrawn with its facts, so the warehouse ends up the same however the rows
-    were spread over loads. Rejected and withdrawn rows, and the ledger of loads, go to the lake.
+    Only new files, once, and the facts that are still rejected are screened. When a loaded key
+    turns out to be shared, it is withdrawn with its facts, so the warehouse ends up the same
+    however the rows were spread over loads. Rows that are set aside go to the lake.
     """
     ledger = open_ledger(lake, dict(facts.read().dtypes))
     increment = facts.beyond(ledger.files())
@@ -176,7 +177,7 @@ def load(
         _withdraw_conflicts(rows, table, warehouse, ledger)
 
     def screen_facts() -> DataFrame:
-        offered = increment.rows.unionByName(ledger.waiting())
+        offered = ledger.with_waiting(increment.rows)
         screened = ledger.record(check_facts(offered, FACT_TABLE, loadable))
         return _set_aside(screened.withColumn("copies", F.expr("1L")), FACT_TABLE, lake)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import measures
 from tillflow.functions.dates import month_start
+from tillflow.operators.joins import lookup_by
 from tillflow.operators.ranking import running_total, top, top_per_group
 from tillflow.reports.totals import sales_totals
 from tillflow.schemas import MONEY
@@ -57,8 +58,9 @@ def monthly_leaders(lines: DataFrame, k: int = 3) -> DataFrame:
         F.struct(-F.col("revenue"), "pizza_name_id").alias("standing"),
     )
     rivals = month_before.select(*group, F.col("standing").alias("rival"))
+    standings = materialize(leaders.join(month_before, [*group, "pizza_name_id"]))
     earlier_places = (
-        rivals.join(leaders.join(month_before, [*group, "pizza_name_id"]), group)
+        lookup_by(rivals, standings, group)
         .where("rival <= standing")
         .groupBy(*group, "place")
         .agg(F.count("*").cast("int").alias("prev_place"))

@@ -14,7 +14,7 @@ from tillflow.operators.pruning import covering
 from tillflow.sources import Source
 from tillflow.sources.formats import is_file_format
 from tillflow.sources.lake import AppendTable, Table
-from tillflow.workspace import materialize
+from tillflow.workspace import materialize, own_scratch
 
 log = logging.getLogger(__name__)
 
@@ -99,9 +99,10 @@ def start_batches(stream: DataFrame, table: Table, handle: BatchHandler) -> Run:
     """Give each micro-batch and its number to ``handle``, saving progress under the table's name.
 
     A batch is replayed after a stop, so the handler must use that number for its commits and read
-    only commits before it.
+    only commits before it. What it materializes is freed after each batch.
     """
-    return Run(table, _resumable(stream.writeStream.foreachBatch(handle), table).start())
+    writer = stream.writeStream.foreachBatch(own_scratch()(handle))
+    return Run(table, _resumable(writer, table).start())
 
 
 def append_new_keys(

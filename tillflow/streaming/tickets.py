@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import floor_time
+from tillflow.operators.joins import lookup_by
 from tillflow.plans.silver import with_order
 from tillflow.schemas import LINE_KEY
 from tillflow.sources import Source
@@ -92,7 +93,7 @@ class KitchenTickets:
             .agg(*_span(), F.sum("messages").alias("messages"))
         )
         slots = materialize(_slot_tickets(pieces, self._quiet))
-        assigned = pieces.join(slots, ["order_id", "slot"])
+        assigned = lookup_by(pieces, slots, ["order_id", "slot"])
         tickets = assigned.groupBy("order_id", "opened_at", "last_message_at", "is_open").agg(
             F.sum("messages").alias("message_count"),
             F.count_distinct("pizza_id").alias("line_count"),

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The folder behind each materialized DataFrame, and those made in the current ``own_scratch``.
+_FOLDER_OF: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_OWN_FOLDERS: ContextVar[list[Folder]] = ContextVar("own_folders")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -49,13 +55,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the real size.
-    The files last as long as the application.
+    The files last as long as the application, unless ``discard`` or ``own_scratch`` frees them.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    rows.write.parquet(folder.path)
+    folder.remove_on_exit()
+    _OWN_FOLDERS.get([]).append(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the files of a result of ``materialize`` that nothing will read again."""
+    _FOLDER_OF.pop(stored).remove()
+
+
+@contextmanager
+def own_scratch() -> Iterator[None]:
+    """Free all that a block materializes when it ends. Its results must be in tables by then."""
+    token = _OWN_FOLDERS.set(folders := [])
+    try:
+        yield
+    finally:
+        _OWN_FOLDERS.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
@@ -73,5 +99,8 @@ def side_by_side(
 ) -> list[Result]:
     """Submit independent Spark jobs together, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
