@@ -78,7 +78,7 @@ def test_votes_add_likely_spans_and_leave_others(spark):
         "pay to DE89 3704 0044 0532 0130 00 soon": [("iban", "DE89 3704 0044 0532 0130 00")],
         "set password=0a1b2c3d4e5f60718 there": [("secret", "0a1b2c3d4e5f60718")],
         "Dear Maria Blorbin, hello": [("name", "Maria Blorbin")],
-        "my card: 4111 1111 1111 1112": [("number", "4111 1111 1111 1112")],
+        "my card: 4111 1111 1111 1112": [],
         "see commit 0a1b2c3d4e5f60718 there": [],
         "the Apache License of 2004 and version 300.1.2.3": [],
         prose(1, 200): [],

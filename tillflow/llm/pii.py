@@ -19,9 +19,6 @@ from tillflow.llm.weak_supervision import fit_classifier, fit_label_model
 # What the classifier sees of a span besides the votes, with the number of values of each.
 TRAITS = {"kind_number": len(KINDS), "length_class": 4, "digit_class": 3}
 
-# The kind given to an accepted match of a base kind that fails its check, such as a mistyped card.
-UNCHECKED_KIND = "number"
-
 
 class SpanClassifier(NamedTuple):
     """The labelers' estimated accuracies, and log-odds per vote and per value of each trait."""
@@ -123,23 +120,23 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``base`` and
     ``probability``. Base spans are the leftmost, non-overlapping matches per kind for email, ip,
-    card and phone that pass their checks; they always stay. Any other candidate is added if the
-    classifier gives it at least ``threshold`` and it overlaps no base span.
+    card and phone that pass their checks; they always stay. A match that fails its check only
+    serves as an example. Any other candidate is added if the classifier gives it at least
+    ``threshold`` and it overlaps no base span.
 
     Null and empty texts have no spans. Repeated rows get the same spans and vote once. Rows without
     an id are left out.
     """
     candidates = stored(labelled_candidates(docs))
     scored = candidates.withColumn("probability", fit_span_classifier(candidates).probability())
+    is_likely = (F.col("regex_check") >= 0) & (F.col("probability") >= threshold)
     accepted = (
-        scored.where(F.col("base") | (F.col("probability") >= threshold))
+        scored.where(F.col("base") | is_likely)
         .withColumn("hidden", ~F.col("base") & _overlaps_base())
         .where("NOT hidden")
     )
-    failed_check = by_kind(lambda kind: F.lit(kind.base)) & ~F.col("base")
-    kind = F.when(failed_check, UNCHECKED_KIND).otherwise(F.col("kind")).alias("kind")
     ordered = F.sort_array(
-        F.collect_list(F.struct("start", "kind_number", "end", kind, "base", "probability"))
+        F.collect_list(F.struct("start", "kind_number", "end", "kind", "base", "probability"))
     )
     spans = F.transform(ordered, lambda span: span.dropFields("kind_number"))
 

@@ -20,7 +20,7 @@ ACCURACY_RANGE = (0.7, 0.98)
 # An example on which nobody votes is more likely negative, but one good vote can turn that.
 BASE_RATE_RANGE = (0.25, 0.35)
 
-_MAX_PASSES, _TOLERANCE = 2000, 1e-8
+_MAX_PASSES, _TOLERANCE = 10_000, 1e-6
 
 
 def _logit(probability: np.ndarray) -> np.ndarray:
