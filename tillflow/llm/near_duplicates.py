@@ -1,6 +1,6 @@
 """Near-duplicate classes by an inverted join on the coordinates of MinHash signatures.
 
-1. Documents with equal shingle sets are linked at once, and only the first of them goes on.
+1. Documents with equal shingle sets are linked at once, and only the first of them is compared.
 2. Each is posted under every coordinate-value pair of its signature. A pair of documents that
    collides in ``needed`` lists still collides once if each skips its ``needed - 1`` longest lists,
    so only the rest, its prefix, is joined. Boilerplate makes long lists and drops out here.
@@ -40,6 +40,8 @@ from tillflow.llm.arrays import (
 from tillflow.llm.frames import spread, stored, texts_of, without
 from tillflow.llm.linking import LINKS, roots_of, stars
 from tillflow.llm.minhash import matches_needed, overlaps, shingle_sets, signatures
+from tillflow.operators.dedup import likely_among
+from tillflow.schemas import ddl
 
 # In a block, a long document counts as one per this many shingles.
 _SHINGLES_PER_PLACE = 2048
@@ -94,8 +96,12 @@ def _equal_set_links(sketches: DataFrame) -> DataFrame:
     return members.where("doc_id <> root").select(F.col("doc_id").alias("node"), "root")
 
 
-def _family_members(sketches: DataFrame, needed: int) -> DataFrame:
-    """Each document once per family, with the tokens of its prefix lists in that family."""
+def _family_members(sketches: DataFrame, copies: DataFrame, needed: int) -> DataFrame:
+    """Each document but the copies once per family, with its prefix tokens in that family.
+
+    Copies are taken out last, since that shuffles their marks instead of all whole signatures.
+    """
+    originals = without(sketches.select("doc_id", "marks", "n_shingles"), copies)
     postings = sketches.select("doc_id", F.explode("signature").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc_id").alias("head"))
     posted = postings.join(stored(lists.where("docs > 1")), "token")
@@ -109,7 +115,7 @@ def _family_members(sketches: DataFrame, needed: int) -> DataFrame:
     )
     family = F.explode(F.array_distinct("prefix.head"))
     return (
-        prefixes.join(sketches.select("doc_id", "marks", "n_shingles"), "doc_id")
+        prefixes.join(originals, "doc_id")
         .withColumn("family", family)
         .select(
             *("family", "doc_id", "marks"),
@@ -161,12 +167,12 @@ def _links_in(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return rows.repartition(*tile).sortWithinPartitions(*tile)
 
     tile = ["family", "row", "column"]
-    narrow = tiles.select(*tile, "doc_id", "component")
+    narrow = dict.fromkeys([*tile, "doc_id", "component"], "long")
     retain = partial(_retain_matching, needed=similarity.needed)
-    signed = tiles.select(*narrow.columns, "tokens", "marks")
-    retained = gathered(signed).mapInArrow(retain, ", ".join(f"`{it}` long" for it in narrow.columns))
-    confirm = partial(_confirm, similarity=similarity)
-    return stored(gathered(retained.join(texts, "doc_id")).mapInArrow(confirm, LINKS))
+    signed = gathered(tiles.select(*narrow, "tokens", "marks"))
+    retained = stored(signed.mapInArrow(retain, ddl(narrow)))
+    suspects = retained.join(likely_among(texts, retained, ["doc_id"]), "doc_id")
+    return stored(gathered(suspects).mapInArrow(partial(_confirm, similarity=similarity), LINKS))
 
 
 def _block(count: Column, salt: Column) -> Column:
@@ -184,7 +190,9 @@ def _random_tiles(members: DataFrame) -> DataFrame:
 def _remaining_tiles(members: DataFrame, roots: DataFrame, block_docs: int) -> DataFrame:
     """All pairs of a family's blocks, but for those within its largest component."""
     joined = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    members = stored(joined.select(*members.columns, F.coalesce("root", "doc_id").alias("component")))
+    members = stored(
+        joined.select(*members.columns, F.coalesce("root", "doc_id").alias("component"))
+    )
     components = members.groupBy("family", "component").agg(F.sum("places").alias("places"))
     families = components.groupBy("family").agg(
         F.max(F.struct("places", "component")).component.alias("largest"),
@@ -217,9 +225,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     sketches = stored(spread(texts).mapInArrow(partial(_sketch, similarity=similarity), schema))
     filled = sketches.where("n_shingles > 0")
     copies = stored(_equal_set_links(filled))
-    originals = without(filled, copies.withColumnRenamed("node", "doc_id"))
 
-    members = stored(_family_members(originals, similarity.needed))
+    copy_ids = copies.select(F.col("node").alias("doc_id"))
+    members = stored(_family_members(filled, copy_ids, similarity.needed))
     sizes = members.groupBy("family").agg(
         F.count("*").alias("docs"), F.ceil(F.sum("places") / similarity.block_docs).alias("blocks")
     )
