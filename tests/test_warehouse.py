@@ -83,6 +83,12 @@ def test_a_stored_star_takes_the_declared_schema(spark, lake, tmp_path):
     rejected = SnapshotTable(lake, "rejected", "dim_time", {"reject_reason": "string"})
     assert rows_of(rejected.read()) == [("does_not_fit",)]
 
+    before = LakeWarehouse(lake).read(loading.FACT_TABLE).count()
+    with settings(spark, {JOB_LAKE_SETTING: lake.root}):
+        jobs.gold_layer_run(spark, data_dir)
+    added = rows_of(run_sql(data_dir, warehouse_sql.GOLD_LAYER_RUN))[-1][2]
+    assert LakeWarehouse(lake).read(loading.FACT_TABLE).count() == before + added
+
 
 @pytest.mark.parametrize(
     ("table", "schema", "rows"),

@@ -32,14 +32,19 @@ class Ledger:
         self._finished = self._files.commits()
         self._number = max(self._screened.commits(), default=-1) + 1
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether no load has finished yet."""
+        return not self._finished
+
     def files(self) -> list[str]:
         """The files that finished loads have screened."""
-        return [row.path for row in self._files.read().collect()] if self._finished else []
+        return [] if self.is_blank else [row.path for row in self._files.read().collect()]
 
     def with_waiting(self, new: DataFrame) -> DataFrame:
         """The new facts and, as ``retried``, those still rejected. Their keys may have arrived."""
         new = new.withColumn("retried", F.lit(False))
-        if not self._finished:
+        if self.is_blank:
             return new
         screened = self._screened.read_commits(self._finished)
         rejected, let_in = (

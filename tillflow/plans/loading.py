@@ -150,13 +150,15 @@ def _owed_facts(new: DataFrame, held: DataFrame, ledger: Ledger) -> DataFrame:
 
     Comparing, instead of trusting the ledger, is what lets an interrupted load double nothing.
     """
+    is_empty = held.isEmpty()
+    if is_empty and ledger.is_blank:
+        return new
+    touched = F.lit(True) if is_empty else covering(new, "date_id")
     earlier, withdrawn = (
-        conform(rows, FACT).accepted for rows in (ledger.accepted(), ledger.withdrawn.read())
+        conform(rows.where(touched), FACT).accepted
+        for rows in (ledger.accepted(), ledger.withdrawn.read())
     )
-    if held.isEmpty():
-        return new.union(missing_rows(earlier, withdrawn))
-    touched = covering(new, "date_id")
-    return missing_rows(new.union(earlier.where(touched)), held.union(withdrawn).where(touched))
+    return missing_rows(new.union(earlier), held.where(touched).union(withdrawn))
 
 
 @own_scratch()
@@ -188,8 +190,9 @@ def load(
 
 
 def open_ledger(lake: Lake, columns: Columns = FACT) -> Ledger:
-    """The ledger of the loads of a fact with the given columns."""
-    return Ledger(lake, FACT_TABLE.name, columns)
+    """The ledger of the loads of a fact with the given columns. It holds keys of any width."""
+    wide_keys = dict.fromkeys(FACT_TABLE.foreign_keys, "bigint")
+    return Ledger(lake, FACT_TABLE.name, {**columns, **wide_keys})
 
 
 def loaded_star(warehouse: Warehouse) -> Star:
