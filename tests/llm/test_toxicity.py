@@ -44,7 +44,9 @@ def test_wide_filters_learn_word_order():
     texts = pa.array(
         f"{prose(n, 3, 9)} {phrases[it]} {prose(n + 9999, 2, 9)}" for n, it in enumerate(labels)
     )
-    model = convnet.train([texts[:3500]], labels[:3500], np.ones(2), seed=0)
+    vocabulary = pa.table(convnet.count_hashes(texts[:3500], labels[:3500])).sort_by("hash")
+    encoded = [it.as_buffer() for it in convnet.encode(texts[:3500], vocabulary["hash"].to_numpy())]
+    model = convnet.train(vocabulary, encoded, labels[:3500], np.ones(2), seed=0)
     assert np.mean((model.probabilities(texts[3500:]) > 0.5) == labels[3500:]) > 0.95
 
 

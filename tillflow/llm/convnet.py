@@ -8,7 +8,7 @@ speaks for the positive class. With it, max pooling finds the few telling words
 the first step on.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,21 +16,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillflow.llm.arrays import distinct, positions_in
+from tillflow.llm.arrays import distinct, owners, positions_in
 from tillflow.llm.optimizer import Adam, views_of, zeros_for
 from tillflow.llm.weak_supervision import sigmoid
 from tillflow.llm.words import Words, hash_strings, split_terms
 
 FILTER_WIDTHS, FILTERS_PER_WIDTH, CHANNELS, STEM_LETTERS = (1, 2, 3), 8, 8, 5
 
-# The table keeps at most this many hashes, those found in the most training texts.
-MAX_HASHES = 1 << 18
-
 EPOCHS, MIN_STEPS, BATCH_TEXTS = 2, 300, 32
 FILTER_RATE, EMBEDDING_RATE = 0.01, 0.02
 
-# Hiding this share of the words in training makes the filters learn a text's weaker signs too.
-WORD_DROPOUT = 0.25
+# Training fades each text by a random factor down to this, as if its words were rarer, so that the
+# filters learn weaker signs too. Dropping words would hide the only sign that some texts have.
+FAINTEST = 0.6
 
 # A hash starts out as seen in this many texts of the average class.
 _PRIOR_TEXTS = 8
@@ -44,7 +42,12 @@ _SHAPES = {"filters": (len(_REACH), _SPAN, CHANNELS), "head": (len(_REACH),), "b
 def _hashes(words: Words) -> np.ndarray:
     stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS))
     of_stems = hash_strings(stems.dictionary, seed=1)[stems.indices.to_numpy()]
-    return np.stack([hash_strings(words.vocabulary), of_stems])
+    return np.stack([hash_strings(words.vocabulary), of_stems]).view(np.int64)
+
+
+def _rows(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Per hash of a word, the table row of each vocabulary entry and last of the padding."""
+    return np.stack([np.append(positions_in(hashes, it), -1) for it in _hashes(words)])
 
 
 def _padded_texts(words: Words, padding: int) -> Iterator[np.ndarray]:
@@ -75,8 +78,7 @@ class ConvNet:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text."""
         words, weights = split_terms(texts), views_of(self.weights, _SHAPES)
-        rows = [np.append(positions_in(self.hashes, it), -1) for it in _hashes(words)]
-        vectors = sum(self.table.take(it, axis=0) for it in rows)
+        vectors = self.table.take(_rows(words, self.hashes), axis=0).sum(axis=0)
         pooled = np.zeros((len(texts), len(_REACH)), np.float32)
         for best, codes in zip(pooled, _padded_texts(words, len(words.vocabulary))):
             for first in range(0, len(codes) - _SPAN + 1, _WORDS_AT_ONCE):
@@ -85,16 +87,27 @@ class ConvNet:
         return sigmoid((pooled * weights["head"]).sum(axis=1, dtype=float) + weights["bias"])
 
 
-def _encode(blocks: Iterable[pa.Array]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sorted hashes of some texts, and each text as two rows of indices into them."""
-    split = [(words, _hashes(words)) for words in map(split_terms, blocks)]
-    hashes = distinct(np.concatenate([np.empty(0, np.uint64), *(it.ravel() for _, it in split)]))
-    texts = []
-    for words, of_words in split:
-        rows = np.searchsorted(hashes, of_words).astype(np.int32)
-        rows = np.pad(rows, [(0, 0), (0, 1)], constant_values=len(hashes))
-        texts += [rows[:, codes] for codes in _padded_texts(words, len(words.vocabulary))]
-    return hashes, texts
+def count_hashes(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
+    """Each ``hash`` of some texts, its ``channel``, and the texts of either class that have it."""
+    words, parts = split_terms(texts), []
+    text = owners(words.lengths)
+    for channel, of_words in enumerate(_hashes(words)):
+        hashes, numbers = np.unique(of_words, return_inverse=True)
+        number, holder = np.divmod(distinct(numbers[words.codes] * len(texts) + text), len(texts))
+        negative, positive = (
+            np.bincount(number[labels[holder] == label], minlength=len(hashes)) for label in (0, 1)
+        )
+        columns = [hashes, np.full(len(hashes), channel), negative, positive]
+        parts.append(pa.record_batch(columns, ["hash", "channel", "negative", "positive"]))
+    return pa.concat_batches(parts)
+
+
+def encode(texts: pa.Array, hashes: np.ndarray) -> pa.Array:
+    """Each text as the rows of its words in a table of sorted hashes; -1 for those not in it."""
+    words = split_terms(texts)
+    rows = _rows(words, hashes).astype(np.int32)
+    padded = _padded_texts(words, len(words.vocabulary))
+    return pa.array([rows[:, codes].tobytes() for codes in padded], pa.binary())
 
 
 def _evidence(counts: np.ndarray, share: float) -> np.ndarray:
@@ -116,34 +129,31 @@ def _initial_weights(random: np.random.Generator) -> np.ndarray:
 
 
 def train(
-    blocks: Iterable[pa.Array], labels: np.ndarray, class_weights: np.ndarray, seed: int
+    vocabulary: pa.Table,
+    texts: Sequence[pa.Buffer],
+    labels: np.ndarray,
+    class_weights: np.ndarray,
+    seed: int,
 ) -> ConvNet:
-    """Fit the classifier to blocks of texts and their 0 or 1 labels, with a weight per class."""
-    hashes, texts = _encode(blocks)
-    counts, channel = np.zeros((2, len(hashes) + 1), np.int64), np.zeros(len(hashes) + 1, np.intp)
-    for text, label in zip(texts, labels):
-        counts[label, text.ravel()] += 1
-        channel[text[1]] = 1
-    seen_in = counts.sum(axis=0)[:-1]
-    kept = np.sort(np.argsort(-seen_in, kind="stable")[: min(MAX_HASHES, np.sum(seen_in > 1))])
-    row_of = np.full(len(hashes) + 1, len(kept), np.int32)
-    row_of[kept] = np.arange(len(kept))
-    for text in texts:
-        text[:] = row_of[text]
-    counts, share = counts[:, kept], (labels.sum() + 1) / (len(labels) + 2)
+    """Fit the classifier to encoded texts and their 0 or 1 labels, with a weight per class.
+
+    ``vocabulary`` holds the counts of the hashes that they were encoded with, sorted by hash.
+    """
+    hashes, channel, *counts = (column.to_numpy() for column in vocabulary.columns)
+    counts, share = np.stack(counts), (labels.sum() + 1) / (len(labels) + 2)
     # A training text sees the evidence of the other texts only, as a new text will.
     evidence = np.stack([_evidence(counts - own[:, None], share) for own in np.eye(2, dtype=int)])
 
     random = np.random.default_rng(seed)
-    table, weights = np.zeros((len(kept) + 1, CHANNELS), np.float32), _initial_weights(random)
+    table, weights = np.zeros((len(hashes) + 1, CHANNELS), np.float32), _initial_weights(random)
     gradient, adam = np.zeros_like(weights), Adam(len(weights))
     named, slopes = views_of(weights, _SHAPES), views_of(gradient, _SHAPES)
 
     def strongest_spans(number: int) -> tuple[np.ndarray, np.ndarray]:
-        text = texts[number]
+        text = np.frombuffer(texts[number], np.int32).reshape(_HASHES_PER_WORD, -1)
         vectors = table.take(text[0], axis=0) + table.take(text[1], axis=0)
         vectors[:, :_HASHES_PER_WORD] = evidence[labels[number]].take(text).T
-        vectors[random.random(len(vectors)) < WORD_DROPOUT] = 0
+        vectors *= random.uniform(FAINTEST, 1)
         spans = _responses(vectors, named["filters"]).argmax(axis=1)[:, None] + np.arange(_SPAN)
         return vectors[spans], text[:, spans]
 
@@ -164,5 +174,5 @@ def train(
         table[-1] = 0
         adam.step(weights, gradient / BATCH_TEXTS, FILTER_RATE * (1 - step / steps))
 
-    table[np.arange(len(kept)), channel[kept]] = _evidence(counts, share)[:-1]
-    return ConvNet(hashes[kept], table, weights)
+    table[np.arange(len(hashes)), channel] = _evidence(counts, share)[:-1]
+    return ConvNet(hashes, table, weights)

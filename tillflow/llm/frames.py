@@ -79,6 +79,20 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return identified(docs).join(ids, F.col("doc_id") == F.col(other), "left_anti")
 
 
+def most_frequent(rows: DataFrame, count: Column, limit: int) -> DataFrame:
+    """The stored rows above the lowest level of count that lets no more than ``limit`` through.
+
+    Unlike a top-k query, this does not gather ``limit`` rows from every task in one place.
+    """
+    level = F.floor(4 * F.log2(count)).alias("level")
+    room = limit
+    for it, members in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        room -= members
+        if room < 0:
+            return rows.where(level > it)
+    return rows
+
+
 def uniform(seed: int, *keys: ColumnOrName) -> Column:
     """A number strictly between 0 and 1 that looks random but follows from the seed and keys."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(1 << 52)

@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm import convnet
-from tillflow.llm.arrays import Batches, blocks
-from tillflow.llm.frames import spread, stored, texts_of, uniform, without
+from tillflow.llm.arrays import Batches, blocks, numbers
+from tillflow.llm.frames import most_frequent, spread, stored, texts_of, uniform, without
 from tillflow.operators.joins import lookup
 
 # The sample holds at most this many documents and bytes of text, half of each per class.
 SAMPLE_DOCS, SAMPLE_BYTES = 16_000, 48 << 20
 
+# The classifier knows at most this many hashes, those found in the most sampled texts.
+MAX_HASHES = 1 << 18
+
 # This share of the labelled texts is kept out of the sample even if there is room for it.
 CALIBRATION_SHARE = 0.1
 
@@ -54,16 +57,42 @@ def _sample_ids(labelled: DataFrame, max_docs: int, max_bytes: int) -> DataFrame
     return drawn.where(F.col("so_far") <= max_bytes / 2).select("doc_id", "toxic")
 
 
-def _fit(
-    texts: DataFrame, labelled: DataFrame, sample_ids: DataFrame, seed: int
-) -> convnet.ConvNet:
-    sample = texts.join(F.broadcast(sample_ids), "doc_id").toArrow().sort_by("doc_id")
-    labels = sample["toxic"].to_numpy()
+def _count_hashes(batches: Batches) -> Batches:
+    for block in blocks(batches, "text"):
+        yield convnet.count_hashes(block["text"], numbers(block["toxic"]))
+
+
+def _vocabulary(sample: DataFrame) -> pa.Table:
+    counted = sample.mapInArrow(
+        _count_hashes, "hash long, channel long, negative long, positive long"
+    )
+    totals = counted.groupBy("hash", "channel").agg(
+        F.sum("negative").alias("negative"), F.sum("positive").alias("positive")
+    )
+    holders = F.col("negative") + F.col("positive")
+    frequent = most_frequent(stored(totals.where(holders > 1)), holders, MAX_HASHES)
+    return frequent.toArrow().sort_by("hash")
+
+
+def _encode(batches: Batches, hashes: np.ndarray) -> Batches:
+    for block in blocks(batches, "text"):
+        yield block.drop_columns("text").append_column(
+            "rows", convnet.encode(block["text"], hashes)
+        )
+
+
+def _fit(sample: DataFrame, labelled: DataFrame, seed: int) -> convnet.ConvNet:
+    """Train on the sample, which the tasks split and encode. Only numbers are gathered."""
+    vocabulary = _vocabulary(sample)
+    encode = partial(_encode, hashes=vocabulary["hash"].to_numpy())
+    encoded = sample.mapInArrow(encode, "doc_id long, toxic int, rows binary").toArrow()
+    by_id = np.argsort(encoded["doc_id"].to_numpy())
+    texts = [encoded["rows"][at].as_buffer() for at in by_id]
+    labels = encoded["toxic"].to_numpy()[by_id]
     totals = dict(labelled.groupBy("toxic").count().collect())
     # The sample is balanced; these weights give the classes their true shares back.
     stands_for = np.array([(totals.get(it, 0) + 1) / (np.sum(labels == it) + 1) for it in (0, 1)])
-    columns = (block["text"] for block in blocks(sample.to_batches(), "text"))
-    return convnet.train(columns, labels, stands_for / stands_for.mean(), seed)
+    return convnet.train(vocabulary, texts, labels, stands_for / stands_for.mean(), seed)
 
 
 def _score(batches: Batches, model: convnet.ConvNet) -> Batches:
@@ -111,7 +140,8 @@ def score_toxicity(
     )
     labelled = stored(lots.join(_known_labels(labels), "doc_id").distinct())
     sample_ids = stored(_sample_ids(labelled, sample_docs, sample_bytes))
-    score = partial(_score, model=_fit(texts.drop("lang"), labelled, sample_ids, seed))
+    sampled = texts.drop("lang").join(F.broadcast(sample_ids), "doc_id")
+    score = partial(_score, model=_fit(stored(sampled.dropDuplicates(["doc_id"])), labelled, seed))
     scores = stored(spread(texts).mapInArrow(score, "doc_id long, lang string, score double"))
 
     unseen = labelled.join(F.broadcast(sample_ids), "doc_id", "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import Batches, blocks, numbers, owners, pack_lists
-from tillflow.llm.frames import spread, stored, texts_of
+from tillflow.llm.frames import most_frequent, spread, stored, texts_of
 from tillflow.llm.words import split_words
 
 SMOOTHING = 0.5
@@ -30,16 +30,8 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The short words above the lowest count that lets no more than ``limit`` through."""
     short = counts.where(F.octet_length("word") <= FREQUENT_WORD_BYTES)
-    level = F.floor(4 * F.log2("count")).alias("level")
-    room, too_low = limit, -1
-    for it, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-        room -= words
-        if room < 0:
-            too_low = it
-            break
-    return short.where(level > too_low).toArrow().combine_chunks()
+    return most_frequent(short, F.col("count"), limit).toArrow().combine_chunks()
 
 
 def _look_up_frequent(batches: Batches, frequent: pa.Table) -> Batches:
