@@ -15,6 +15,7 @@ from tests.llm.corpora import awkward, by_id, documents, prose, records, sample_
 from tillflow.llm import jobs
 from tillflow.llm.attention import Architecture, AttentionModel
 from tillflow.llm.language_model import attention_scores
+from tillflow.llm.optimizer import views_of
 from tillflow.llm.subwords import Subwords
 from tillflow.llm.unigrams import unigram_scores
 
@@ -53,6 +54,16 @@ def test_each_token_is_predicted_once_from_its_past_alone(model, length):
     assert all(it[:length] == pytest.approx(continued[0][:length]) for it in continued)
 
 
+@pytest.mark.parametrize("shift", [-20, 500])
+def test_logits_of_any_size_keep_their_ratios(model, shift):
+    def odds_of_two_classes():
+        return per_token(model, [3])[0] - per_token(model, [2])[0]
+
+    before = odds_of_two_classes()
+    views_of(model.weights, model.shapes)["class"][1:, 0] += shift
+    assert odds_of_two_classes() == pytest.approx(before)
+
+
 def test_windows_overlap(model):
     assert per_token(model, [0, 0, 2, 0, 5])[4] != per_token(model, [0, 0, 3, 0, 5])[4]
 

@@ -6,7 +6,9 @@ predicted in two steps, its frequency class and its place in the class, which co
 square root of a full softmax (Goodman, "Classes for fast maximum entropy training", 2001).
 """
 
+import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +17,10 @@ from tillflow.llm.arrays import distinct, offsets_of, owners, ragged_range
 from tillflow.llm.optimizer import Shapes, views_of, zeros_for
 
 # Logits further below their maximum count as this, since subnormal numbers are very slow.
-_MIN_LOGIT = -40.0
+_MIN_BITS = -60.0
+
+# Logits are turned into bits, because powers of 2 take half the time of powers of e.
+_BITS_PER_NAT = 1 / math.log(2)
 
 
 @dataclass(frozen=True)
@@ -33,30 +38,42 @@ class Architecture:
             raise ValueError("stride must be between 1 and context")
 
 
-def _match(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
+def _match(keys: np.ndarray, queries: np.ndarray, scale: float) -> np.ndarray:
     """Each window's dot products, with one row per key position, so that a softmax runs on rows."""
     windows, context, _ = keys.shape
     products = np.empty((context, windows, queries.shape[1]), keys.dtype)
-    np.matmul(keys, queries.transpose(0, 2, 1), out=products.transpose(1, 0, 2))
+    columns = queries.transpose(0, 2, 1).copy()
+    columns *= scale
+    np.matmul(keys, columns, out=products.transpose(1, 0, 2))
     return products.reshape(context, -1)
 
 
+def _exponentiate(bits: np.ndarray) -> np.ndarray:
+    """Turn columns of base-2 logits into odds, in place, and give each column's total."""
+    bits -= bits.max(axis=0)
+    return np.exp2(bits.clip(_MIN_BITS, 0, out=bits), out=bits).sum(axis=0)
+
+
 def _predict(
     weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """A softmax layer's log-probabilities; with ``gradient`` to fill, also that of its input."""
-    odds = weights @ hidden.T
-    odds -= odds.max(axis=0)
-    np.exp(odds.clip(_MIN_LOGIT, out=odds), out=odds)
-    total = odds.sum(axis=0)
+    # Logits relative to the first symbol's rarely leave the safe range. If a total shows that one
+    # did, they are shifted by their maximum instead, which takes two more passes.
+    relative = _BITS_PER_NAT * (weights - weights[0])
+    odds = relative @ hidden.T
+    total = np.exp2(odds.clip(_MIN_BITS, -_MIN_BITS, out=odds), out=odds).sum(axis=0)
+    if total.max() >= 2**-_MIN_BITS:
+        odds = relative @ hidden.T
+        total = _exponentiate(odds)
     chosen = wanted * len(wanted) + np.arange(len(wanted))
-    log_probability = np.log(odds.ravel()[chosen] / total)
+    probability = odds.take(chosen) / total
     if gradient is None:
-        return log_probability, None
+        return np.log(probability), None
     odds *= 1 / total
-    odds.ravel()[chosen] -= 1
-    gradient[:] = odds @ hidden
-    return log_probability, odds.T @ weights
+    odds.ravel()[chosen] = probability - 1
+    np.matmul(odds, hidden, out=gradient)
+    return np.log(probability), odds.T @ weights
 
 
 @dataclass(frozen=True)
@@ -88,7 +105,7 @@ class AttentionModel:
         model = replace(model, weights=zeros_for(model.shapes))
 
         named, random = views_of(model.weights, model.shapes), np.random.default_rng(seed)
-        for name, scale in {"embedding": 0.5, "query": 0.05, "own": 0.3, "value": 0.3}.items():
+        for name, scale in {"embedding": 0.5, "query": 0.05, "hidden": 0.3}.items():
             named[name][:] = random.normal(0, scale, named[name].shape)
         of_class = np.add.reduceat(frequency, starts[:-1])
         named["class"][:, 0] = np.log(of_class / of_class.sum())
@@ -108,12 +125,15 @@ class AttentionModel:
             "embedding": (self.symbols + 1, width),
             "distance": (self.architecture.context,),
             "query": (width, width),
-            "own": (width, hidden),
-            "value": (width, hidden),
+            "hidden": (2 * width, hidden),
             "class": (len(self.class_starts) - 1, hidden),
             "symbol": (self.symbols, hidden),
         }
 
+    @cached_property
+    def _named_weights(self) -> dict[str, np.ndarray]:
+        return views_of(self.weights, self.shapes)
+
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows that predict each token and end once, and the text of each window."""
         context, stride = self.architecture.context, self.architecture.stride
@@ -136,25 +156,22 @@ class AttentionModel:
         If ``gradient`` is given, it is filled with the gradient of their negated sum.
         """
         context, stride = self.architecture.context, self.architecture.stride
-        weights, width = views_of(self.weights, self.shapes), self.architecture.width
+        weights, width = self._named_weights, self.architecture.width
 
         inputs = weights["embedding"].take(windows[:, :-1], axis=0)
-        own = inputs[:, -stride:].reshape(-1, width)
-        query_map = weights["query"] / width
-        queries = (own @ query_map).reshape(-1, stride, width)
+        own, query_map = inputs[:, -stride:], weights["query"] / width
+        queries = own @ query_map
         distance = np.arange(context - stride, context) - np.arange(context)[:, None]
         is_past = distance >= 0
-        mask = np.where(is_past, weights["distance"][distance], -np.inf)
-        attention = _match(inputs, queries)
+        mask = np.where(is_past, _BITS_PER_NAT * weights["distance"][distance], -np.inf)
+        attention = _match(inputs, queries, _BITS_PER_NAT)
         attention += np.tile(mask, len(windows))
-        attention -= attention.max(axis=0)
-        np.exp(attention.clip(_MIN_LOGIT, out=attention), out=attention)
-        attention *= 1 / attention.sum(axis=0)
+        attention *= 1 / _exponentiate(attention)
         attention = attention.reshape(context, -1, stride)
-        attended = (attention.transpose(1, 2, 0) @ inputs).reshape(-1, width)
-        hidden = own @ weights["own"]
-        hidden += attended @ weights["value"]
-        np.maximum(hidden, 0, out=hidden)[:, 0] = 1
+        attended = attention.transpose(1, 2, 0) @ inputs
+        features = np.concatenate([own, attended], axis=2).reshape(-1, 2 * width)
+        hidden = features @ weights["hidden"]
+        hidden.clip(0, np.inf, out=hidden)[:, 0] = 1
 
         slopes = None if gradient is None else views_of(gradient, self.shapes)
         result, d_hidden = self._output(weights, hidden, windows[:, -stride:].ravel(), slopes)
@@ -163,24 +180,25 @@ class AttentionModel:
 
         d_hidden *= hidden > 0
         d_hidden[:, 0] = 0
-        d_attended = d_hidden @ weights["value"].T
-        expected = np.einsum("ij,ij->i", d_attended, attended)
-        d_attended = d_attended.reshape(queries.shape)
-        d_scores = (_match(inputs, d_attended) - expected).reshape(attention.shape)
+        slopes["hidden"][:] = features.T @ d_hidden
+        d_hidden = d_hidden.reshape(len(windows), stride, -1)
+        d_own, d_attended = (d_hidden @ half.T.copy() for half in np.split(weights["hidden"], 2))
+        d_scores = _match(inputs, d_attended, 1).reshape(attention.shape)
+        d_scores -= np.einsum("kwq,kwq->wq", d_scores, attention)
         d_scores *= attention
-        d_queries = (d_scores.transpose(1, 2, 0) @ inputs).reshape(-1, width)
+        d_queries = d_scores.transpose(1, 2, 0) @ inputs
+        d_own += d_queries @ query_map.T.copy()
         d_inputs = attention.transpose(1, 0, 2) @ d_attended
         d_inputs += d_scores.transpose(1, 0, 2) @ queries
-        d_own = d_hidden @ weights["own"].T + d_queries @ query_map.T
-        d_inputs[:, -stride:] += d_own.reshape(queries.shape)
+        d_inputs[:, -stride:] += d_own
 
-        slopes["own"][:], slopes["value"][:] = own.T @ d_hidden, attended.T @ d_hidden
-        slopes["query"][:] = own.T @ d_queries / width
+        slopes["query"][:] = features[:, :width].T @ d_queries.reshape(-1, width) / width
         ones = np.ones(len(windows), d_scores.dtype)
         slopes["distance"][:] = np.bincount(distance[is_past], (ones @ d_scores)[is_past])
         shown = windows[:, :-1].astype(np.intp).ravel()
-        for column, slope in enumerate(d_inputs.reshape(-1, width).T):
-            slopes["embedding"][:, column] = np.bincount(shown, slope, self.symbols + 1)
+        slopes["embedding"][:] = 0
+        for total, slope in zip(slopes["embedding"].T, d_inputs.reshape(-1, width).T):
+            np.add.at(total, shown, slope)
         return result.reshape(-1, stride)
 
     def _output(
@@ -190,10 +208,12 @@ class AttentionModel:
         class_of = owners(np.diff(self.class_starts, append=self.symbols + 1)).astype(np.uint16)
         classes = class_of[targets]
         bounds = offsets_of(np.bincount(classes, minlength=len(self.class_starts))[:-1])
-        order = np.argsort(classes, kind="stable")[: bounds[-1]]
+        order = np.argsort(classes, kind="stable")
         states, wanted = hidden.take(order, axis=0), targets[order].astype(np.intp)
 
-        of_class = classes[order].astype(np.intp)
+        # Padding sorts last. With a state of zeros it adds nothing to the weights' gradient.
+        states[bounds[-1] :] = 0
+        of_class = np.minimum(classes[order], len(bounds) - 2).astype(np.intp)
         found, d_states = _predict(weights["class"], states, of_class, slopes and slopes["class"])
         for (low, high), (first, last) in zip(pairwise(bounds), pairwise(self.class_starts)):
             if slopes:
@@ -208,10 +228,10 @@ class AttentionModel:
 
         if (is_unseen := wanted == self.symbols - 1).any():
             found[is_unseen] -= np.log(len(self.symbol_of) - self.symbols + 1)
-        result = np.zeros(len(targets), found.dtype)
-        result[order] = found
+        found[bounds[-1] :] = 0
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
         if slopes is None:
-            return result, None
-        d_hidden = np.zeros_like(hidden)
-        d_hidden[order] = d_states
-        return result, d_hidden
+            return found[place], None
+        d_states[bounds[-1] :] = 0
+        return found[place], d_states.take(place, axis=0)

@@ -39,6 +39,8 @@ BATCH_WINDOWS = (32, 768)
 # Copies are averaged as integers with this many fractional bits, so that their order is no matter.
 _FRACTION_BITS = 36
 
+_ID_BLOCK_BYTES, _SCORED_AT_ONCE = 1 << 20, 1536
+
 
 def _tokenize(batches: Batches, subwords: Subwords) -> Batches:
     for block in blocks(batches, "text"):
@@ -47,7 +49,7 @@ def _tokenize(batches: Batches, subwords: Subwords) -> Batches:
 
 
 def _id_blocks(batches: Batches, id_type: np.dtype) -> Iterator[tuple]:
-    for block in blocks(batches, "ids"):
+    for block in blocks(batches, "ids", _ID_BLOCK_BYTES):
         data, offsets = unpack_bytes(block["ids"])
         yield block, data.view(id_type), offsets // id_type.itemsize
 
@@ -113,7 +115,7 @@ def train_model(
 def _score(batches: Batches, model: AttentionModel, id_type: np.dtype) -> Batches:
     for block, ids, offsets in _id_blocks(batches, id_type):
         windows, text = model.windows(ids, offsets)
-        parts = np.array_split(windows, -(-len(windows) // BATCH_WINDOWS[1]))
+        parts = np.array_split(windows, -(-len(windows) // _SCORED_AT_ONCE))
         of_window = [model.log_probabilities(part).sum(axis=1, dtype=float) for part in parts]
         score = np.bincount(text, np.concatenate(of_window)) / np.log(10)
         counted = block.drop_columns("ids").append_column(
