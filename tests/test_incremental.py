@@ -2,8 +2,10 @@
 
 import uuid
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tillflow.plans.line_history import LineHistory
 from tillflow.sources.lake import Lake, SnapshotTable
 from tillflow.sources.warehouse import JdbcWarehouse, LakeWarehouse
 from tillflow.streaming import layers, runner
+from tillflow.streaming.catalog import CurrentCatalog
 from tillflow.streaming.late_join import LateDimensionJoin
 
 
@@ -176,3 +179,34 @@ def test_the_sets_of_one_giant_basket_are_spread_over_tasks(spark, monkeypatch):
     (triples,) = (it for (it,) in stored if "options" in it.columns)
     per_task = [count for _, count in rows_of(triples.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 9880 and max(per_task) < 2000
+
+
+def test_the_catalog_rewrites_only_the_cohorts_that_change(lake, inbox):
+    catalog = CurrentCatalog(lake)
+
+    def deliver(*sold):
+        lines = [
+            {
+                "pizza_name_id": product,
+                "order_date": date(2024, month, 1),
+                "unit_price": Decimal(price),
+                "ingest_time": datetime(2024, 12, 1),
+            }
+            for product, month, price in sold
+        ]
+        inbox.deliver(pa.Table.from_pylist(lines, TABLES["order_lines"].schema))
+        catalog.run(inbox.source)
+        return set(catalog.table.read().inputFiles())
+
+    first = deliver(("retired", 2, 7), ("standing", 3, 8), ("quiet", 3, 6))
+    news = [("standing", 5, 9), ("standing", 1, 5), ("launched", 5, 10), ("retired", 2, 7)]
+    second = deliver(*news)
+    assert {Path(file).parent.name for file in first & second} == {"part=202402"}
+    assert deliver(*news) == second
+    entries = catalog.read().select("pizza_name_id", "unit_price", F.month("first_sold"))
+    assert rows_of(entries) == [
+        ("launched", 10, 5),
+        ("quiet", 6, 3),
+        ("retired", 7, 2),
+        ("standing", 9, 1),
+    ]

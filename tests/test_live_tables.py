@@ -83,8 +83,8 @@ def test_sliding_order_rate(feed, lake, odd_dir):
 
 
 def test_current_catalog(feed, lake, odd_dir):
-    job = feed(CurrentCatalog(lake), LINES, "live/current_catalog")
-    assert_matches(job.table.read().drop("ingest_time"), run_sql(odd_dir, live_sql.CATALOG_UPSERT))
+    job = feed(CurrentCatalog(lake), LINES, "live/catalog")
+    assert_matches(job.read(), run_sql(odd_dir, live_sql.CATALOG_UPSERT))
 
 
 def test_lookup_star(feed, lake, odd_dir):

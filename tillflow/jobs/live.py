@@ -85,7 +85,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price, name and category of each product."""
     catalog = CurrentCatalog(job_lake(spark))
     catalog.run(source(spark, data_dir, "order_lines"))
-    return catalog.table.read().drop("ingest_time")
+    return catalog.read()
 
 
 def stream_star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillflow.plans.marts import priced_sales
 from tillflow.schemas import CLEANED, pick
 from tillflow.sources import Source
-from tillflow.sources.lake import Lake, SnapshotTable
+from tillflow.sources.lake import Lake, PartitionedTable
 from tillflow.streaming.runner import finish, start_batches
+from tillflow.workspace import materialize
 
 _ATTRIBUTES = pick(CLEANED, "unit_price", "pizza_name", "pizza_category")
 
@@ -17,30 +18,51 @@ _ENTRY = {
     "first_sold": "date",
     "last_sold": "date",
     "ingest_time": "timestamp_ntz",
+    "cohort": "int",
 }
 
 
+def _merged(entries: DataFrame) -> DataFrame:
+    products = entries.groupBy("pizza_name_id").agg(
+        F.min("first_sold").alias("first_sold"),
+        F.max("cohort").alias("cohort"),
+        F.max(F.struct("last_sold", "ingest_time", *_ATTRIBUTES)).alias("latest"),
+    )
+    return products.select("*", "latest.*").select(*_ENTRY)
+
+
 class CurrentCatalog:
     """Each product as its most recent sale describes it.
 
     Recency goes by the order date before the ingest time, so an old line that arrives late cannot
     bring back an old price. An entry is a maximum and a minimum over lines, which makes it
     indifferent to repeats and to the order of arrival.
+
+    A product stays in one ``cohort``, the month of its first sale as known when it was inserted.
+    A batch rewrites only the cohorts in which it changes something, so retired specials lie still.
     """
 
     def __init__(self, lake: Lake):
-        self.table = SnapshotTable(lake, "live", "current_catalog", _ENTRY)
+        self.table = PartitionedTable(lake, "live", "catalog", _ENTRY)
 
     def run(self, lines: Source) -> None:
         """Insert and update products from the lines that are new since the last run."""
-        sold = {"first_sold": F.col("order_date"), "last_sold": F.col("order_date")}
+        day, no_cohort = F.col("order_date"), F.lit(None).cast("int")
+        sold = {"first_sold": day, "last_sold": day, "cohort": no_cohort}
         entries = priced_sales(lines.stream()).withColumns(sold).select(*_ENTRY)
         finish(start_batches(entries, self.table, self._upsert))
 
-    def _upsert(self, batch: DataFrame, number: int) -> None:
-        entries = batch.unionByName(self.table.read(before=number))
-        products = entries.groupBy("pizza_name_id").agg(
-            F.min("first_sold").alias("first_sold"),
-            F.max(F.struct("last_sold", "ingest_time", *_ATTRIBUTES)).alias("latest"),
-        )
-        self.table.replace(products.select("pizza_name_id", "first_sold", "latest.*"), number)
+    def read(self) -> DataFrame:
+        """The price, name, category and first and last day of sale of every product."""
+        return self.table.read().drop("ingest_time", "cohort")
+
+    def _upsert(self, batch: DataFrame, _: int) -> None:
+        offered = materialize(_merged(batch))
+        held = materialize(self.table.read().join(offered, "pizza_name_id", "left_semi"))
+        cohort = F.coalesce("cohort", F.year("first_sold") * 100 + F.month("first_sold"))
+        merged = _merged(offered.union(held)).withColumn("cohort", cohort)
+        changed = materialize(merged.subtract(held))
+        # These are months, so the calendar bounds their number.
+        if cohorts := [it for (it,) in changed.select("cohort").distinct().collect()]:
+            others = self.table.read(cohorts).join(changed, "pizza_name_id", "left_anti")
+            self.table.replace_partitions(changed.union(others), F.col("cohort"))
