@@ -1,7 +1,9 @@
 """The models beat simple baselines on held-out data and never peek at it."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -213,3 +215,29 @@ def test_a_short_menu_gives_fewer_suggestions_and_baskets_go_by_their_first_day(
     sold = [(1, "a", JULY), (1, "b", DECEMBER), (2, "later", DECEMBER), (3, "undated", None)]
     lines = lines_of(*(dict(zip(("order_id", "pizza_name_id", "order_date"), it)) for it in sold))
     assert rows_of(addons.suggestions(lines, OCTOBER)) == [("a", 1, "b"), ("b", 1, "a")]
+
+
+def test_suggestions_equal_ranking_every_pair(lines_of):
+    chance, menu = random.Random(0), [f"p{it:02d}" for it in range(24)]
+    popularity = [1 / (1 + it) for it in range(len(menu))]
+    baskets = [set(chance.choices(menu, popularity, k=4)) for _ in range(200)]
+    sold = Counter(product for basket in baskets for product in basket)
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+
+    def best_for(product):
+        def merit(other):
+            together = shared[product, other]
+            return together * (together >= 3) + sold[other] * 50 / len(baskets)
+
+        return sorted(sold.keys() - {product}, key=lambda it: (-merit(it), it))[:5]
+
+    lines = lines_of(
+        *(
+            {"order_id": number, "pizza_name_id": product, "order_date": date(2024, 1, 1)}
+            for number, basket in enumerate(baskets)
+            for product in basket
+        )
+    )
+    assert rows_of(addons.suggestions(lines, OCTOBER)) == [
+        (product, *placed) for product in sorted(sold) for placed in enumerate(best_for(product), 1)
+    ]

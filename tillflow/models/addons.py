@@ -9,7 +9,6 @@ from tillflow.operators.itemsets import Baskets, frequent_pairs
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import top_per_group
 from tillflow.reports.totals import of_orders_in
-from tillflow.workspace import materialize
 
 
 def suggestions(
@@ -32,14 +31,14 @@ def suggestions(
     fallback = baskets.items.withColumn("best", best.scalar()).selectExpr(
         "item AS pizza_name_id", "explode(best) AS item", "0L AS shared"
     )
-    candidates = materialize(
-        companions.union(fallback)
-        .where("item <> pizza_name_id")
-        .groupBy("pizza_name_id", "item")
-        .agg(F.max("shared").alias("shared"))
-    )
+    candidates = companions.union(fallback).where("item <> pizza_name_id")
     score = F.col("shared") + F.col("baskets") * (prior_orders / max(baskets.count, 1))
-    ranked = top_per_group(
-        lookup(candidates, baskets.items, "item"), k, ["pizza_name_id"], [score.desc(), "item"]
-    )
+    scored = lookup(candidates, baskets.items, "item").withColumn("score", score)
+
+    # A best seller that is also a companion is listed twice, so twice k rows hold the k best. Each
+    # task passes on only those, and the pairs are never stored.
+    product, best_first = ["pizza_name_id"], [F.desc("score"), "item"]
+    shortlist = top_per_group(scored, 2 * k, product, best_first)
+    merged = shortlist.groupBy(*product, "item").agg(F.max("score").alias("score"))
+    ranked = top_per_group(merged, k, product, best_first)
     return ranked.selectExpr("pizza_name_id", "place", "item AS suggested_product")
