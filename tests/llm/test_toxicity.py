@@ -58,6 +58,13 @@ def test_scores_follow_from_the_text_alone(spark, labelled):
     assert [it for it in range(400) if found[it]["rejected"]] == list(range(0, 400, 4))
 
 
+def test_the_fit_does_not_depend_on_the_order_or_partitioning_of_rows(spark, labelled):
+    texts, labels = labelled
+    docs = documents(spark, texts)
+    dealt = docs.repartition(7).sortWithinPartitions(F.desc("doc_id"))
+    assert rows_of(score_toxicity(dealt, labels)) == rows_of(score_toxicity(docs, labels))
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     rows = [("de", 1, 0.31), ("de", 0, 0.1), ("fr", 1, 0.9), ("fr", 0, 0.71), ("en", 0, 0.1)] * 20
     judged = frame(spark, "lang string, toxic int, score double", [*rows, ("es", 1, 0.05)])

@@ -81,18 +81,37 @@ def _encode(batches: Batches, hashes: np.ndarray) -> Batches:
         )
 
 
+def _train(batches: Batches, vocabulary: pa.Table, totals: dict[int, int], seed: int) -> Batches:
+    """The classifier's numbers, as one row. ``totals`` counts all labelled documents by class."""
+    texts, labels = [], []
+    for batch in batches:
+        texts += [rows.as_buffer() for rows in batch["rows"]]
+        labels += batch["toxic"].to_pylist()
+    # The sample is balanced; these weights give the classes their true shares back.
+    stands_for = np.array([(totals.get(it, 0) + 1) / (labels.count(it) + 1) for it in (0, 1)])
+    class_weights = stands_for / stands_for.mean()
+    model = convnet.train(vocabulary, texts, np.array(labels, int), class_weights, seed)
+    yield pa.record_batch({"table": [model.table.tobytes()], "weights": [model.weights.tobytes()]})
+
+
 def _fit(sample: DataFrame, labelled: DataFrame, seed: int) -> convnet.ConvNet:
-    """Train on the sample, which the tasks split and encode. Only numbers are gathered."""
+    """Encode the bounded sample in many tasks and train on it in one. Only the model comes back."""
     vocabulary = _vocabulary(sample)
-    encode = partial(_encode, hashes=vocabulary["hash"].to_numpy())
-    encoded = sample.mapInArrow(encode, "doc_id long, toxic int, rows binary").toArrow()
-    by_id = np.argsort(encoded["doc_id"].to_numpy())
-    texts = [encoded["rows"][at].as_buffer() for at in by_id]
-    labels = encoded["toxic"].to_numpy()[by_id]
+    hashes = vocabulary["hash"].to_numpy()
     totals = dict(labelled.groupBy("toxic").count().collect())
-    # The sample is balanced; these weights give the classes their true shares back.
-    stands_for = np.array([(totals.get(it, 0) + 1) / (np.sum(labels == it) + 1) for it in (0, 1)])
-    return convnet.train(vocabulary, texts, labels, stands_for / stands_for.mean(), seed)
+    train = partial(_train, vocabulary=vocabulary, totals=totals, seed=seed)
+    trained = (
+        sample.mapInArrow(partial(_encode, hashes=hashes), "doc_id long, toxic int, rows binary")
+        .repartition(1)
+        .sortWithinPartitions("doc_id")
+        .mapInArrow(train, "table binary, weights binary")
+        .toArrow()
+    )
+    if not len(trained):
+        # Spark starts no task for an empty sample.
+        trained = next(train([]))
+    table, weights = (np.frombuffer(it[0].as_buffer(), np.float32) for it in trained.columns)
+    return convnet.ConvNet(hashes, table.reshape(-1, convnet.CHANNELS), weights)
 
 
 def _score(batches: Batches, model: convnet.ConvNet) -> Batches:
