@@ -2,6 +2,7 @@
 
 import importlib
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -65,6 +66,14 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """The rows in each shuffle of a DataFrame that has been collected, to three digits."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    return [float(it) for it in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)]
+
+
 def rows_scanned(rows):
     """How many rows the files of a DataFrame without joins give out before it filters them."""
     execution = rows._jdf.queryExecution()

@@ -8,7 +8,7 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, settings, shuffled_rows
 from tillflow.operators import constraints, dedup, itemsets, ranking
 from tillflow.operators.components import component_roots
 from tillflow.operators.gaps import sequence_gaps
@@ -26,6 +26,30 @@ def test_first_per_key_puts_nulls_last_and_treats_null_keys_as_equal(spark):
     assert rows_of(first) == [("a", 1, "z"), (None, 3, "b")]
 
 
+@pytest.mark.parametrize("rows_per_task", [100, dedup.ROWS_PER_TASK])
+def test_distinct_rows_are_exact_even_where_hashes_are_equal(spark, chance, rows_per_task):
+    # Spark's hashes skip nulls, so ("a", None) and (None, "a") have the same one.
+    values = [None, "", "a", "A", "a "]
+    rows = [(chance.choice(values), chance.choice(values)) for _ in range(1000)]
+    distinct = dedup.distinct_rows(frame(spark, "x string, y string", rows), rows_per_task)
+    assert Counter(rows_of(distinct)) == Counter(set(rows))
+
+
+@pytest.mark.parametrize("count", [0, 2_000, 20_000])
+def test_a_task_compares_no_more_rows_in_a_larger_table(spark, count):
+    distinct = dedup.distinct_rows(spark.range(count, numPartitions=1), rows_per_task=1000)
+    per_task = Counter(rows_of(distinct.select(F.spark_partition_id())))
+    assert per_task.total() == count
+    assert max(per_task.values(), default=0) < 1200
+
+
+def test_many_copies_of_one_row_are_thinned_before_the_shuffle(spark):
+    rows = spark.range(50_000, numPartitions=4).select(F.least("id", F.lit(99)).alias("id"))
+    distinct = dedup.distinct_rows(rows, rows_per_task=10_000)
+    assert sorted(it.id for it in distinct.collect()) == list(range(100))
+    assert sum(shuffled_rows(distinct)) == 99 + 4
+
+
 @pytest.mark.parametrize("words", [1, dedup.FILTER_WORDS])
 def test_only_known_keys_are_removed_even_by_a_full_filter(spark, chance, monkeypatch, words):
     monkeypatch.setattr(dedup, "FILTER_WORDS", words)

@@ -1,5 +1,6 @@
 """Lakes on object stores and in other formats, rebuilds, and reruns on a kept lake."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import table_of
-from tests.support import assert_matches, rows_of, run_sql, settings, sql_of
+from tests.support import assert_matches, plan_of, rows_of, run_sql, settings, sql_of
 from tillflow.filesystem import Folder
 from tillflow.jobs.inputs import JOB_LAKE_SETTING
 from tillflow.jobs.registry import JOBS
+from tillflow.jobs.storage import object_store_lake
 from tillflow.plans import loading
 from tillflow.sources.formats import is_file_format
 from tillflow.sources.lake import AppendTable, Lake, Table
@@ -93,6 +95,12 @@ def test_the_flow_runs_in_a_bucket_without_renaming_a_folder(
     assert days_of(LakeWarehouse(lake).read(loading.FACT_TABLE)) == [1, 2]
 
 
+def test_a_bucket_is_counted_without_hash_tables_of_whole_rows(spark, odd_dir):
+    report = object_store_lake(spark, odd_dir)
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*pizza_ingredients", plan_of(report))
+    assert_matches(report, run_sql(odd_dir, sql_of(object_store_lake)))
+
+
 def test_a_bucket_and_its_access_come_from_the_settings(spark):
     # The address and the key are made up for this test.
     session = spark.newSession()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import measures
 from tillflow.functions.dates import as_date, midnight
 from tillflow.jobs.inputs import STORED_STAR, job_lake, source
+from tillflow.operators.dedup import distinct_rows
 from tillflow.operators.reshape import stack_tables
 from tillflow.plans.editions import Edition
 from tillflow.sources.lake import AppendTable, Lake, Table
@@ -52,13 +53,14 @@ def object_store_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         finish(start_append(rows, table))
 
         places = {"location": table.path, "progress_location": table.checkpoint}
-        versions = table.read().groupBy(*table.columns).count()
-        return versions.agg(
+        snapshot = table.read()
+        row_count = snapshot.count()
+        return distinct_rows(snapshot).agg(
             *(F.lit(path.removeprefix(f"{bucket.root}/")).alias(it) for it, path in places.items()),
-            measures.total("count").alias("row_count"),
+            F.lit(row_count).cast("bigint").alias("row_count"),
             F.count("*").alias("distinct_rows"),
             F.lit(_streamed_rows(table)).cast("bigint").alias("streamed_rows"),
-            (measures.total("count") - first_count).alias("rerun_rows"),
+            F.lit(row_count - first_count).cast("bigint").alias("rerun_rows"),
         ).select(F.lit(table.layer).alias("layer"), "*")
 
     return stack_tables("table_name", dict(zip(_LAYER_OF, side_by_side(spark, store, _LAYER_OF))))

@@ -1,11 +1,12 @@
 """Deduplication within a table, against stored keys and across a stream. Null keys are equal."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import broadcast_limit
+from tillflow.operators.joins import HOT_KEY_PROBE, HOT_KEYS, broadcast_limit
 
 # A key filter has at most this many 64-bit words, which bounds its broadcast. It lets about 2% of
 # other keys through when it holds 30 million keys, and fewer when it holds fewer.
@@ -15,6 +16,9 @@ _BYTES_PER_FILTER_WORD = 16
 # The most copies of one row that a task is asked to produce at a time.
 COPIES_PER_CHUNK = 100_000
 
+# About this many whole rows are compared with each other in one task.
+ROWS_PER_TASK = 1_000_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """The smallest row of each key: by ``order_by``, then by the other columns, nulls last.
@@ -34,6 +38,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return winners.select(*keys, "_first.*").select(*rows.columns)
 
 
+def distinct_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """One copy of each row of a stored table, which is read more than once.
+
+    The result is that of ``distinct``, where a task holds all the different rows that it scans,
+    uncompressed. Here the rows are first dealt out by their hash, to more tasks the more rows there
+    are, and then compared in full. Rows with enough copies to crowd a task are thinned in place.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64("*"))
+    probe = hashed.sample(HOT_KEY_PROBE, seed=0).groupBy("_hash").count()
+    frequent = probe.where(F.col("count") > HOT_KEY_PROBE * rows_per_task / 10)
+    hot = frequent.orderBy(F.desc("count")).limit(HOT_KEYS).collect()
+    is_hot = F.col("_hash").isin([it["_hash"] for it in hot])
+
+    tasks = max(math.ceil(rows.count() / rows_per_task), 1)
+    copies = Window.partitionBy("_hash", *rows.columns).orderBy("_hash")
+    dealt = hashed.where(~is_hot).repartition(tasks, "_hash")
+    firsts = dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    return firsts.drop("_copy").union(hashed.where(is_hot).distinct()).drop("_hash")
+
+
 def _filter_position(keys: Sequence[str], words: int) -> tuple[str, str]:
     """SQL for a key's word in a blocked Bloom filter, and for its four bits there."""
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
