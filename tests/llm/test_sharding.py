@@ -1,7 +1,8 @@
 """Balanced, gapless and repeatable shards."""
 
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -53,3 +54,9 @@ def test_odd_rows_and_writing(spark, tmp_path):
     plain = sharded.select("doc_id", "text", "slot", "shard")
     write_shards(plain, str(tmp_path / "shards"))
     assert rows_of(spark.read.parquet(str(tmp_path / "shards"))) == rows_of(plain)
+
+
+def test_the_plan_holds_each_splitter_once(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id) AS text")
+    mentions = Counter(re.findall(r"\b[0-9A-F]{16}\b", plan_of(assign_shards(docs, 2))))
+    assert set(mentions.values()) == {1}

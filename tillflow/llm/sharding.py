@@ -39,14 +39,18 @@ def _key(seed: int) -> Column:
 
 
 def _with_range(rows: DataFrame, key: str, splitters: Sequence[str], name: str) -> DataFrame:
-    """Add the number of splitters that are at most the key, by an unrolled binary search."""
+    """Add the number of splitters that are at most the key, by a binary search.
+
+    The search is one expression, so the plan holds the splitters once and not once per step.
+    """
     ordered = constant_array(splitters, "string")
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(splitters).bit_length())):
-        further = F.col(name) + (1 << bit)
-        passed = F.get(ordered, further - 1) <= F.col(key)
-        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-    return rows
+    strides = [1 << bit for bit in reversed(range(len(splitters).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(ordered, further - 1) <= F.col(key), further).otherwise(passed)
+
+    return rows.withColumn(name, F.aggregate(constant_array(strides, "int"), F.lit(0), advance))
 
 
 def _sample(keys: DataFrame, step: float, seed: int) -> DataFrame:
