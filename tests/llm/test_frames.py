@@ -1,5 +1,7 @@
 """The steps that the corpus operators share."""
 
+from py4j.java_gateway import GatewayClient
+
 from tests.support import rows_of
 from tillflow import workspace
 from tillflow.llm.frames import stored
@@ -16,7 +18,8 @@ def test_a_stored_step_frees_what_earlier_ones_left_in_a_cluster_session(
     watch = java.lang.ref.WeakReference(leftover)
     # What has survived a full collection is out of reach of the routine ones.
     java.lang.System.gc()
-    spark.sparkContext._gateway.detach(leftover)
+    # Let go of it at once: ``detach`` only queues that, and a quick step would finish first.
+    GatewayClient.garbage_collect_object(leftover._gateway_client, leftover._target_id)
 
     assert rows_of(stored(spark.range(2))) == [(0,), (1,)]
     assert watch.get() is None
